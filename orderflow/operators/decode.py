@@ -225,3 +225,135 @@ def decode_error_summary(messages: DataFrame) -> DataFrame:
             F.max("offset").alias("last_offset"),
         )
     )
+
+
+# Reference SQL (DuckDB) over a view named order_messages: every distinct message
+# with its decoded columns and rejection reason, written independently of the
+# Spark code above so that tests can compare the two.
+CLASSIFIED_MESSAGES_SQL = r"""
+WITH m AS (
+    SELECT DISTINCT ON (topic, "partition", "offset") * FROM order_messages
+),
+p AS (
+    SELECT topic, "partition", "offset", key, value, broker_ts,
+           CASE WHEN json_valid(value) THEN
+               CASE WHEN json_type(value) = 'OBJECT' THEN value END END AS j
+    FROM m
+),
+f AS (
+    SELECT *,
+        json_extract_string(j, '$.deliveryId') AS t_id,
+        json_extract_string(j, '$.deliveryDate') AS t_date,
+        json_extract_string(j, '$.userId') AS t_user,
+        json_extract_string(j, '$.foodCategory') AS t_cat,
+        json_extract_string(j, '$.foodPrice') AS t_price,
+        json_extract_string(j, '$.paymentMethod') AS t_pay,
+        json_extract_string(j, '$.deliveryDistance') AS t_dist,
+        json_extract_string(j, '$.deliveryDestination') AS t_dest,
+        json_extract_string(j, '$.destinationLat') AS t_lat,
+        json_extract_string(j, '$.destinationLon') AS t_lon,
+        json_extract_string(j, '$.deliveryCharge') AS t_charge,
+        CASE WHEN j IS NOT NULL THEN len(list_filter(json_keys(j), lambda k: k NOT IN (
+            'deliveryId', 'deliveryDate', 'userId', 'foodCategory', 'foodPrice', 'paymentMethod',
+            'deliveryDistance', 'deliveryDestination', 'destinationLat', 'destinationLon',
+            'deliveryCharge'))) > 0 END AS unknown_field,
+        replace(regexp_extract(json_extract_string(j, '$.deliveryDate'),
+            '(Z|[+-][0-9]{2}(:?[0-9]{2})?)$', 1), ':', '') AS t_off
+    FROM p
+),
+n AS (
+    SELECT *,
+        CASE WHEN t_price IS NULL THEN 0.0
+             WHEN regexp_full_match(t_price, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+             THEN TRY_CAST(t_price AS DOUBLE) END AS n_price,
+        CASE WHEN t_dist IS NULL THEN 0.0
+             WHEN regexp_full_match(t_dist, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+             THEN TRY_CAST(t_dist AS DOUBLE) END AS n_dist,
+        CASE WHEN t_lat IS NULL THEN 0.0
+             WHEN regexp_full_match(t_lat, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+             THEN TRY_CAST(t_lat AS DOUBLE) END AS n_lat,
+        CASE WHEN t_lon IS NULL THEN 0.0
+             WHEN regexp_full_match(t_lon, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+             THEN TRY_CAST(t_lon AS DOUBLE) END AS n_lon,
+        CASE WHEN t_charge IS NULL THEN 0.0
+             WHEN regexp_full_match(t_charge, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+             THEN TRY_CAST(t_charge AS DOUBLE) END AS n_charge,
+        CASE
+            WHEN regexp_full_match(t_date,
+                '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)')
+            THEN try_strptime(substr(t_date, 1, 10) || ' ' || substr(t_date, 12, 8), '%Y-%m-%d %H:%M:%S')
+                 + to_milliseconds(CAST(rpad(regexp_extract(t_date, '^.{19}\.([0-9]{1,3})', 1), 3, '0') AS BIGINT))
+                 + to_minutes(CAST(540 - CASE WHEN t_off = 'Z' THEN 0 ELSE
+                       (CASE WHEN starts_with(t_off, '-') THEN -1 ELSE 1 END)
+                       * (CAST(substr(t_off, 2, 2) AS INTEGER) * 60
+                          + CASE WHEN length(t_off) = 5 THEN CAST(substr(t_off, 4, 2) AS INTEGER) ELSE 0 END)
+                   END AS BIGINT))
+            WHEN regexp_full_match(t_date, '-?[0-9]{1,15}')
+            THEN make_timestamp(CAST(t_date AS BIGINT) * 1000) + INTERVAL 9 HOUR
+        END AS n_date
+    FROM f
+),
+c AS (
+    SELECT *,
+        CASE WHEN n_charge >= -2147483648.0 AND n_charge < 2147483648.0
+             THEN CAST(trunc(n_charge) AS INTEGER) END AS n_charge_int
+    FROM n
+)
+SELECT topic, CAST("partition" AS INTEGER) AS "partition", "offset", key, value, broker_ts,
+    "offset" AS seq,
+    t_id AS delivery_id,
+    n_date AS delivery_date,
+    t_user AS user_id,
+    t_cat AS food_category,
+    n_price AS food_price,
+    t_pay AS payment_method,
+    n_dist AS delivery_distance,
+    t_dest AS delivery_destination,
+    n_lat AS destination_lat,
+    n_lon AS destination_lon,
+    n_charge_int AS delivery_charge,
+    CASE
+        WHEN j IS NULL THEN 'malformed'
+        WHEN unknown_field THEN 'unknown_field'
+        WHEN n_price IS NULL OR isnan(n_price) OR isinf(n_price)
+          OR n_dist IS NULL OR isnan(n_dist) OR isinf(n_dist)
+          OR n_lat IS NULL OR isnan(n_lat) OR isinf(n_lat)
+          OR n_lon IS NULL OR isnan(n_lon) OR isinf(n_lon)
+          OR n_charge IS NULL OR isnan(n_charge) OR isinf(n_charge)
+          OR n_charge_int IS NULL THEN 'bad_number'
+        WHEN n_date IS NULL THEN 'bad_timestamp'
+        WHEN t_dest IS NULL OR NOT regexp_matches(t_dest, '^ *[^ ]+ +[^ ]') THEN 'bad_address'
+        WHEN t_id IS NULL OR t_cat IS NULL THEN 'missing_key'
+        WHEN coalesce(length(t_id) > 255, false) OR coalesce(length(t_user) > 255, false)
+          OR coalesce(length(t_dest) > 255, false) OR coalesce(length(t_cat) > 100, false)
+          OR coalesce(length(t_pay) > 100, false)
+          OR abs(n_lat) >= 1000 OR abs(n_lon) >= 1000 THEN 'out_of_range'
+    END AS reason
+FROM c
+"""
+
+# Valid messages with topic and broker_ts.
+VALID_MESSAGES_SQL = f"""
+SELECT "partition", seq, delivery_id, delivery_date, user_id, food_category, food_price,
+       payment_method, delivery_distance, delivery_destination, destination_lat, destination_lon,
+       delivery_charge, topic, broker_ts
+FROM ({CLASSIFIED_MESSAGES_SQL}) WHERE reason IS NULL
+"""
+
+DECODE_ORDERS_SQL = f"""
+SELECT "partition", seq, delivery_id, delivery_date, user_id, food_category, food_price,
+       payment_method, delivery_distance, delivery_destination, destination_lat, destination_lon,
+       delivery_charge
+FROM ({VALID_MESSAGES_SQL})
+"""
+
+REJECT_BAD_ORDERS_SQL = f"""
+SELECT "partition", "offset", key, value, reason
+FROM ({CLASSIFIED_MESSAGES_SQL}) WHERE reason IS NOT NULL
+"""
+
+DECODE_ERROR_SUMMARY_SQL = f"""
+SELECT "partition", reason, count(*) AS rejected, min("offset") AS first_offset, max("offset") AS last_offset
+FROM ({REJECT_BAD_ORDERS_SQL})
+GROUP BY "partition", reason
+"""

@@ -201,3 +201,87 @@ def duplicate_delivery_report(orders: DataFrame) -> DataFrame:
         F.col("_last.payload.food_price").alias("last_food_price"),
         (~_same(F.col("_lo"), F.col("_hi"))).alias("changed"),
     )
+
+
+# Reference SQL (DuckDB) over views order_messages and delivery_records.
+def _latest_sql(latest: bool) -> str:
+    from orderflow.operators.decode import VALID_MESSAGES_SQL
+
+    direction = "DESC" if latest else "ASC"
+    return f"""
+SELECT * EXCLUDE (pmin, pmax, messages_rank) FROM (
+    SELECT v.*, count(*) OVER (PARTITION BY delivery_id) AS messages,
+           row_number() OVER (PARTITION BY delivery_id ORDER BY
+               CASE WHEN pmin = pmax THEN seq END {direction}, broker_ts {direction},
+               "partition" {direction}, seq {direction}) AS messages_rank
+    FROM (SELECT *, min("partition") OVER (PARTITION BY delivery_id) AS pmin,
+                    max("partition") OVER (PARTITION BY delivery_id) AS pmax
+          FROM ({VALID_MESSAGES_SQL})) v
+) WHERE messages_rank = 1
+"""
+
+
+LATEST_MESSAGES_SQL = _latest_sql(True)
+EARLIEST_MESSAGES_SQL = _latest_sql(False)
+
+UPSERT_DELIVERY_RECORDS_SQL = f"""
+WITH l AS (
+    SELECT delivery_id, delivery_date, user_id, food_category, food_price, payment_method,
+           delivery_distance, delivery_destination,
+           CAST(destination_lat AS DECIMAL(17,14)) AS destination_lat,
+           CAST(destination_lon AS DECIMAL(17,14)) AS destination_lon,
+           delivery_charge
+    FROM ({LATEST_MESSAGES_SQL})
+)
+SELECT * FROM l
+UNION ALL
+SELECT delivery_id, delivery_date, user_id, food_category, food_price, payment_method,
+       delivery_distance, delivery_destination, destination_lat, destination_lon, delivery_charge
+FROM delivery_records r WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.delivery_id = r.delivery_id)
+"""
+
+DELIVERY_MERGE_CHANGES_SQL = f"""
+WITH l AS (
+    SELECT delivery_id, delivery_date, user_id, food_category, food_price, payment_method,
+           delivery_distance, delivery_destination,
+           CAST(destination_lat AS DECIMAL(17,14)) AS destination_lat,
+           CAST(destination_lon AS DECIMAL(17,14)) AS destination_lon,
+           delivery_charge
+    FROM ({LATEST_MESSAGES_SQL})
+)
+SELECT l.delivery_id,
+       CASE WHEN r.delivery_id IS NULL THEN 'insert'
+            WHEN l.delivery_date IS NOT DISTINCT FROM r.delivery_date
+             AND l.user_id IS NOT DISTINCT FROM r.user_id
+             AND l.food_category IS NOT DISTINCT FROM r.food_category
+             AND l.food_price IS NOT DISTINCT FROM r.food_price
+             AND l.payment_method IS NOT DISTINCT FROM r.payment_method
+             AND l.delivery_distance IS NOT DISTINCT FROM r.delivery_distance
+             AND l.delivery_destination IS NOT DISTINCT FROM r.delivery_destination
+             AND l.destination_lat IS NOT DISTINCT FROM r.destination_lat
+             AND l.destination_lon IS NOT DISTINCT FROM r.destination_lon
+             AND l.delivery_charge IS NOT DISTINCT FROM r.delivery_charge THEN 'unchanged'
+            ELSE 'update' END AS action
+FROM l LEFT JOIN delivery_records r ON r.delivery_id = l.delivery_id
+"""
+
+
+def _duplicates_sql() -> str:
+    from orderflow.operators.decode import VALID_MESSAGES_SQL
+
+    return f"""
+WITH f AS ({EARLIEST_MESSAGES_SQL}),
+     l AS ({LATEST_MESSAGES_SQL}),
+     d AS (
+        SELECT delivery_id, count(DISTINCT (delivery_date, user_id, food_category, food_price, payment_method,
+               delivery_distance, delivery_destination, destination_lat, destination_lon, delivery_charge)) AS variants
+        FROM ({VALID_MESSAGES_SQL}) GROUP BY delivery_id
+     )
+SELECT f.delivery_id, f.messages, f."partition" AS first_partition, f.seq AS first_seq, l.seq AS last_seq,
+       f.food_price AS first_food_price, l.food_price AS last_food_price, d.variants > 1 AS changed
+FROM f JOIN l USING (delivery_id) JOIN d USING (delivery_id)
+WHERE f.messages >= 2
+"""
+
+
+DUPLICATE_DELIVERY_REPORT_SQL = _duplicates_sql()

@@ -120,3 +120,22 @@ def publish_orders(records: DataFrame) -> DataFrame:
         c("delivery_charge"),
     )
     return records.select(c("delivery_id").alias("key"), value.alias("value"))
+
+
+# Reference SQL (DuckDB) over views order_drafts and gazetteer.
+GEOCODE_ORDERS_SQL = """
+WITH g AS (
+    SELECT address, arg_min(lat, "rank") AS lat, arg_min(lon, "rank") AS lon
+    FROM (SELECT DISTINCT * FROM gazetteer) GROUP BY address
+)
+SELECT d.delivery_id, d.ordered_at, d.user_id, d.food_category, d.food_price, d.payment_method,
+       d.delivery_distance, d.delivery_destination, d.base_charge, g.lat, g.lon
+FROM order_drafts d JOIN g ON g.address = d.delivery_destination
+"""
+
+UNGEOCODED_ADDRESSES_SQL = """
+SELECT delivery_destination, count(*) AS drafts
+FROM order_drafts d
+WHERE NOT EXISTS (SELECT 1 FROM gazetteer g WHERE g.address = d.delivery_destination)
+GROUP BY delivery_destination
+"""

@@ -83,3 +83,39 @@ def charge_outliers(orders: DataFrame, spreads: float = OUTLIER_SPREADS) -> Data
         residual.alias("residual"),
         "_spread",
     ).filter(F.abs(F.col("residual")) > F.lit(spreads) * F.col("_spread")).drop("_spread")
+
+
+# Reference SQL (DuckDB) over a view named order_messages.
+def _sql():
+    from orderflow.operators.decode import DECODE_ORDERS_SQL
+
+    rows = f"""
+SELECT "partition", seq, delivery_id, delivery_charge,
+       regexp_extract(delivery_destination, '^ *([^ ]+) +([^ ]+)', 1) || ' '
+           || regexp_extract(delivery_destination, '^ *([^ ]+) +([^ ]+)', 2) AS district,
+       delivery_distance AS x, CAST(delivery_charge AS DOUBLE) AS y
+FROM ({DECODE_ORDERS_SQL})
+"""
+    fit = f"""
+SELECT district AS delivery_destination, count(*) AS orders,
+       CASE WHEN min(x) < max(x) THEN regr_intercept(y, x) END AS intercept,
+       CASE WHEN min(x) < max(x) THEN regr_slope(y, x) END AS per_km
+FROM ({rows}) GROUP BY district
+"""
+    outliers = f"""
+WITH r AS ({rows}),
+     f AS ({fit}),
+     e AS (
+        SELECT r.*, f.intercept + f.per_km * r.x AS expected_charge,
+               r.delivery_charge - (f.intercept + f.per_km * r.x) AS residual
+        FROM r JOIN f ON f.delivery_destination = r.district WHERE f.per_km IS NOT NULL
+     ),
+     s AS (SELECT district, sqrt(avg(residual * residual)) AS spread FROM e GROUP BY district)
+SELECT e."partition", e.seq, e.delivery_id, e.district AS delivery_destination, e.delivery_charge,
+       e.expected_charge, e.residual
+FROM e JOIN s USING (district) WHERE abs(e.residual) > 3 * s.spread
+"""
+    return fit, outliers
+
+
+FEE_MODEL_FIT_SQL, CHARGE_OUTLIERS_SQL = _sql()

@@ -80,3 +80,51 @@ def double_counted_totals(orders: DataFrame) -> DataFrame:
         "raw_orders",
         F.coalesce(F.col("latest_orders"), F.lit(0).cast("long")).alias("latest_orders"),
     )
+
+
+# Reference SQL (DuckDB) over views order_messages and checkpoint_offsets.
+def _sql():
+    from orderflow.operators.decode import VALID_MESSAGES_SQL
+    from orderflow.operators.detail import LATEST_MESSAGES_SQL
+
+    district = (
+        "regexp_extract(delivery_destination, '^ *([^ ]+) +([^ ]+)', 1) || ' ' || "
+        "regexp_extract(delivery_destination, '^ *([^ ]+) +([^ ]+)', 2)"
+    )
+    late = f"""
+SELECT CAST(delivery_date AS DATE) AS delivery_date,
+       count(*) AS orders,
+       count(*) FILTER (WHERE CAST(timezone('UTC', broker_ts) + INTERVAL 9 HOUR AS DATE) > CAST(delivery_date AS DATE))
+           AS late_orders,
+       max(CAST(floor((epoch_us(timezone('UTC', broker_ts)) - epoch_us(delivery_date - INTERVAL 9 HOUR)) / 1000000.0)
+           AS BIGINT)) AS max_delay_seconds
+FROM ({VALID_MESSAGES_SQL}) GROUP BY 1
+"""
+    lag = """
+WITH d AS (SELECT DISTINCT topic, "partition", "offset" FROM order_messages)
+SELECT d."partition", count(*) AS messages, min(d."offset") AS first_offset, max(d."offset") AS last_offset,
+       max(s.next_offset) AS next_offset,
+       count(*) FILTER (WHERE s.next_offset IS NULL OR d."offset" >= s.next_offset) AS pending
+FROM d LEFT JOIN checkpoint_offsets s ON s.topic = d.topic AND CAST(s."partition" AS INTEGER) = d."partition"
+GROUP BY d."partition"
+"""
+    double = f"""
+WITH raw AS (
+    SELECT CAST(delivery_date AS DATE) AS delivery_date, {district} AS delivery_destination,
+           CAST(sum(CAST(food_price AS DECIMAL(28,6))) AS DECIMAL(38,6)) AS raw_food_price, count(*) AS raw_orders
+    FROM ({VALID_MESSAGES_SQL}) GROUP BY 1, 2
+), lat AS (
+    SELECT CAST(delivery_date AS DATE) AS delivery_date, {district} AS delivery_destination,
+           CAST(sum(CAST(food_price AS DECIMAL(28,6))) AS DECIMAL(38,6)) AS latest_food_price, count(*) AS latest_orders
+    FROM ({LATEST_MESSAGES_SQL}) GROUP BY 1, 2
+)
+SELECT raw.delivery_date, raw.delivery_destination, raw.raw_food_price,
+       CAST(coalesce(lat.latest_food_price, 0) AS DECIMAL(38,6)) AS latest_food_price,
+       CAST(raw.raw_food_price - coalesce(lat.latest_food_price, 0) AS DECIMAL(38,6)) AS excess_food_price,
+       raw.raw_orders, coalesce(lat.latest_orders, 0) AS latest_orders
+FROM raw LEFT JOIN lat USING (delivery_date, delivery_destination)
+"""
+    return late, lag, double
+
+
+LATE_ORDER_REPORT_SQL, CONSUMER_LAG_SQL, DOUBLE_COUNTED_TOTALS_SQL = _sql()

@@ -224,3 +224,124 @@ def totals_revised_after_resume(orders: DataFrame, processed_before_stop: str =
         (F.col("before_food_price") != F.col("after_food_price"))
         | (F.col("before_delivery_charge") != F.col("after_delivery_charge"))
     )
+
+
+# Reference SQL (DuckDB) over a view named order_messages, built on the decode
+# reference; tests compare each query with its SQL.
+def _rows_sql() -> str:
+    from orderflow.operators.decode import DECODE_ORDERS_SQL
+
+    return f"""
+SELECT "partition", seq,
+       CAST(delivery_date AS DATE) AS delivery_date,
+       regexp_extract(delivery_destination, '^ *([^ ]+) +([^ ]+)', 1) || ' '
+           || regexp_extract(delivery_destination, '^ *([^ ]+) +([^ ]+)', 2) AS delivery_destination,
+       CAST(month(delivery_date) AS INTEGER) AS month,
+       lower(dayname(delivery_date)) AS day,
+       food_category,
+       CAST(food_price AS DECIMAL(28,6)) AS food_price,
+       CAST(delivery_charge AS DECIMAL(28,6)) AS delivery_charge
+FROM ({DECODE_ORDERS_SQL})
+"""
+
+
+ORDER_ROWS_SQL = _rows_sql()
+
+DESTINATION_ROWS_SQL = f"""
+SELECT "partition", seq, delivery_date, delivery_destination, food_price, delivery_charge FROM ({ORDER_ROWS_SQL})
+"""
+
+WEEKDAY_ROWS_SQL = f"""
+SELECT "partition", seq, month, day, delivery_charge FROM ({ORDER_ROWS_SQL})
+"""
+
+CATEGORY_ROWS_SQL = f"""
+SELECT "partition", seq, delivery_date, food_category, food_price FROM ({ORDER_ROWS_SQL})
+"""
+
+PAY_PER_DESTINATION_SQL = f"""
+SELECT delivery_date, delivery_destination,
+       CAST(sum(food_price) AS DECIMAL(38,6)) AS total_food_price,
+       CAST(sum(delivery_charge) AS DECIMAL(38,6)) AS total_delivery_charge
+FROM ({ORDER_ROWS_SQL}) GROUP BY delivery_date, delivery_destination
+"""
+
+CHARGE_PER_DAY_SQL = f"""
+SELECT month, day, CAST(sum(delivery_charge) AS DECIMAL(38,6)) AS total_delivery_charge
+FROM ({ORDER_ROWS_SQL}) GROUP BY month, day
+"""
+
+PAY_PER_CATEGORY_SQL = f"""
+SELECT delivery_date, food_category, CAST(sum(food_price) AS DECIMAL(38,6)) AS total_food_price
+FROM ({ORDER_ROWS_SQL}) GROUP BY delivery_date, food_category
+"""
+
+RUNNING_TOTALS_DESTINATION_SQL = f"""
+SELECT "partition", seq, delivery_date, delivery_destination,
+       CAST(sum(food_price) OVER w AS DECIMAL(38,6)) AS running_food_price,
+       CAST(sum(delivery_charge) OVER w AS DECIMAL(38,6)) AS running_delivery_charge
+FROM ({ORDER_ROWS_SQL})
+WINDOW w AS (PARTITION BY delivery_date, delivery_destination ORDER BY seq, "partition"
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+RUNNING_TOTALS_WEEKDAY_SQL = f"""
+SELECT "partition", seq, month, day,
+       CAST(sum(delivery_charge) OVER w AS DECIMAL(38,6)) AS running_delivery_charge
+FROM ({ORDER_ROWS_SQL})
+WINDOW w AS (PARTITION BY month, day ORDER BY seq, "partition"
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+RUNNING_TOTALS_CATEGORY_SQL = f"""
+SELECT "partition", seq, delivery_date, food_category,
+       CAST(sum(food_price) OVER w AS DECIMAL(38,6)) AS running_food_price
+FROM ({ORDER_ROWS_SQL})
+WINDOW w AS (PARTITION BY delivery_date, food_category ORDER BY seq, "partition"
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+TOTALS_CONSISTENCY_CHECK_SQL = f"""
+WITH d AS (SELECT delivery_date, sum(total_food_price) AS p, sum(total_delivery_charge) AS c
+           FROM ({PAY_PER_DESTINATION_SQL}) GROUP BY delivery_date),
+     k AS (SELECT delivery_date, sum(total_food_price) AS p FROM ({PAY_PER_CATEGORY_SQL}) GROUP BY delivery_date)
+SELECT coalesce(d.delivery_date, k.delivery_date) AS delivery_date,
+       CAST(coalesce(d.p, 0) AS DECIMAL(38,6)) AS price_by_destination,
+       CAST(coalesce(k.p, 0) AS DECIMAL(38,6)) AS price_by_category,
+       CAST(coalesce(d.c, 0) AS DECIMAL(38,6)) AS charge_by_destination,
+       CAST(coalesce(d.p, 0) - coalesce(k.p, 0) AS DECIMAL(38,6)) AS price_difference
+FROM d FULL OUTER JOIN k ON d.delivery_date = k.delivery_date
+"""
+
+
+def _revised_sql() -> str:
+    from orderflow.operators.decode import CLASSIFIED_MESSAGES_SQL
+
+    return f"""
+WITH v AS (
+    SELECT c.*, coalesce(c."offset" < s.next_offset, false) AS processed
+    FROM ({CLASSIFIED_MESSAGES_SQL}) c
+    LEFT JOIN checkpoint_offsets s ON s.topic = c.topic AND CAST(s."partition" AS INTEGER) = c."partition"
+    WHERE c.reason IS NULL
+), r AS (
+    SELECT CAST(delivery_date AS DATE) AS delivery_date,
+           regexp_extract(delivery_destination, '^ *([^ ]+) +([^ ]+)', 1) || ' '
+               || regexp_extract(delivery_destination, '^ *([^ ]+) +([^ ]+)', 2) AS delivery_destination,
+           processed,
+           CAST(food_price AS DECIMAL(28,6)) AS food_price,
+           CAST(delivery_charge AS DECIMAL(28,6)) AS delivery_charge
+    FROM v
+), t AS (
+    SELECT delivery_date, delivery_destination,
+           CAST(sum(CASE WHEN processed THEN food_price ELSE 0 END) AS DECIMAL(38,6)) AS before_food_price,
+           CAST(sum(food_price) AS DECIMAL(38,6)) AS after_food_price,
+           CAST(sum(CASE WHEN processed THEN delivery_charge ELSE 0 END) AS DECIMAL(38,6)) AS before_delivery_charge,
+           CAST(sum(delivery_charge) AS DECIMAL(38,6)) AS after_delivery_charge
+    FROM r GROUP BY delivery_date, delivery_destination
+)
+SELECT * FROM t
+WHERE before_food_price <> after_food_price OR before_delivery_charge <> after_delivery_charge
+"""
+
+
+TOTALS_REVISED_AFTER_RESUME_SQL = _revised_sql()
