@@ -63,17 +63,32 @@ def truncated_int(x: Column) -> Column:
     )
 
 
-def local_order_time(text: Column, offset_minutes: int = LOCAL_OFFSET_MINUTES) -> Column:
+def order_time_parts(text: Column) -> dict[str, Column]:
+    """The pieces of an order time that :func:`local_order_time_from_parts`
+    needs. Select them in a projection of their own, so each is computed once per
+    row rather than once per use inside a conditional branch."""
+    return {
+        "_time_text": text,
+        "_time_is_text": F.coalesce(text.rlike(TIMESTAMP_PATTERN), F.lit(False)),
+        "_time_is_millis": F.coalesce(text.rlike(EPOCH_MILLIS_PATTERN), F.lit(False)),
+        "_time_offset": F.regexp_replace(F.regexp_extract(text, _OFFSET_PATTERN, 1), ":", ""),
+        "_time_millis": F.rpad(F.regexp_extract(text, r"^.{19}\.([0-9]{1,3})", 1), 3, "0").try_cast("int"),
+    }
+
+
+def local_order_time_from_parts(offset_minutes: int = LOCAL_OFFSET_MINUTES) -> Column:
     """The order time as local wall time at ``offset_minutes`` east of UTC, cut to
     milliseconds, as timestamp_ntz; null when the text is not a valid time.
 
     Accepts ISO text with an offset (``2025-03-04T12:00:00.123456+0900``, a space
     in place of the ``T``, ``Z`` or ``+00:00``) and integer epoch milliseconds.
+    Reads the columns of :func:`order_time_parts`.
     """
-    ms = F.rpad(F.regexp_extract(text, r"^.{19}\.([0-9]{1,3})", 1), 3, "0").try_cast("int")
-    seconds = ((F.substring(text, 18, 2).try_cast("int") * 1000 + ms).try_cast("decimal(12,0)") / 1000).cast(
-        "decimal(16,6)"
-    )
+    text = F.col("_time_text")
+    offset = F.col("_time_offset")
+    seconds = (
+        (F.substring(text, 18, 2).try_cast("int") * 1000 + F.col("_time_millis")).try_cast("decimal(12,0)") / 1000
+    ).cast("decimal(16,6)")
     local = F.try_make_timestamp_ntz(
         F.substring(text, 1, 4).try_cast("int"),
         F.substring(text, 6, 2).try_cast("int"),
@@ -82,7 +97,6 @@ def local_order_time(text: Column, offset_minutes: int = LOCAL_OFFSET_MINUTES) -
         F.substring(text, 15, 2).try_cast("int"),
         seconds,
     )
-    offset = F.regexp_replace(F.regexp_extract(text, _OFFSET_PATTERN, 1), ":", "")
     sign = F.when(offset.startswith("-"), F.lit(-1)).otherwise(F.lit(1))
     hours = F.substring(offset, 2, 2).try_cast("int")
     minutes = F.when(F.length(offset) == 5, F.substring(offset, 4, 2).try_cast("int")).otherwise(F.lit(0))
@@ -92,6 +106,22 @@ def local_order_time(text: Column, offset_minutes: int = LOCAL_OFFSET_MINUTES) -
     millis = text.try_cast("long") + F.lit(offset_minutes * 60 * 1000)
     from_millis = F.timestamp_add("MILLISECOND", millis, F.lit(_NTZ_EPOCH).cast("timestamp_ntz"))
 
-    return F.when(text.rlike(TIMESTAMP_PATTERN), from_text).when(
-        text.rlike(EPOCH_MILLIS_PATTERN), from_millis
+    return F.when(F.col("_time_is_text"), from_text).when(F.col("_time_is_millis"), from_millis)
+
+
+def local_text_time(text: Column) -> Column:
+    """Local date-time text ``yyyy-MM-dd HH:mm:ss[.fff]`` (no offset) as
+    timestamp_ntz, cut to milliseconds; null when invalid."""
+    ms = F.rpad(F.regexp_extract(text, r"^.{19}\.([0-9]{1,3})", 1), 3, "0").try_cast("int")
+    seconds = ((F.substring(text, 18, 2).try_cast("int") * 1000 + ms).try_cast("decimal(12,0)") / 1000).cast(
+        "decimal(16,6)"
+    )
+    parsed = F.try_make_timestamp_ntz(
+        F.substring(text, 1, 4).try_cast("int"),
+        F.substring(text, 6, 2).try_cast("int"),
+        F.substring(text, 9, 2).try_cast("int"),
+        F.substring(text, 12, 2).try_cast("int"),
+        F.substring(text, 15, 2).try_cast("int"),
+        seconds,
     )
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"), parsed)

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from orderflow.functions.decoding import (
     has_unknown_field,
     is_finite,
-    local_order_time,
+    local_order_time_from_parts,
     number_or_zero,
+    order_time_parts,
     parse_fields,
     truncated_int,
 )
@@ -83,6 +84,9 @@ def classify_messages(messages: DataFrame, *extra: str) -> DataFrame:
         "broker_ts",
         *extra,
         fields.alias("_fields"),
+    ).select(
+        "*",
+        *[c.alias(name) for name, c in order_time_parts(text("deliveryDate")).items()],
     ).select(
         "topic",
         "partition",
@@ -94,7 +98,7 @@ def classify_messages(messages: DataFrame, *extra: str) -> DataFrame:
         "_fields",
         F.col("offset").alias("seq"),
         text("deliveryId").alias("delivery_id"),
-        local_order_time(text("deliveryDate")).alias("delivery_date"),
+        local_order_time_from_parts().alias("delivery_date"),
         text("userId").alias("user_id"),
         text("foodCategory").alias("food_category"),
         price.alias("food_price"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderflow.functions.columns import geo_point, timestamp_text
+from orderflow.functions.decoding import local_text_time
 from orderflow.operators.detail import earliest_messages, upsert_delivery_records
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
@@ -139,24 +140,6 @@ def index_create_conflicts(orders: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _local_text_time(text: Column) -> Column:
-    """Local date-time text ``yyyy-MM-dd HH:mm:ss[.fff]`` as timestamp_ntz, cut
-    to milliseconds."""
-    ms = F.rpad(F.regexp_extract(text, r"^.{19}\.([0-9]{1,3})", 1), 3, "0").try_cast("int")
-    seconds = ((F.substring(text, 18, 2).try_cast("int") * 1000 + ms).try_cast("decimal(12,0)") / 1000).cast(
-        "decimal(16,6)"
-    )
-    parsed = F.try_make_timestamp_ntz(
-        F.substring(text, 1, 4).try_cast("int"),
-        F.substring(text, 6, 2).try_cast("int"),
-        F.substring(text, 9, 2).try_cast("int"),
-        F.substring(text, 12, 2).try_cast("int"),
-        F.substring(text, 15, 2).try_cast("int"),
-        seconds,
-    )
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"), parsed)
-
-
 def truncate_to_millis(ts: Column) -> Column:
     """A timestamp_ntz cut to whole milliseconds (toward the past)."""
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
@@ -174,7 +157,7 @@ def index_detail_divergence(orders: DataFrame, stored_records: DataFrame, stored
     joined = index.join(detail, on="delivery_id", how="inner")
     d = F.col("d")
     checks = [
-        _local_text_time(d["deliveryDate"]).eqNullSafe(truncate_to_millis(F.col("delivery_date"))),
+        local_text_time(d["deliveryDate"]).eqNullSafe(truncate_to_millis(F.col("delivery_date"))),
         d["userId"].eqNullSafe(F.col("user_id")),
         d["foodCategory"].eqNullSafe(F.col("food_category")),
         d["foodPrice"].eqNullSafe(F.col("food_price")),
