@@ -124,14 +124,19 @@ def upsert_delivery_records(stored: DataFrame, orders: DataFrame) -> DataFrame:
     """The detail table after merging the decoded topic into it.
 
     Ids with a valid message take all ten value columns from their latest
-    message; the other stored rows are kept unchanged. The result depends only on
-    its inputs, so running the merge again changes nothing.
+    message; the other stored rows are kept unchanged. One full outer join on
+    delivery_id does the merge, so the topic is decoded once. The result depends
+    only on its inputs, so running the merge again changes nothing.
     """
-    latest = detail_rows(latest_messages(orders))
-    kept = stored.select(*DETAIL_COLUMNS).join(
-        latest.select("delivery_id"), on="delivery_id", how="left_anti"
+    latest = detail_rows(latest_messages(orders)).select(
+        "delivery_id", F.lit(True).alias("_new"), *[F.col(c).alias(f"_new_{c}") for c in DETAIL_VALUE_COLUMNS]
+    )
+    joined = latest.join(stored.select(*DETAIL_COLUMNS), on="delivery_id", how="full_outer")
+    from_message = F.col("_new").isNotNull()
+    return joined.select(
+        "delivery_id",
+        *[F.when(from_message, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) for c in DETAIL_VALUE_COLUMNS],
     )
-    return latest.unionByName(kept)
 
 
 def _same(a: Column, b: Column) -> Column:

@@ -120,19 +120,10 @@ def running_totals(
     So a key with billions of rows (a month and weekday pools a 84th of all
     orders) is spread over many tasks, and each task sorts at most one block.
     """
-    block = F.floor(F.col("seq") / F.lit(block_offsets)).alias("_block")
+    block = F.floor(F.col("seq") / F.lit(block_offsets))
     blocked = rows.withColumn("_block", block)
     part = keys + ["_block"]
 
-    block_sums = blocked.groupBy(*part).agg(*[F.sum(c).alias(c) for c in measures])
-    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    carried = block_sums.select(
-        *part,
-        *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_before_{c}") for c in measures],
-    )
-
     within = Window.partitionBy(*part).orderBy("seq", "partition").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
@@ -142,6 +133,18 @@ def running_totals(
         *part,
         *[F.sum(c).over(within).alias(f"_local_{c}") for c in measures],
     )
+    # A block's sum is the running value of its last row. Reading it from the
+    # windowed rows, which are already partitioned by (key, block), needs no
+    # second pass over the input and no extra shuffle.
+    last = F.struct("seq", "partition")
+    block_sums = local.groupBy(*part).agg(*[F.max_by(f"_local_{c}", last).alias(c) for c in measures])
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    carried = block_sums.select(
+        *part,
+        *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_before_{c}") for c in measures],
+    )
     joined = local.join(carried, on=part, how="inner")
     return joined.select(
         "partition",
@@ -181,6 +184,39 @@ def running_totals_category(orders: DataFrame, block_offsets: int = DEFAULT_BLOC
     )
 
 
+def totals_consistency_from_orders(orders: DataFrame) -> DataFrame:
+    """The reconciliation of :func:`totals_consistency_check`, computed in one
+    pass: one aggregate over the grouping sets (date, district) and (date,
+    category), then the per-date sums of each set side by side."""
+    rows = orders.select(
+        local_date("delivery_date").alias("delivery_date"),
+        district("delivery_destination").alias("delivery_destination"),
+        "food_category",
+        exact_amount("food_price").alias("food_price"),
+        exact_amount("delivery_charge").alias("delivery_charge"),
+    )
+    both = rows.groupingSets(
+        [["delivery_date", "delivery_destination"], ["delivery_date", "food_category"]],
+        "delivery_date",
+        "delivery_destination",
+        "food_category",
+    ).agg(
+        F.sum("food_price").alias("p"),
+        F.sum("delivery_charge").alias("c"),
+        F.grouping_id().alias("_set"),
+    )
+    by_destination = F.col("_set") == 1
+    zero = F.lit(0).cast(TOTAL_TYPE)
+    per_date = both.groupBy("delivery_date").agg(
+        F.coalesce(F.sum(F.when(by_destination, F.col("p"))).cast(TOTAL_TYPE), zero).alias("price_by_destination"),
+        F.coalesce(F.sum(F.when(~by_destination, F.col("p"))).cast(TOTAL_TYPE), zero).alias("price_by_category"),
+        F.coalesce(F.sum(F.when(by_destination, F.col("c"))).cast(TOTAL_TYPE), zero).alias("charge_by_destination"),
+    )
+    return per_date.withColumn(
+        "price_difference", (F.col("price_by_destination") - F.col("price_by_category")).cast(TOTAL_TYPE)
+    )
+
+
 def totals_consistency_check(by_destination: DataFrame, by_category: DataFrame) -> DataFrame:
     """Reconcile the two price tables per local date; ``price_difference`` must be
     0 on every row. Takes the pay_per_destination and pay_per_category tables."""

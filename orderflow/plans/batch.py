@@ -86,10 +86,7 @@ def running_totals_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def totals_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
-    orders = decoded_orders(spark, folder)
-    return totals.totals_consistency_check(
-        totals.pay_per_destination(orders), totals.pay_per_category(orders)
-    )
+    return totals.totals_consistency_from_orders(decoded_orders(spark, folder))
 
 
 def totals_revised_after_resume(spark: SparkSession, folder: str) -> DataFrame:

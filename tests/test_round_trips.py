@@ -39,8 +39,8 @@ def test_producer_messages_decode(spark, sf0001):
     assert decoded.count() == messages.count()
     fees = {r.delivery_id: r.delivery_charge for r in decoded.collect()}
     for r in geocoded.collect():
-        exact = r.base_charge + 500 * r.delivery_distance
-        assert abs(fees[r.delivery_id] - exact) <= 5
+        # Half-even rounding to tens of the exact double value, as Python does it.
+        assert fees[r.delivery_id] == int(round(r.base_charge + 500 * r.delivery_distance, -1))
 
 
 def test_ungeocoded_and_geocoded_cover_drafts(spark, odd):
