@@ -35,20 +35,16 @@ def _setup(spark: SparkSession, folder: str, name: str, with_state: bool = True)
     return targets
 
 
-def _topic(spark: SparkSession, folder: str):
-    """A factory of streams over the folder's order_messages table."""
-
-    def source() -> DataFrame:
-        return jobs.order_stream_source(spark, folder, file_glob="order_messages.parquet")
-
-    return source
+def _topic(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's order_messages table as a stream of raw messages."""
+    return jobs.order_stream_source(spark, folder, file_glob="order_messages.parquet")
 
 
 def order_stream_source(spark: SparkSession, folder: str) -> DataFrame:
     """The raw topic as streamed from the earliest offset: one row per distinct
     message, nothing decoded or dropped."""
     run = new_run_folder(spark, "order_stream_source")
-    stream = _topic(spark, folder)().dropDuplicates(["topic", "partition", "offset"])
+    stream = _topic(spark, folder).dropDuplicates(["topic", "partition", "offset"])
     out = os.path.join(run, "messages")
     q = (
         stream.writeStream.format("parquet")
@@ -63,36 +59,30 @@ def order_stream_source(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _run(spark: SparkSession, folder: str, name: str, outputs: tuple[str, ...], **kwargs) -> jobs.OrderTargets:
+    targets = _setup(spark, folder, name)
+    jobs.run_until_caught_up(jobs.start_order_job(spark, _topic(spark, folder), targets, CATCH_UP, outputs, **kwargs))
+    return targets
+
+
 def land_decoded_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
-    targets = _setup(spark, folder, "land_decoded_orders", with_state=False)
-    jobs.run_until_caught_up(jobs.start_order_job(spark, _topic(spark, folder), targets, CATCH_UP, ("landing",)))
-    return targets.read_landing(spark)
+    """Decodes the topic once into the landing table (and rejected messages into
+    the quarantine); returns the landed orders."""
+    return _run(spark, folder, "land_decoded_orders", ("quarantine",)).read_landing(spark)
 
 
 def delivery_information_stream(spark: SparkSession, folder: str) -> DataFrame:
-    targets = _setup(spark, folder, "delivery_information")
-    q = jobs.start_records_query(spark, _topic(spark, folder)(), targets, CATCH_UP, index=False)
-    jobs.run_until_caught_up([q])
+    targets = _run(spark, folder, "delivery_information", ("quarantine", "records"), records={"index": False})
     return targets.read_detail(spark)
 
 
 def delivery_index_stream(spark: SparkSession, folder: str) -> DataFrame:
-    targets = _setup(spark, folder, "delivery_index")
-    q = jobs.start_records_query(spark, _topic(spark, folder)(), targets, CATCH_UP, detail_table=False)
-    jobs.run_until_caught_up([q])
+    targets = _run(spark, folder, "delivery_index", ("quarantine", "records"), records={"detail_table": False})
     return targets.read_index(spark)
 
 
 def _totals_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    targets = _setup(spark, folder, name, with_state=False)
-    queries = [
-        jobs.start_totals_query(spark, _topic(spark, folder)(), targets, name, CATCH_UP),
-        jobs.start_records_query(
-            spark, _topic(spark, folder)(), targets, CATCH_UP, detail_table=False, index=False
-        ),
-    ]
-    jobs.run_until_caught_up(queries)
-    return targets.read_totals(spark, name)
+    return _run(spark, folder, name, ("quarantine", name)).read_totals(spark, name)
 
 
 def pay_per_destination_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,14 +99,11 @@ def pay_per_category_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job; returns the final detail table."""
-    targets = run_delivery_stream_job(spark, folder)
-    return targets.read_detail(spark)
+    return run_delivery_stream_job(spark, folder).read_detail(spark)
 
 
 def run_delivery_stream_job(spark: SparkSession, folder: str) -> jobs.OrderTargets:
-    targets = _setup(spark, folder, "delivery_stream_job")
-    jobs.run_until_caught_up(jobs.start_order_job(spark, _topic(spark, folder), targets, CATCH_UP))
-    return targets
+    return _run(spark, folder, "delivery_stream_job", jobs.ALL_OUTPUTS)
 
 
 def land_topic(messages: DataFrame, topic_dir: str, slices: int = 1) -> None:
@@ -133,13 +120,12 @@ def run_resumed_stream_job(spark: SparkSession, folder: str) -> jobs.OrderTarget
     topic_dir = targets.path("_topic")
     messages = mark_processed(tables.order_messages(spark, folder), tables.checkpoint_offsets(spark, folder))
 
-    def source() -> DataFrame:
-        return jobs.order_stream_source(spark, topic_dir)
-
     land_topic(messages.filter(F.col("processed")).drop("processed"), topic_dir)
+    source = jobs.order_stream_source(spark, topic_dir)
     jobs.run_until_caught_up(jobs.start_order_job(spark, source, targets, CATCH_UP))
 
     land_topic(messages.filter(~F.col("processed")).drop("processed"), topic_dir)
+    source = jobs.order_stream_source(spark, topic_dir)
     jobs.run_until_caught_up(jobs.start_order_job(spark, source, targets, CATCH_UP))
     return targets
 
@@ -164,9 +150,13 @@ def destination_total_updates(spark: SparkSession, folder: str, slices: int = 4)
     source = jobs.order_stream_source(spark, topic_dir, max_files_per_trigger=1)
     orders = jobs.valid_rows(jobs.classified_rows(source, dedupe_copies=True))
     changed = totals.pay_per_destination(orders)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        feed.write_batch(batch, batch_id)
+
     q = (
         changed.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: feed.write_batch(batch, batch_id))
+        .foreachBatch(write)
         .option("checkpointLocation", targets.checkpoint("updates"))
         .trigger(**CATCH_UP)
         .start()

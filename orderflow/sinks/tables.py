@@ -8,10 +8,8 @@ table's current content:
 
 * :class:`LatestByKey` keeps, per key, the row of the highest batch. It holds
   absolute totals, as an ``INSERT ... ON CONFLICT DO UPDATE`` table would.
-* :class:`CandidateTable` keeps mergeable per-key candidates (see
-  :mod:`orderflow.operators.detail`) and resolves them at read time.
-* :class:`AppendOnce` keeps rows once per key, for the landing and quarantine
-  tables.
+* a plain :class:`BatchTable` keeps mergeable per-key candidates (see
+  :mod:`orderflow.operators.detail`) that readers resolve.
 
 Prior content (the detail rows or documents stored before the first run) is
 written once as partition ``batch_id=-1`` when the table is created.
@@ -83,14 +81,3 @@ class LatestByKey(BatchTable):
             F.max_by(F.struct(*values), "batch_id").alias("_row")
         )
         return latest.select(*self.keys, *[F.col("_row")[c].alias(c) for c in values])
-
-
-class AppendOnce(BatchTable):
-    """Rows kept once per key however often a batch was written."""
-
-    def __init__(self, path: str, schema: T.StructType, keys: list[str]):
-        super().__init__(path, schema)
-        self.keys = keys
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self.batches(spark).dropDuplicates(self.keys).drop("batch_id")

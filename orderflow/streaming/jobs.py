@@ -4,6 +4,8 @@ One source (the order topic, read from the earliest offset with no end) feeds
 five outputs, each written so that a replayed micro-batch or a restart changes
 nothing:
 
+* a landing table of decoded messages: the only query that reads the topic and
+  decodes it, each message once; every other query streams from it;
 * the detail table and the search index, from one stateless query that writes
   each micro-batch's per-id candidates (latest and earliest message);
 * three total tables, each a ``groupBy().agg()`` in ``update`` mode with
@@ -12,7 +14,7 @@ nothing:
 * the quarantine table of rejected messages, with their reasons.
 
 Exact copies of a message (same topic, partition and offset) are dropped with
-keyed streaming state before the totals, because a sum is not idempotent. A
+keyed streaming state in the landing query, because a sum is not idempotent. A
 broker hands out each offset once, so ``dedupe_copies=False`` removes that state
 when the source is the broker itself rather than a landed copy of it.
 
@@ -40,7 +42,7 @@ from orderflow.schema import (
     MESSAGE_SCHEMA,
     TOTAL_TYPE,
 )
-from orderflow.sinks.tables import AppendOnce, BatchTable, LatestByKey
+from orderflow.sinks.tables import BatchTable, LatestByKey
 
 REJECT_SCHEMA = T.StructType(
     [
@@ -56,6 +58,20 @@ LANDED_SCHEMA = T.StructType(
     list(DECODED_SCHEMA.fields)
     + [T.StructField("topic", T.StringType()), T.StructField("broker_ts", T.TimestampType())]
 )
+# A landed message: envelope, reason and decoded columns; key and value are kept
+# only for rejected messages.
+CLASSIFIED_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("broker_ts", T.TimestampType()),
+        T.StructField("reason", T.StringType()),
+    ]
+    + [f for f in DECODED_SCHEMA.fields if f.name != "partition"]
+)
 DESTINATION_TOTALS_SCHEMA = T.StructType(
     [
         T.StructField("delivery_date", T.DateType()),
@@ -154,11 +170,11 @@ class OrderTargets:
         _, keys, schema = TOTALS[name]
         return LatestByKey(self.path(name), schema, keys)
 
-    def quarantine(self) -> AppendOnce:
-        return AppendOnce(self.path("quarantine"), REJECT_SCHEMA, ["topic", "partition", "offset"])
+    def landing_path(self) -> str:
+        return self.path("landed_orders")
 
-    def landing(self) -> AppendOnce:
-        return AppendOnce(self.path("landed_orders"), LANDED_SCHEMA, ["topic", "partition", "seq"])
+    def quarantine_path(self) -> str:
+        return self.path("quarantine")
 
     # Current content of each output.
 
@@ -188,10 +204,12 @@ class OrderTargets:
         return self.totals(name).read(spark)
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
-        return self.quarantine().read(spark).select("partition", "offset", "key", "value", "reason")
+        rows = spark.read.schema(REJECT_SCHEMA).parquet(self.quarantine_path())
+        return rows.select("partition", "offset", "key", "value", "reason")
 
     def read_landing(self, spark: SparkSession) -> DataFrame:
-        return self.landing().read(spark).select(*DECODED_COLUMNS)
+        rows = spark.read.schema(CLASSIFIED_SCHEMA).parquet(self.landing_path())
+        return rows.filter(F.col("reason").isNull()).select(*DECODED_COLUMNS)
 
 
 def create_tables(
@@ -200,23 +218,31 @@ def create_tables(
     stored_records: DataFrame | None = None,
     stored_index: DataFrame | None = None,
 ) -> None:
-    """Creates every output table that is absent, once, before the streams
-    start; the detail table and the index start from their stored content."""
+    """Creates every keyed output table that is absent, once, before the streams
+    start; the detail table and the index start from their stored content. The
+    landing and quarantine tables are created by their streams' file sinks."""
     targets.detail_base().create(spark, stored_records)
     targets.detail_candidates(spark).create(spark)
     targets.index_base().create(spark, stored_index)
     targets.index_candidates(spark).create(spark)
     for name in TOTALS:
         targets.totals(name).create(spark)
-    targets.quarantine().create(spark)
-    targets.landing().create(spark)
 
 
 def classified_rows(source: DataFrame, dedupe_copies: bool) -> DataFrame:
-    columns = ["topic", "partition", "offset", "key", "value", "broker_ts", "reason"] + [
-        c for c in DECODED_COLUMNS if c not in ("partition",)
-    ]
-    rows = decode.classify_messages(source).select(*dict.fromkeys(columns))
+    """Every message with its decoded columns and rejection reason. The raw key
+    and value are kept only for rejected messages."""
+    rejected = F.col("reason").isNotNull()
+    rows = decode.classify_messages(source).select(
+        "topic",
+        "partition",
+        "offset",
+        F.when(rejected, F.col("key")).alias("key"),
+        F.when(rejected, F.col("value")).alias("value"),
+        "broker_ts",
+        "reason",
+        *[c for c in DECODED_COLUMNS if c != "partition"],
+    )
     if dedupe_copies:
         rows = rows.dropDuplicates(["topic", "partition", "offset"])
     return rows
@@ -239,50 +265,69 @@ def _start(stream, targets: OrderTargets, name: str, trigger: dict) -> Streaming
     )
 
 
+def start_landing_query(
+    spark: SparkSession, source: DataFrame, targets: OrderTargets, trigger: dict, dedupe_copies: bool = True
+) -> StreamingQuery:
+    """Decodes each message of the topic once into the landing table.
+
+    The file sink commits each micro-batch's files in its metadata log, so every
+    message lands exactly once across restarts and replays, and readers see only
+    committed files. Exact copies are dropped here, with keyed state, so nothing
+    downstream needs state for them.
+    """
+    rows = classified_rows(source, dedupe_copies)
+    stream = rows.writeStream.format("parquet").option("path", targets.landing_path())
+    return _start(stream, targets, "landing", trigger)
+
+
+def landed_stream(spark: SparkSession, targets: OrderTargets) -> DataFrame:
+    """The landing table as a stream of committed rows."""
+    return spark.readStream.schema(CLASSIFIED_SCHEMA).parquet(targets.landing_path())
+
+
+def start_quarantine_query(spark: SparkSession, targets: OrderTargets, trigger: dict) -> StreamingQuery:
+    """Writes rejected messages, with their reasons, to the quarantine table."""
+    rows = rejected_rows(landed_stream(spark, targets))
+    stream = rows.writeStream.format("parquet").option("path", targets.quarantine_path())
+    return _start(stream, targets, "quarantine", trigger)
+
+
 def start_records_query(
     spark: SparkSession,
-    source: DataFrame,
     targets: OrderTargets,
     trigger: dict,
     detail_table: bool = True,
     index: bool = True,
-    quarantine: bool = True,
 ) -> StreamingQuery:
-    """Stateless query for the detail table, the index and the quarantine.
+    """Stateless query for the detail table and the index.
 
-    Each micro-batch writes its per-id candidates; copies of a message and
-    replays merge away, so this query keeps no state besides its offsets.
+    Each micro-batch writes its per-id candidates (latest and earliest
+    message); candidates merge associatively, so replays change nothing and
+    the query keeps no state besides its offsets.
     """
     detail_out = targets.detail_candidates(spark)
     index_out = targets.index_candidates(spark)
-    quarantine_out = targets.quarantine()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            valid = valid_rows(batch)
             if detail_table:
-                detail_out.write_batch(detail.message_candidates(valid, latest=True), batch_id)
+                detail_out.write_batch(detail.message_candidates(batch, latest=True), batch_id)
             if index:
-                index_out.write_batch(detail.message_candidates(valid, latest=False), batch_id)
-            if quarantine:
-                quarantine_out.write_batch(rejected_rows(batch), batch_id)
+                index_out.write_batch(detail.message_candidates(batch, latest=False), batch_id)
         finally:
             batch.unpersist()
 
-    rows = classified_rows(source, dedupe_copies=False)
+    rows = valid_rows(landed_stream(spark, targets))
     return _start(rows.writeStream.foreachBatch(write), targets, "records", trigger)
 
 
-def start_totals_query(
-    spark: SparkSession, source: DataFrame, targets: OrderTargets, name: str, trigger: dict, dedupe_copies: bool = True
-) -> StreamingQuery:
+def start_totals_query(spark: SparkSession, targets: OrderTargets, name: str, trigger: dict) -> StreamingQuery:
     """Keeps one total table up to date: keyed state without expiry, and each
     micro-batch writes the absolute totals of the keys it changed."""
     aggregate, _, _ = TOTALS[name]
     table = targets.totals(name)
-    orders = valid_rows(classified_rows(source, dedupe_copies))
-    changed = aggregate(orders)
+    changed = aggregate(valid_rows(landed_stream(spark, targets)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write_batch(batch, batch_id)
@@ -290,46 +335,36 @@ def start_totals_query(
     return _start(changed.writeStream.outputMode("update").foreachBatch(write), targets, name, trigger)
 
 
-def start_landing_query(
-    spark: SparkSession, source: DataFrame, targets: OrderTargets, trigger: dict, dedupe_copies: bool = True
-) -> StreamingQuery:
-    """Decodes the topic once into a landing table of typed orders, each message
-    once across restarts, and rejected messages into the quarantine."""
-    landing = targets.landing()
-    quarantine_out = targets.quarantine()
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            landing.write_batch(valid_rows(batch), batch_id)
-            quarantine_out.write_batch(rejected_rows(batch), batch_id)
-        finally:
-            batch.unpersist()
-
-    rows = classified_rows(source, dedupe_copies)
-    return _start(rows.writeStream.foreachBatch(write), targets, "landing", trigger)
+ALL_OUTPUTS = ("quarantine", "records", "pay_per_destination", "charge_per_day", "pay_per_category")
 
 
 def start_order_job(
     spark: SparkSession,
-    source_factory,
+    source: DataFrame,
     targets: OrderTargets,
     trigger: dict,
-    outputs: tuple[str, ...] = ("records", "pay_per_destination", "charge_per_day", "pay_per_category"),
+    outputs: tuple[str, ...] = ALL_OUTPUTS,
     dedupe_copies: bool = True,
+    records: dict | None = None,
 ) -> list[StreamingQuery]:
-    """Starts the order job's queries, each on its own read of the source.
+    """Starts the order job: the landing query on ``source``, then one query per
+    output on the landing table.
 
-    ``source_factory()`` returns a fresh streaming DataFrame of the topic.
+    With ``availableNow`` the landing query first runs until it has caught up,
+    so the outputs see every message; with other triggers all queries run side
+    by side and the outputs follow the landing table as it grows.
     """
-    started = []
+    landing = start_landing_query(spark, source, targets, trigger, dedupe_copies)
+    started = [landing]
+    if trigger.get("availableNow"):
+        run_until_caught_up([landing])
     for name in outputs:
-        if name == "records":
-            started.append(start_records_query(spark, source_factory(), targets, trigger))
-        elif name == "landing":
-            started.append(start_landing_query(spark, source_factory(), targets, trigger, dedupe_copies))
+        if name == "quarantine":
+            started.append(start_quarantine_query(spark, targets, trigger))
+        elif name == "records":
+            started.append(start_records_query(spark, targets, trigger, **(records or {})))
         else:
-            started.append(start_totals_query(spark, source_factory(), targets, name, trigger, dedupe_copies))
+            started.append(start_totals_query(spark, targets, name, trigger))
     return started
 
 
