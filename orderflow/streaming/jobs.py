@@ -42,6 +42,7 @@ from orderflow.schema import (
     MESSAGE_SCHEMA,
     TOTAL_TYPE,
 )
+from orderflow.sinks.jdbc import JdbcDatabase, JdbcKeyedTable
 from orderflow.sinks.tables import BatchTable, LatestByKey
 
 REJECT_SCHEMA = T.StructType(
@@ -212,6 +213,20 @@ class OrderTargets:
         return rows.filter(F.col("reason").isNull()).select(*DECODED_COLUMNS)
 
 
+def jdbc_tables(db: JdbcDatabase) -> dict[str, JdbcKeyedTable]:
+    """The four keyed tables of the order job in a relational database."""
+    tables = {"delivery_information": JdbcKeyedTable(db, "delivery_information", DETAIL_SCHEMA, ["delivery_id"])}
+    for name, (_, keys, schema) in TOTALS.items():
+        tables[name] = JdbcKeyedTable(db, name, schema, keys)
+    return tables
+
+
+def create_jdbc_tables(db: JdbcDatabase) -> None:
+    """Creates the four keyed tables if absent, once, before the streams start."""
+    for table in jdbc_tables(db).values():
+        table.create()
+
+
 def create_tables(
     spark: SparkSession,
     targets: OrderTargets,
@@ -298,21 +313,26 @@ def start_records_query(
     trigger: dict,
     detail_table: bool = True,
     index: bool = True,
+    jdbc: JdbcDatabase | None = None,
 ) -> StreamingQuery:
     """Stateless query for the detail table and the index.
 
     Each micro-batch writes its per-id candidates (latest and earliest
     message); candidates merge associatively, so replays change nothing and
-    the query keeps no state besides its offsets.
+    the query keeps no state besides its offsets. With ``jdbc``, each batch's
+    latest row per id is also upserted into the database's detail table.
     """
     detail_out = targets.detail_candidates(spark)
     index_out = targets.index_candidates(spark)
+    detail_db = jdbc_tables(jdbc)["delivery_information"] if jdbc is not None else None
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             if detail_table:
                 detail_out.write_batch(detail.message_candidates(batch, latest=True), batch_id)
+                if detail_db is not None:
+                    detail_db.upsert(detail.detail_rows(detail.latest_messages(batch)), batch_id)
             if index:
                 index_out.write_batch(detail.message_candidates(batch, latest=False), batch_id)
         finally:
@@ -322,15 +342,25 @@ def start_records_query(
     return _start(rows.writeStream.foreachBatch(write), targets, "records", trigger)
 
 
-def start_totals_query(spark: SparkSession, targets: OrderTargets, name: str, trigger: dict) -> StreamingQuery:
+def start_totals_query(
+    spark: SparkSession, targets: OrderTargets, name: str, trigger: dict, jdbc: JdbcDatabase | None = None
+) -> StreamingQuery:
     """Keeps one total table up to date: keyed state without expiry, and each
-    micro-batch writes the absolute totals of the keys it changed."""
+    micro-batch writes the absolute totals of the keys it changed (also upserted
+    into the database's table with ``jdbc``)."""
     aggregate, _, _ = TOTALS[name]
     table = targets.totals(name)
+    table_db = jdbc_tables(jdbc)[name] if jdbc is not None else None
     changed = aggregate(valid_rows(landed_stream(spark, targets)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.write_batch(batch, batch_id)
+        batch.persist()
+        try:
+            table.write_batch(batch, batch_id)
+            if table_db is not None:
+                table_db.upsert(batch, batch_id)
+        finally:
+            batch.unpersist()
 
     return _start(changed.writeStream.outputMode("update").foreachBatch(write), targets, name, trigger)
 
@@ -346,13 +376,16 @@ def start_order_job(
     outputs: tuple[str, ...] = ALL_OUTPUTS,
     dedupe_copies: bool = True,
     records: dict | None = None,
+    jdbc: JdbcDatabase | None = None,
 ) -> list[StreamingQuery]:
     """Starts the order job: the landing query on ``source``, then one query per
     output on the landing table.
 
     With ``availableNow`` the landing query first runs until it has caught up,
     so the outputs see every message; with other triggers all queries run side
-    by side and the outputs follow the landing table as it grows.
+    by side and the outputs follow the landing table as it grows. With
+    ``jdbc``, the detail and total tables are also kept in that database (create
+    them first with :func:`create_jdbc_tables`).
     """
     landing = start_landing_query(spark, source, targets, trigger, dedupe_copies)
     started = [landing]
@@ -362,9 +395,9 @@ def start_order_job(
         if name == "quarantine":
             started.append(start_quarantine_query(spark, targets, trigger))
         elif name == "records":
-            started.append(start_records_query(spark, targets, trigger, **(records or {})))
+            started.append(start_records_query(spark, targets, trigger, jdbc=jdbc, **(records or {})))
         else:
-            started.append(start_totals_query(spark, targets, name, trigger))
+            started.append(start_totals_query(spark, targets, name, trigger, jdbc=jdbc))
     return started
 
 
