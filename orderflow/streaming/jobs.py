@@ -42,6 +42,7 @@ from orderflow.schema import (
     MESSAGE_SCHEMA,
     TOTAL_TYPE,
 )
+from orderflow.sinks import search_index as search_index_sink
 from orderflow.sinks.jdbc import JdbcDatabase, JdbcKeyedTable
 from orderflow.sinks.tables import BatchTable, LatestByKey
 
@@ -314,13 +315,17 @@ def start_records_query(
     detail_table: bool = True,
     index: bool = True,
     jdbc: JdbcDatabase | None = None,
+    search_url: str | None = None,
+    search_index: str = "delivery",
 ) -> StreamingQuery:
     """Stateless query for the detail table and the index.
 
     Each micro-batch writes its per-id candidates (latest and earliest
     message); candidates merge associatively, so replays change nothing and
     the query keeps no state besides its offsets. With ``jdbc``, each batch's
-    latest row per id is also upserted into the database's detail table.
+    latest row per id is also upserted into the database's detail table; with
+    ``search_url``, each batch's first document per id is sent to the search
+    engine as a create-only write.
     """
     detail_out = targets.detail_candidates(spark)
     index_out = targets.index_candidates(spark)
@@ -335,6 +340,10 @@ def start_records_query(
                     detail_db.upsert(detail.detail_rows(detail.latest_messages(batch)), batch_id)
             if index:
                 index_out.write_batch(detail.message_candidates(batch, latest=False), batch_id)
+                if search_url is not None:
+                    first = detail.earliest_messages(batch)
+                    docs = first.select(F.col("delivery_id").alias("doc_id"), documents.document().alias("doc"))
+                    search_index_sink.index_documents(docs, search_url, search_index)
         finally:
             batch.unpersist()
 
