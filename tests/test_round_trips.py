@@ -76,3 +76,17 @@ def test_approximations_within_bounds(spark, sf001):
             target = math.ceil(q * r.orders)
             assert sum(p < v for p in prices) < target + 0.01 * r.orders
             assert sum(p <= v for p in prices) >= target - 0.01 * r.orders
+
+
+def test_written_topic_streams_back(spark, sf0001, tmp_path):
+    from orderflow.sinks.topic import write_topic
+    from orderflow.streaming import jobs
+
+    messages = batch.order_producer_job(spark, sf0001)
+    path = str(tmp_path / "topic")
+    write_topic(messages, path=path, partitions=3)
+    landed = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    assert landed.count() == messages.count()
+    assert landed.select("partition", "offset").distinct().count() == messages.count()
+    stream = jobs.order_stream_source(spark, path)
+    assert stream.isStreaming and stream.columns == MESSAGE_SCHEMA.fieldNames()
