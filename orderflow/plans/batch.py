@@ -20,6 +20,7 @@ from orderflow.operators import (
     reports,
     totals,
 )
+from orderflow.session import work_root
 from orderflow.sources import tables
 
 
@@ -28,6 +29,18 @@ def decoded(spark: SparkSession, folder: str) -> DataFrame:
     return decode.decoded_messages(tables.order_messages(spark, folder))
 
 
+def decoded_once(spark: SparkSession, folder: str, contract_columns: bool = False) -> DataFrame:
+    """The decoded topic written once to the checkpoint folder, for jobs that
+    read it in more than one branch: decoding the JSON twice costs more than
+    writing and reading the narrow typed rows, and the checkpoint also cuts the
+    lineage, so a lost executor does not send the job back to the raw topic."""
+    work_root(spark)
+    rows = decode.decoded_messages(tables.order_messages(spark, folder))
+    if contract_columns:
+        rows = rows.select(*decode.DECODED_COLUMNS)
+    return rows.checkpoint(eager=True)
+
+
 def decoded_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The contract columns of the decoded topic."""
     return decode.decode_orders(tables.order_messages(spark, folder))
@@ -74,15 +87,15 @@ def pay_per_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_totals_destination(spark: SparkSession, folder: str) -> DataFrame:
-    return totals.running_totals_destination(decoded_orders(spark, folder))
+    return totals.running_totals_destination(decoded_once(spark, folder, contract_columns=True))
 
 
 def running_totals_weekday(spark: SparkSession, folder: str) -> DataFrame:
-    return totals.running_totals_weekday(decoded_orders(spark, folder))
+    return totals.running_totals_weekday(decoded_once(spark, folder, contract_columns=True))
 
 
 def running_totals_category(spark: SparkSession, folder: str) -> DataFrame:
-    return totals.running_totals_category(decoded_orders(spark, folder))
+    return totals.running_totals_category(decoded_once(spark, folder, contract_columns=True))
 
 
 def totals_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +146,7 @@ def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def double_counted_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.double_counted_totals(decoded(spark, folder))
+    return reports.double_counted_totals(decoded_once(spark, folder))
 
 
 def late_order_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,7 +175,7 @@ def index_create_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def index_detail_divergence(spark: SparkSession, folder: str) -> DataFrame:
     return documents.index_detail_divergence(
-        decoded(spark, folder),
+        decoded_once(spark, folder),
         tables.delivery_records(spark, folder),
         tables.indexed_documents(spark, folder),
     )
@@ -195,7 +208,7 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_destinations(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_top_destinations(decoded_orders(spark, folder))
+    return approx.approx_top_destinations(decoded_once(spark, folder, contract_columns=True))
 
 
 def fee_model_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,7 +216,7 @@ def fee_model_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def charge_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    return fees.charge_outliers(decoded_orders(spark, folder))
+    return fees.charge_outliers(decoded_once(spark, folder, contract_columns=True))
 
 
 def delivery_hub_clusters(spark: SparkSession, folder: str) -> DataFrame:
