@@ -35,6 +35,7 @@ from orderflow.functions.columns import has_district
 from orderflow.schema import (
     COORDINATE_LIMIT,
     DECODED_COLUMNS,
+    LOCAL_OFFSET_MINUTES,
     ORDER_FIELDS,
     REJECT_COLUMNS,
     TEXT_LIMITS,
@@ -56,12 +57,16 @@ _CLASSIFIED = {
 }
 
 
-def classify_messages(messages: DataFrame, *extra: str) -> DataFrame:
+def classify_messages(
+    messages: DataFrame, *extra: str, offset_minutes: int = LOCAL_OFFSET_MINUTES
+) -> DataFrame:
     """Every message row with its decoded columns and its rejection reason.
 
     Keeps the envelope (topic, partition, offset, key, value, broker_ts). The
     decoded columns are meaningful only where ``reason`` is null. Copies are not
     removed here. ``extra`` names further input columns to carry along.
+    Order times become wall time at ``offset_minutes`` east of UTC (the
+    producers' zone, UTC+9, has no daylight saving time).
     """
     fields = parse_fields(F.col("value"))
 
@@ -98,7 +103,7 @@ def classify_messages(messages: DataFrame, *extra: str) -> DataFrame:
         "_fields",
         F.col("offset").alias("seq"),
         text("deliveryId").alias("delivery_id"),
-        local_order_time_from_parts().alias("delivery_date"),
+        local_order_time_from_parts(offset_minutes).alias("delivery_date"),
         text("userId").alias("user_id"),
         text("foodCategory").alias("food_category"),
         price.alias("food_price"),
@@ -141,7 +146,9 @@ def classify_messages(messages: DataFrame, *extra: str) -> DataFrame:
     return staged.withColumn("reason", reason).drop("_fields", "_charge_number")
 
 
-def _distinct_classified(messages: DataFrame, columns: list[str]) -> DataFrame:
+def _distinct_classified(
+    messages: DataFrame, columns: list[str], offset_minutes: int = LOCAL_OFFSET_MINUTES
+) -> DataFrame:
     """Classified messages with ``columns`` and ``reason``, one row per message.
 
     The copies are dropped before filtering on ``reason``. Besides removing
@@ -150,24 +157,29 @@ def _distinct_classified(messages: DataFrame, columns: list[str]) -> DataFrame:
     reference to a field would parse the message again.
     """
     keep = ["topic", "partition", "offset"] + [c for c in columns if c not in ("topic", "partition", "offset")]
-    return classify_messages(messages, *[c for c in columns if c not in _CLASSIFIED]).select(
+    extra = [c for c in columns if c not in _CLASSIFIED]
+    return classify_messages(messages, *extra, offset_minutes=offset_minutes).select(
         *keep, "reason"
     ).dropDuplicates(["topic", "partition", "offset"])
 
 
-def decoded_messages(messages: DataFrame, *extra: str) -> DataFrame:
+def decoded_messages(
+    messages: DataFrame, *extra: str, offset_minutes: int = LOCAL_OFFSET_MINUTES
+) -> DataFrame:
     """Valid messages, one row per distinct message: the decoded columns plus
     ``topic`` and ``broker_ts``, which order messages across partitions, and the
     ``extra`` input columns."""
     columns = DECODED_COLUMNS + ["topic", "broker_ts", *extra]
     return (
-        _distinct_classified(messages, columns)
+        _distinct_classified(messages, columns, offset_minutes)
         .filter(F.col("reason").isNull())
         .select(*columns)
     )
 
 
-def decode_orders(messages: DataFrame, on_error: str = "quarantine") -> DataFrame:
+def decode_orders(
+    messages: DataFrame, on_error: str = "quarantine", offset_minutes: int = LOCAL_OFFSET_MINUTES
+) -> DataFrame:
     """Typed order rows, one per distinct valid message.
 
     ``on_error="quarantine"`` leaves bad messages out (``reject_bad_orders`` lists
@@ -175,10 +187,10 @@ def decode_orders(messages: DataFrame, on_error: str = "quarantine") -> DataFram
     :func:`decode_orders_strict`.
     """
     if on_error == "fail":
-        return decode_orders_strict(messages)
+        return decode_orders_strict(messages, offset_minutes)
     if on_error != "quarantine":
         raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
-    return decoded_messages(messages).select(*DECODED_COLUMNS)
+    return decoded_messages(messages, offset_minutes=offset_minutes).select(*DECODED_COLUMNS)
 
 
 def reject_bad_orders(messages: DataFrame) -> DataFrame:
@@ -191,7 +203,7 @@ def reject_bad_orders(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_orders_strict(messages: DataFrame) -> DataFrame:
+def decode_orders_strict(messages: DataFrame, offset_minutes: int = LOCAL_OFFSET_MINUTES) -> DataFrame:
     """Decode in fail-fast mode: the job fails on the first bad message.
 
     The check is a filter, so it cannot be pruned away even when a caller reads
@@ -211,7 +223,7 @@ def decode_orders_strict(messages: DataFrame) -> DataFrame:
         ),
     ).otherwise(F.lit(True))
     return (
-        _distinct_classified(messages, DECODED_COLUMNS + ["topic"])
+        _distinct_classified(messages, DECODED_COLUMNS + ["topic"], offset_minutes)
         .filter(guard.cast("boolean"))
         .select(*DECODED_COLUMNS)
     )

@@ -128,3 +128,9 @@ def test_copies_count_once(spark):
     assert totals.pay_per_destination(decode.decode_orders(doubled)).agg(F.sum("total_food_price")).first()[0] == Decimal(
         "53500.3"
     )
+
+
+def test_order_time_follows_the_given_zone(spark):
+    # Made-up message: noon in UTC+9 is 03:00 UTC and 04:00 in UTC+1.
+    rows = decode.decode_orders(message_frame(spark, GOLDEN[:1]), offset_minutes=60).collect()
+    assert rows[0].delivery_date == datetime.datetime(2024, 1, 1, 4, 0, 0, 123000)
