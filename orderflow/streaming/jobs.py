@@ -111,6 +111,7 @@ def order_stream_source(
     max_files_per_trigger: int | None = None,
     kafka: dict[str, str] | None = None,
     file_glob: str | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
     """The order topic as an unbounded stream of raw messages with the envelope
     columns (key, value, topic, partition, offset, broker_ts).
@@ -119,10 +120,12 @@ def order_stream_source(
     ``subscribe``) it reads the broker from the earliest offset; otherwise it
     reads Parquet files of landed messages under the folder ``path`` as they
     appear (only the file names matching ``file_glob``, when given).
+    ``options`` are further reader options, such as ``maxOffsetsPerTrigger`` to
+    bound a micro-batch read from the broker.
     """
     if kafka is not None:
-        options = {"startingOffsets": "earliest", **kafka}
-        raw = spark.readStream.format("kafka").options(**options).load()
+        settings = {"startingOffsets": "earliest", **kafka, **(options or {})}
+        raw = spark.readStream.format("kafka").options(**settings).load()
         return raw.select(
             F.col("key").cast("string").alias("key"),
             F.col("value").cast("string").alias("value"),
@@ -131,7 +134,7 @@ def order_stream_source(
             "offset",
             F.col("timestamp").alias("broker_ts"),
         )
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if file_glob:
