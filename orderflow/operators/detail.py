@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.columns import fixed_coordinate
+from orderflow.operators.decode import VALID_MESSAGES_SQL
 from orderflow.schema import DECODED_COLUMNS, DETAIL_COLUMNS, DETAIL_VALUE_COLUMNS
 
 PAYLOAD_COLUMNS = [c for c in DECODED_COLUMNS if c not in ("partition", "seq", "delivery_id")]
@@ -210,8 +211,6 @@ def duplicate_delivery_report(orders: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB) over views order_messages and delivery_records.
 def _latest_sql(latest: bool) -> str:
-    from orderflow.operators.decode import VALID_MESSAGES_SQL
-
     direction = "DESC" if latest else "ASC"
     return f"""
 SELECT * EXCLUDE (pmin, pmax, messages_rank) FROM (
@@ -271,10 +270,7 @@ FROM l LEFT JOIN delivery_records r ON r.delivery_id = l.delivery_id
 """
 
 
-def _duplicates_sql() -> str:
-    from orderflow.operators.decode import VALID_MESSAGES_SQL
-
-    return f"""
+DUPLICATE_DELIVERY_REPORT_SQL = f"""
 WITH f AS ({EARLIEST_MESSAGES_SQL}),
      l AS ({LATEST_MESSAGES_SQL}),
      d AS (
@@ -287,6 +283,3 @@ SELECT f.delivery_id, f.messages, f."partition" AS first_partition, f.seq AS fir
 FROM f JOIN l USING (delivery_id) JOIN d USING (delivery_id)
 WHERE f.messages >= 2
 """
-
-
-DUPLICATE_DELIVERY_REPORT_SQL = _duplicates_sql()

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.columns import district
+from orderflow.operators.decode import DECODE_ORDERS_SQL
 
 OUTLIER_SPREADS = 3.0
 
@@ -86,25 +87,22 @@ def charge_outliers(orders: DataFrame, spreads: float = OUTLIER_SPREADS) -> Data
 
 
 # Reference SQL (DuckDB) over a view named order_messages.
-def _sql():
-    from orderflow.operators.decode import DECODE_ORDERS_SQL
-
-    rows = f"""
+_FEE_ROWS_SQL = f"""
 SELECT "partition", seq, delivery_id, delivery_charge,
        regexp_extract(delivery_destination, '^ *([^ ]+) +([^ ]+)', 1) || ' '
            || regexp_extract(delivery_destination, '^ *([^ ]+) +([^ ]+)', 2) AS district,
        delivery_distance AS x, CAST(delivery_charge AS DOUBLE) AS y
 FROM ({DECODE_ORDERS_SQL})
 """
-    fit = f"""
+FEE_MODEL_FIT_SQL = f"""
 SELECT district AS delivery_destination, count(*) AS orders,
        CASE WHEN min(x) < max(x) THEN regr_intercept(y, x) END AS intercept,
        CASE WHEN min(x) < max(x) THEN regr_slope(y, x) END AS per_km
-FROM ({rows}) GROUP BY district
+FROM ({_FEE_ROWS_SQL}) GROUP BY district
 """
-    outliers = f"""
-WITH r AS ({rows}),
-     f AS ({fit}),
+CHARGE_OUTLIERS_SQL = f"""
+WITH r AS ({_FEE_ROWS_SQL}),
+     f AS ({FEE_MODEL_FIT_SQL}),
      e AS (
         SELECT r.*, f.intercept + f.per_km * r.x AS expected_charge,
                r.delivery_charge - (f.intercept + f.per_km * r.x) AS residual
@@ -115,7 +113,3 @@ SELECT e."partition", e.seq, e.delivery_id, e.district AS delivery_destination,
        e.expected_charge, e.residual
 FROM e JOIN s USING (district) WHERE abs(e.residual) > 3 * s.spread
 """
-    return fit, outliers
-
-
-FEE_MODEL_FIT_SQL, CHARGE_OUTLIERS_SQL = _sql()

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.columns import local_date, local_wall_time, wall_time_instant
-from orderflow.operators.detail import latest_messages
+from orderflow.operators.decode import VALID_MESSAGES_SQL
+from orderflow.operators.detail import LATEST_MESSAGES_SQL, latest_messages
 from orderflow.operators.totals import DESTINATION_KEY, destination_rows
 from orderflow.schema import LOCAL_OFFSET_MINUTES, TOTAL_TYPE
 
@@ -83,15 +84,12 @@ def double_counted_totals(orders: DataFrame) -> DataFrame:
 
 
 # Reference SQL (DuckDB) over views order_messages and checkpoint_offsets.
-def _sql():
-    from orderflow.operators.decode import VALID_MESSAGES_SQL
-    from orderflow.operators.detail import LATEST_MESSAGES_SQL
+_DISTRICT_SQL = (
+    "regexp_extract(delivery_destination, '^ *([^ ]+) +([^ ]+)', 1) || ' ' || "
+    "regexp_extract(delivery_destination, '^ *([^ ]+) +([^ ]+)', 2)"
+)
 
-    district = (
-        "regexp_extract(delivery_destination, '^ *([^ ]+) +([^ ]+)', 1) || ' ' || "
-        "regexp_extract(delivery_destination, '^ *([^ ]+) +([^ ]+)', 2)"
-    )
-    late = f"""
+LATE_ORDER_REPORT_SQL = f"""
 SELECT CAST(delivery_date AS DATE) AS delivery_date,
        count(*) AS orders,
        count(*) FILTER (WHERE CAST(timezone('UTC', broker_ts) + INTERVAL 9 HOUR AS DATE) > CAST(delivery_date AS DATE))
@@ -100,7 +98,7 @@ SELECT CAST(delivery_date AS DATE) AS delivery_date,
            AS BIGINT)) AS max_delay_seconds
 FROM ({VALID_MESSAGES_SQL}) GROUP BY 1
 """
-    lag = """
+CONSUMER_LAG_SQL = """
 WITH d AS (SELECT DISTINCT topic, "partition", "offset" FROM order_messages)
 SELECT d."partition", count(*) AS messages, min(d."offset") AS first_offset, max(d."offset") AS last_offset,
        max(s.next_offset) AS next_offset,
@@ -108,13 +106,13 @@ SELECT d."partition", count(*) AS messages, min(d."offset") AS first_offset, max
 FROM d LEFT JOIN checkpoint_offsets s ON s.topic = d.topic AND CAST(s."partition" AS INTEGER) = d."partition"
 GROUP BY d."partition"
 """
-    double = f"""
+DOUBLE_COUNTED_TOTALS_SQL = f"""
 WITH raw AS (
-    SELECT CAST(delivery_date AS DATE) AS delivery_date, {district} AS delivery_destination,
+    SELECT CAST(delivery_date AS DATE) AS delivery_date, {_DISTRICT_SQL} AS delivery_destination,
            CAST(sum(CAST(food_price AS DECIMAL(28,6))) AS DECIMAL(38,6)) AS raw_food_price, count(*) AS raw_orders
     FROM ({VALID_MESSAGES_SQL}) GROUP BY 1, 2
 ), lat AS (
-    SELECT CAST(delivery_date AS DATE) AS delivery_date, {district} AS delivery_destination,
+    SELECT CAST(delivery_date AS DATE) AS delivery_date, {_DISTRICT_SQL} AS delivery_destination,
            CAST(sum(CAST(food_price AS DECIMAL(28,6))) AS DECIMAL(38,6)) AS latest_food_price, count(*) AS latest_orders
     FROM ({LATEST_MESSAGES_SQL}) GROUP BY 1, 2
 )
@@ -124,7 +122,3 @@ SELECT raw.delivery_date, raw.delivery_destination, raw.raw_food_price,
        raw.raw_orders, coalesce(lat.latest_orders, 0) AS latest_orders
 FROM raw LEFT JOIN lat USING (delivery_date, delivery_destination)
 """
-    return late, lag, double
-
-
-LATE_ORDER_REPORT_SQL, CONSUMER_LAG_SQL, DOUBLE_COUNTED_TOTALS_SQL = _sql()

@@ -22,6 +22,7 @@ from orderflow.functions.columns import (
     month_number,
     weekday_name,
 )
+from orderflow.operators.decode import CLASSIFIED_MESSAGES_SQL, DECODE_ORDERS_SQL
 from orderflow.schema import TOTAL_TYPE
 
 DESTINATION_KEY = ["delivery_date", "delivery_destination"]
@@ -264,10 +265,7 @@ def totals_revised_after_resume(orders: DataFrame, processed_before_stop: str =
 
 # Reference SQL (DuckDB) over a view named order_messages, built on the decode
 # reference; tests compare each query with its SQL.
-def _rows_sql() -> str:
-    from orderflow.operators.decode import DECODE_ORDERS_SQL
-
-    return f"""
+ORDER_ROWS_SQL = f"""
 SELECT "partition", seq,
        CAST(delivery_date AS DATE) AS delivery_date,
        regexp_extract(delivery_destination, '^ *([^ ]+) +([^ ]+)', 1) || ' '
@@ -280,9 +278,6 @@ SELECT "partition", seq,
 FROM ({DECODE_ORDERS_SQL})
 """
 
-
-ORDER_ROWS_SQL = _rows_sql()
-
 DESTINATION_ROWS_SQL = f"""
 SELECT "partition", seq, delivery_date, delivery_destination, food_price, delivery_charge FROM ({ORDER_ROWS_SQL})
 """
@@ -350,10 +345,7 @@ FROM d FULL OUTER JOIN k ON d.delivery_date = k.delivery_date
 """
 
 
-def _revised_sql() -> str:
-    from orderflow.operators.decode import CLASSIFIED_MESSAGES_SQL
-
-    return f"""
+TOTALS_REVISED_AFTER_RESUME_SQL = f"""
 WITH v AS (
     SELECT c.*, coalesce(c."offset" < s.next_offset, false) AS processed
     FROM ({CLASSIFIED_MESSAGES_SQL}) c
@@ -378,6 +370,3 @@ WITH v AS (
 SELECT * FROM t
 WHERE before_food_price <> after_food_price OR before_delivery_charge <> after_delivery_charge
 """
-
-
-TOTALS_REVISED_AFTER_RESUME_SQL = _revised_sql()

@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from orderflow.operators import decode, detail, documents, totals
+from orderflow.operators import decode, detail, documents
 from orderflow.plans import batch, streams
 from orderflow.session import new_run_folder
 from orderflow.sinks.tables import LatestByKey
