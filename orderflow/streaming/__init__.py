@@ -1,0 +1 @@
+"""The streaming order job: topic source, landing, outputs and their targets."""
