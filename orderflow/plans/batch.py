@@ -29,20 +29,20 @@ def decoded(spark: SparkSession, folder: str) -> DataFrame:
     return decode.decoded_messages(tables.order_messages(spark, folder))
 
 
-def decoded_once(spark: SparkSession, folder: str, contract_columns: bool = False) -> DataFrame:
+def decoded_once(spark: SparkSession, folder: str, order_columns_only: bool = False) -> DataFrame:
     """The decoded topic written once to the checkpoint folder, for jobs that
     read it in more than one branch: decoding the JSON twice costs more than
     writing and reading the narrow typed rows, and the checkpoint also cuts the
     lineage, so a lost executor does not send the job back to the raw topic."""
     work_root(spark)
     rows = decode.decoded_messages(tables.order_messages(spark, folder))
-    if contract_columns:
+    if order_columns_only:
         rows = rows.select(*decode.DECODED_COLUMNS)
     return rows.checkpoint(eager=True)
 
 
 def decoded_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The contract columns of the decoded topic."""
+    """The decoded topic with the order columns only (no topic or broker time)."""
     return decode.decode_orders(tables.order_messages(spark, folder))
 
 
@@ -87,15 +87,15 @@ def pay_per_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def running_totals_destination(spark: SparkSession, folder: str) -> DataFrame:
-    return totals.running_totals_destination(decoded_once(spark, folder, contract_columns=True))
+    return totals.running_totals_destination(decoded_once(spark, folder, order_columns_only=True))
 
 
 def running_totals_weekday(spark: SparkSession, folder: str) -> DataFrame:
-    return totals.running_totals_weekday(decoded_once(spark, folder, contract_columns=True))
+    return totals.running_totals_weekday(decoded_once(spark, folder, order_columns_only=True))
 
 
 def running_totals_category(spark: SparkSession, folder: str) -> DataFrame:
-    return totals.running_totals_category(decoded_once(spark, folder, contract_columns=True))
+    return totals.running_totals_category(decoded_once(spark, folder, order_columns_only=True))
 
 
 def totals_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,7 +208,7 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_destinations(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_top_destinations(decoded_once(spark, folder, contract_columns=True))
+    return approx.approx_top_destinations(decoded_once(spark, folder, order_columns_only=True))
 
 
 def fee_model_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,7 +216,7 @@ def fee_model_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def charge_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    return fees.charge_outliers(decoded_once(spark, folder, contract_columns=True))
+    return fees.charge_outliers(decoded_once(spark, folder, order_columns_only=True))
 
 
 def delivery_hub_clusters(spark: SparkSession, folder: str) -> DataFrame:
