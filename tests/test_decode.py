@@ -86,7 +86,8 @@ def test_golden_detail_and_index(spark, golden):
     assert json.loads(docs["a5"])["userId"] is None
 
 
-# One change to the first golden message per case, with the reason it must get.
+# Deliberately corrupted messages, made up for this test: one change to the first
+# golden message per case, with the reason it must get.
 REJECTS = [
     ("{bad", "malformed"),
     ("[1]", "malformed"),
