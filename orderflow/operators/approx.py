@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.columns import district, local_date
 
-# Relative standard deviation of the distinct-count sketch. At 2%, 5% is 2.5
-# standard deviations (about 99% of estimates within it) and 15% is 7.5, while
-# each group's sketch stays near 3 KB (1% would need about 12 KB per group).
-DISTINCT_USERS_RSD = 0.02
+# Relative standard deviation of the distinct-count sketch. At 1% about 95% of
+# estimates fall within 2% and virtually all within 5%. A coarser sketch (2%,
+# about 3 KB per group instead of 12 KB) let a group of a few users miss 15%.
+DISTINCT_USERS_RSD = 0.01
 # Quantile summary accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 # Share of orders above which a destination is reported: between the 0.5% that
