@@ -25,6 +25,7 @@ committed micro-batch ended.
 
 from __future__ import annotations
 
+import json
 import os
 from dataclasses import dataclass
 
@@ -244,10 +245,21 @@ def create_tables(
     targets.detail_candidates(spark).create(spark)
     targets.index_base().create(spark, stored_index)
     targets.index_candidates(spark).create(spark)
+    write_index_mapping(spark, targets)
     for name in TOTALS:
         targets.totals(name).create(spark)
 
 
+def write_index_mapping(spark: SparkSession, targets: OrderTargets) -> None:
+    """Stores the index mapping (location as a geo point, deliveryDate as a local
+    date-time) beside the file-backed index, for whoever loads it into a search
+    engine."""
+    text = json.dumps({"mappings": documents.INDEX_MAPPING})
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(
+        targets.path("delivery_index/_mapping")
+    )
+
+
 def classified_rows(source: DataFrame, dedupe_copies: bool) -> DataFrame:
     """Every message with its decoded columns and rejection reason. The raw key
     and value are kept only for rejected messages."""

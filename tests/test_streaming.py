@@ -92,3 +92,10 @@ def test_backfill_is_idempotent(spark, odd):
     again = streams.backfill_all_outputs(spark, odd).collect()
     assert same_rows(first, again) == []
     assert same_rows(first, batch.upsert_delivery_records(spark, odd).collect()) == []
+
+
+def test_index_mapping_is_stored(spark, sliced):
+    import json
+
+    text = spark.read.text(sliced.path("delivery_index/_mapping")).first()[0]
+    assert json.loads(text)["mappings"]["properties"]["location"] == {"type": "geo_point"}
