@@ -4,13 +4,16 @@
     python -m orderflow batch pay_per_destination --tables DIR --out DIR
     python -m orderflow stream --tables DIR --out DIR [--once] [--trigger-seconds 30]
     python -m orderflow stream --kafka-servers HOST:PORT --topic food-orders --out DIR
+    python -m orderflow compact --out DIR
 
 ``batch`` runs one job over the tables in ``--tables`` and writes its result as
 Parquet. ``stream`` runs the whole order job: it reads the topic (landed
 ``order_messages`` files under ``--tables``, or a Kafka topic) and keeps the
 landing, quarantine, detail, index and total tables under ``--out`` current.
 With ``--once`` it stops when it has caught up. It creates the output tables
-on its first run and resumes from its checkpoints after that.
+on its first run and resumes from its checkpoints after that. ``compact``
+snapshots the keyed tables under ``--out`` so reads stay fast; it can run while
+the stream job runs.
 """
 
 from __future__ import annotations
@@ -50,6 +53,8 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--once", action="store_true", help="stop when caught up")
     s.add_argument("--trigger-seconds", type=int, default=30)
     s.add_argument("--keep-copies", action="store_true", help="skip dropping exact copies (broker source)")
+    c = sub.add_parser("compact", help="snapshot the keyed output tables")
+    c.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -62,6 +67,9 @@ def main(argv: list[str] | None = None) -> None:
         job = batch_jobs()[args.job]
         job(spark, args.tables).write.mode("overwrite").parquet(args.out)
         return
+    if args.command == "compact":
+        jobs.compact_tables(spark, jobs.OrderTargets(args.out))
+        return
 
     targets = jobs.OrderTargets(args.out)
     stored_records = tables.delivery_records(spark, args.tables) if args.tables else None

@@ -26,13 +26,33 @@ from pyspark.sql import types as T
 BASE_BATCH = -1
 
 
+def _fs(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _fs(spark, path)
     return fs.exists(hadoop_path)
 
 
+def _numbered_dirs(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """The N of every ``<prefix>N`` folder directly under ``path`` (metadata
+    only, no data read)."""
+    fs, hadoop_path = _fs(spark, path)
+    if not fs.exists(hadoop_path):
+        return []
+    numbers = []
+    for status in fs.listStatus(hadoop_path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            try:
+                numbers.append(int(name[len(prefix):]))
+            except ValueError:
+                continue
+    return numbers
+
+
 class BatchTable:
     """A folder of ``batch_id=N`` Parquet partitions with a fixed row schema."""
 
@@ -61,10 +81,49 @@ class BatchTable:
             .parquet(self.path)
         )
 
+    def _snapshots(self) -> str:
+        return os.path.join(self.path, "_snapshots")
+
+    def latest_snapshot(self, spark: SparkSession) -> int | None:
+        """The batch up to which the newest complete snapshot reaches."""
+        done = [
+            k
+            for k in _numbered_dirs(spark, self._snapshots(), "upto=")
+            if _exists(spark, os.path.join(self._snapshots(), f"upto={k}", "_SUCCESS"))
+        ]
+        return max(done) if done else None
+
     def batches(self, spark: SparkSession) -> DataFrame:
-        """Every stored row with its ``batch_id``."""
+        """The stored rows with their ``batch_id``: the newest snapshot (its rows
+        carry the batch it reaches) and the batches written after it. Partition
+        pruning skips the batches the snapshot covers."""
         schema = T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])
-        return spark.read.schema(schema).parquet(self.path).filter(F.col("batch_id").isNotNull())
+        rows = spark.read.schema(schema).parquet(self.path).filter(F.col("batch_id").isNotNull())
+        upto = self.latest_snapshot(spark)
+        if upto is None:
+            return rows
+        snapshot = spark.read.schema(self.schema).parquet(os.path.join(self._snapshots(), f"upto={upto}"))
+        return rows.filter(F.col("batch_id") > upto).unionByName(
+            snapshot.withColumn("batch_id", F.lit(upto).cast("long"))
+        )
+
+    def compact(self, spark: SparkSession, resolve) -> int | None:
+        """Writes the table's content up to its newest batch as a snapshot, so
+        readers stop resolving every batch partition; returns that batch.
+
+        ``resolve`` turns rows with ``batch_id`` into one row per key in the
+        table's schema, with the same meaning as all those rows together. The
+        batch partitions stay on disk; once a snapshot exists, readers skip
+        them, and operators may remove them.
+        """
+        written = _numbered_dirs(spark, self.path, "batch_id=")
+        if not written:
+            return None
+        upto = max(written)
+        current = self.batches(spark).filter(F.col("batch_id") <= upto)
+        target = os.path.join(self._snapshots(), f"upto={upto}")
+        resolve(current).select(*self.schema.fieldNames()).write.mode("overwrite").parquet(target)
+        return upto
 
 
 class LatestByKey(BatchTable):
@@ -75,9 +134,13 @@ class LatestByKey(BatchTable):
         super().__init__(path, schema)
         self.keys = keys
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def resolve(self, rows: DataFrame) -> DataFrame:
         values = [c for c in self.schema.fieldNames() if c not in self.keys]
-        latest = self.batches(spark).groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), "batch_id").alias("_row")
-        )
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_row"))
         return latest.select(*self.keys, *[F.col("_row")[c].alias(c) for c in values])
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self.resolve(self.batches(spark))
+
+    def compact(self, spark: SparkSession, resolve=None) -> int | None:
+        return super().compact(spark, resolve or self.resolve)

@@ -250,6 +250,18 @@ def create_tables(
         targets.totals(name).create(spark)
 
 
+def compact_tables(spark: SparkSession, targets: OrderTargets) -> None:
+    """Snapshots the detail candidates, index candidates and total tables up to
+    their newest batch, so reads stay fast however long the job has run. Safe to
+    run while the streams write newer batches."""
+    targets.detail_candidates(spark).compact(spark, lambda rows: detail.merge_candidates(rows.drop("batch_id")))
+    targets.index_candidates(spark).compact(
+        spark, lambda rows: detail.merge_candidates(rows.drop("batch_id"), latest=False)
+    )
+    for name in TOTALS:
+        targets.totals(name).compact(spark)
+
+
 def write_index_mapping(spark: SparkSession, targets: OrderTargets) -> None:
     """Stores the index mapping (location as a geo point, deliveryDate as a local
     date-time) beside the file-backed index, for whoever loads it into a search

@@ -99,3 +99,26 @@ def test_index_mapping_is_stored(spark, sliced):
 
     text = spark.read.text(sliced.path("delivery_index/_mapping")).first()[0]
     assert json.loads(text)["mappings"]["properties"]["location"] == {"type": "geo_point"}
+
+
+def test_compaction_keeps_content_and_later_batches(spark, odd):
+    targets = _run_sliced(spark, odd, 2)
+    before = {
+        "detail": targets.read_detail(spark).collect(),
+        "index": targets.read_index(spark).collect(),
+        **{name: targets.read_totals(spark, name).collect() for name in jobs.TOTALS},
+    }
+    jobs.compact_tables(spark, targets)
+    assert targets.totals("pay_per_destination").latest_snapshot(spark) is not None
+    assert same_rows(targets.read_detail(spark).collect(), before["detail"]) == []
+    assert same_rows(targets.read_index(spark).collect(), before["index"]) == []
+    for name in jobs.TOTALS:
+        assert same_rows(targets.read_totals(spark, name).collect(), before[name]) == [], name
+
+    # A batch written after the snapshot still wins over it.
+    table = targets.totals("charge_per_day")
+    newer = table.read(spark).limit(1).withColumn("total_delivery_charge", F.lit(1).cast("decimal(38,6)"))
+    key = newer.select("month", "day").first()
+    table.write_batch(newer, 10**6)
+    got = table.read(spark).filter((F.col("month") == key.month) & (F.col("day") == key.day)).first()
+    assert got.total_delivery_charge == 1
