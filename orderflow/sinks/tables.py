@@ -3,8 +3,9 @@
 Spark's Parquet writer cannot update rows in place, so every output is a folder
 of ``batch_id=N`` partitions. Micro-batch N writes only its own partition, with
 dynamic partition overwrite, so running batch N again after a failure replaces
-exactly what its first attempt wrote. Readers resolve the partitions into the
-table's current content:
+exactly what its first attempt wrote. The writer stages a batch in a hidden
+folder and moves it into place at commit, so readers never see half a batch.
+Readers resolve the partitions into the table's current content:
 
 * :class:`LatestByKey` keeps, per key, the row of the highest batch. It holds
   absolute totals, as an ``INSERT ... ON CONFLICT DO UPDATE`` table would.
@@ -12,7 +13,9 @@ table's current content:
   :mod:`orderflow.operators.detail`) that readers resolve.
 
 Prior content (the detail rows or documents stored before the first run) is
-written once as partition ``batch_id=-1`` when the table is created.
+written once as partition ``batch_id=-1`` when the table is created. A snapshot
+(:meth:`BatchTable.compact`) stands in for all partitions up to its batch, so
+reads do not grow with the number of batches.
 """
 
 from __future__ import annotations
