@@ -34,3 +34,12 @@ def test_running_totals_end_at_the_aggregates(spark, odd):
         last = _last_per_key(running_job(spark, odd), keys, list(measures))
         totals = total_job(spark, odd).select(*keys, *measures.values())
         assert same_rows(last.collect(), totals.collect()) == []
+
+
+def test_reconciling_stored_tables_equals_the_single_pass(spark, odd):
+    from orderflow.operators import decode, totals
+    from orderflow.sources import tables
+
+    orders = decode.decode_orders(tables.order_messages(spark, odd))
+    from_tables = totals.totals_consistency_check(totals.pay_per_destination(orders), totals.pay_per_category(orders))
+    assert same_rows(from_tables.collect(), totals.totals_consistency_from_orders(orders).collect()) == []
