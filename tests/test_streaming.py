@@ -122,3 +122,27 @@ def test_compaction_keeps_content_and_later_batches(spark, odd):
     table.write_batch(newer, 10**6)
     got = table.read(spark).filter((F.col("month") == key.month) & (F.col("day") == key.day)).first()
     assert got.total_delivery_charge == 1
+
+
+def test_continuous_job_follows_a_growing_topic(spark, odd):
+    targets = jobs.OrderTargets(new_run_folder(spark, "test-continuous"))
+    jobs.create_tables(spark, targets, tables.delivery_records(spark, odd), tables.indexed_documents(spark, odd))
+    topic_dir = targets.path("_topic")
+    messages = batch.mark_processed(tables.order_messages(spark, odd), tables.checkpoint_offsets(spark, odd))
+    streams.land_topic(messages.filter("processed").drop("processed"), topic_dir)
+    source = jobs.order_stream_source(spark, topic_dir)
+    queries = jobs.start_order_job(spark, source, targets, {"processingTime": "1 second"})
+    try:
+        for q in queries:
+            q.processAllAvailable()
+        streams.land_topic(messages.filter("not processed").drop("processed"), topic_dir)
+        for _ in range(2):
+            for q in queries:
+                q.processAllAvailable()
+    finally:
+        for q in queries:
+            q.stop()
+    for name in jobs.TOTALS:
+        assert same_rows(targets.read_totals(spark, name).collect(), getattr(batch, name)(spark, odd).collect()) == []
+    assert same_rows(targets.read_detail(spark).collect(), batch.upsert_delivery_records(spark, odd).collect()) == []
+    assert same_rows(targets.read_quarantine(spark).collect(), batch.reject_bad_orders(spark, odd).collect()) == []
