@@ -90,3 +90,24 @@ def test_written_topic_streams_back(spark, sf0001, tmp_path):
     assert landed.select("partition", "offset").distinct().count() == messages.count()
     stream = jobs.order_stream_source(spark, path)
     assert stream.isStreaming and stream.columns == MESSAGE_SCHEMA.fieldNames()
+
+
+def test_geocoding_joins_a_stream_of_drafts(spark, sf0001, tmp_path):
+    from orderflow.schema import DRAFT_SCHEMA
+
+    drafts_dir = str(tmp_path / "drafts")
+    tables.order_drafts(spark, sf0001).repartition(3).write.parquet(drafts_dir)
+    stream = spark.readStream.schema(DRAFT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(drafts_dir)
+    geocoded = enrich.geocode_orders(stream, tables.gazetteer(spark, sf0001))
+    assert geocoded.isStreaming
+    out = str(tmp_path / "geocoded")
+    q = (
+        geocoded.writeStream.format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", str(tmp_path / "ck"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    got = spark.read.parquet(out).collect()
+    assert same_rows(got, batch.geocode_orders(spark, sf0001).collect()) == []
