@@ -135,3 +135,39 @@ def test_order_time_follows_the_given_zone(spark):
     # Made-up message: noon in UTC+9 is 03:00 UTC and 04:00 in UTC+1.
     rows = decode.decode_orders(message_frame(spark, GOLDEN[:1]), offset_minutes=60).collect()
     assert rows[0].delivery_date == datetime.datetime(2024, 1, 1, 4, 0, 0, 123000)
+
+
+def test_an_id_across_partitions_follows_broker_time(spark, tmp_path):
+    # Made-up topic: order "x" sits in two partitions; the message with the lower
+    # offset reached the broker later, so it is the latest one.
+    from orderflow.schema import MESSAGE_SCHEMA
+    from tests.compare import same_rows
+
+    first = GOLDEN[0].replace('"a1"', '"x"')
+    later = GOLDEN[3].replace('"a1"', '"x"')
+    t0 = datetime.datetime(2024, 1, 2, 0, 0, 0)
+    rows = [
+        ("x", first, "food-orders", 0, 50, t0),
+        ("x", later, "food-orders", 1, 7, t0 + datetime.timedelta(minutes=5)),
+        ("y", GOLDEN[1], "food-orders", 1, 8, t0 + datetime.timedelta(minutes=6)),
+    ]
+    topic = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    decoded = decode.decoded_messages(topic)
+    latest = {r.delivery_id: (r.partition, r.seq) for r in detail.latest_messages(decoded).collect()}
+    earliest = {r.delivery_id: (r.partition, r.seq) for r in detail.earliest_messages(decoded).collect()}
+    assert latest["x"] == (1, 7) and earliest["x"] == (0, 50)
+    report = detail.duplicate_delivery_report(decoded).collect()
+    assert [(r.first_partition, r.first_seq, r.last_seq, r.changed) for r in report] == [(0, 50, 7, True)]
+
+    folder = str(tmp_path)
+    topic.write.parquet(f"{folder}/order_messages.parquet")
+    got = detail.duplicate_delivery_report(decoded).collect()
+    assert same_rows(got, duck_topic(folder).sql(detail.DUPLICATE_DELIVERY_REPORT_SQL).fetchall()) == []
+
+
+def duck_topic(folder):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW order_messages AS SELECT * FROM read_parquet('{folder}/order_messages.parquet/*.parquet')")
+    return con
