@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators import decode, detail, documents, totals
+from orderflow.operators import detail, documents, totals
 from orderflow.plans.batch import mark_processed
 from orderflow.session import new_run_folder
 from orderflow.sinks.tables import BatchTable
@@ -187,16 +187,18 @@ def backfill(
 ) -> DataFrame:
     """Batch rebuild of all outputs into ``targets``, replacing earlier content.
 
-    The topic is decoded once and written as the landing table; every output is
-    then computed from that table, which also cuts the lineage. The detail table
+    The topic is decoded once: every message is written with its decoded
+    columns and rejection reason, and every output, the quarantine included, is
+    computed from that table, which also cuts the lineage. The detail table
     is the merge of the stored rows with the topic, the totals are absolute, the
     index keeps every stored document and adds the first document of each new
     id, and rejected messages go to the quarantine. Rerunning gives the same
     tables.
     """
-    landed_path = targets.path("landed_orders_snapshot")
-    decode.decoded_messages(messages).write.mode("overwrite").parquet(landed_path)
-    landed = spark.read.schema(jobs.LANDED_SCHEMA).parquet(landed_path)
+    classified_path = targets.path("classified_messages_snapshot")
+    jobs.classified_rows(messages, dedupe_copies=True).write.mode("overwrite").parquet(classified_path)
+    classified = spark.read.schema(jobs.CLASSIFIED_SCHEMA).parquet(classified_path)
+    landed = jobs.valid_rows(classified)
     orders = landed.select(*jobs.DECODED_COLUMNS)
 
     def overwrite(df: DataFrame, name: str) -> None:
@@ -206,5 +208,8 @@ def backfill(
     for name, (aggregate, _, _) in jobs.TOTALS.items():
         overwrite(aggregate(orders), f"{name}_snapshot")
     overwrite(documents.final_index(landed, stored_index), "delivery_index_snapshot")
-    overwrite(decode.reject_bad_orders(messages), "quarantine_snapshot")
+    overwrite(
+        jobs.rejected_rows(classified).select("partition", "offset", "key", "value", "reason"),
+        "quarantine_snapshot",
+    )
     return spark.read.schema(jobs.DETAIL_SCHEMA).parquet(targets.path("delivery_information_snapshot"))

@@ -146,3 +146,19 @@ def test_continuous_job_follows_a_growing_topic(spark, odd):
         assert same_rows(targets.read_totals(spark, name).collect(), getattr(batch, name)(spark, odd).collect()) == []
     assert same_rows(targets.read_detail(spark).collect(), batch.upsert_delivery_records(spark, odd).collect()) == []
     assert same_rows(targets.read_quarantine(spark).collect(), batch.reject_bad_orders(spark, odd).collect()) == []
+
+
+def test_backfill_writes_quarantine_and_totals(spark, odd):
+    targets = jobs.OrderTargets(new_run_folder(spark, "test-backfill"))
+    streams.backfill(
+        spark,
+        tables.order_messages(spark, odd),
+        tables.delivery_records(spark, odd),
+        tables.indexed_documents(spark, odd),
+        targets,
+    )
+    quarantine = spark.read.parquet(targets.path("quarantine_snapshot")).collect()
+    assert same_rows(quarantine, batch.reject_bad_orders(spark, odd).collect()) == []
+    for name in jobs.TOTALS:
+        written = spark.read.parquet(targets.path(f"{name}_snapshot")).collect()
+        assert same_rows(written, getattr(batch, name)(spark, odd).collect()) == [], name
