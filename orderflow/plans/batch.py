@@ -47,58 +47,72 @@ def decoded_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed orders, one per distinct valid message."""
     return decode.decode_orders(tables.order_messages(spark, folder))
 
 
 def reject_bad_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected messages as stored, each with the first reason that applies."""
     return decode.reject_bad_orders(tables.order_messages(spark, folder))
 
 
 def decode_orders_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed orders, or a failed job if the topic holds any bad message."""
     return decode.decode_orders_strict(tables.order_messages(spark, folder))
 
 
 def decode_error_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected messages per topic partition and reason, with their offset range."""
     return decode.decode_error_summary(tables.order_messages(spark, folder))
 
 
 def destination_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order as local date, district and decimal price and charge."""
     return totals.destination_rows(decoded_orders(spark, folder))
 
 
 def weekday_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order as month, weekday name and decimal charge."""
     return totals.weekday_rows(decoded_orders(spark, folder))
 
 
 def category_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order as local date, food category and decimal price."""
     return totals.category_rows(decoded_orders(spark, folder))
 
 
 def pay_per_destination(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact price and charge totals per local date and district."""
     return totals.pay_per_destination(decoded_orders(spark, folder))
 
 
 def charge_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact charge total per month and weekday, pooled across years."""
     return totals.charge_per_day(decoded_orders(spark, folder))
 
 
 def pay_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact price total per local date and food category."""
     return totals.pay_per_category(decoded_orders(spark, folder))
 
 
 def running_totals_destination(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order, the running price and charge totals of its date and district."""
     return totals.running_totals_destination(decoded_once(spark, folder, order_columns_only=True))
 
 
 def running_totals_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order, the running charge total of its month and weekday."""
     return totals.running_totals_weekday(decoded_once(spark, folder, order_columns_only=True))
 
 
 def running_totals_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order, the running price total of its date and category."""
     return totals.running_totals_category(decoded_once(spark, folder, order_columns_only=True))
 
 
 def totals_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per local date, price totals by district against those by category."""
     return totals.totals_consistency_from_orders(decoded_orders(spark, folder))
 
 
@@ -138,42 +152,52 @@ def upsert_delivery_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_merge_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order id on the topic: insert, update or unchanged in the detail table."""
     return detail.delivery_merge_changes(tables.delivery_records(spark, folder), decoded(spark, folder))
 
 
 def duplicate_delivery_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids sent more than once, with first and last arrival and whether they changed."""
     return detail.duplicate_delivery_report(decoded(spark, folder))
 
 
 def double_counted_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date and district, totals over every message against latest messages only."""
     return reports.double_counted_totals(decoded_once(spark, folder))
 
 
 def late_order_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per local order date, orders that arrived after the date ended and the longest delay."""
     return reports.late_order_report(decoded(spark, folder))
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition, messages held, committed position and messages waiting."""
     return reports.consumer_lag(tables.order_messages(spark, folder), tables.checkpoint_offsets(spark, folder))
 
 
 def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """One search document per decoded order."""
     return documents.search_documents(decoded_orders(spark, folder))
 
 
 def index_new_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents a create-only index adds for ids it does not hold yet."""
     return documents.index_new_documents(decoded(spark, folder), tables.indexed_documents(spark, folder))
 
 
 def reindex_from_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Search documents rebuilt from the stored detail table."""
     return documents.reindex_from_records(tables.delivery_records(spark, folder))
 
 
 def index_create_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored documents whose id arrives again, and whether they match the first message."""
     return documents.index_create_conflicts(decoded(spark, folder), tables.indexed_documents(spark, folder))
 
 
 def index_detail_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose final document and final detail row disagree."""
     return documents.index_detail_divergence(
         decoded_once(spark, folder),
         tables.delivery_records(spark, folder),
@@ -182,10 +206,12 @@ def index_detail_divergence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def geocode_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Order drafts with the coordinates of their address's first geocoder candidate."""
     return enrich.geocode_orders(tables.order_drafts(spark, folder), tables.gazetteer(spark, folder))
 
 
 def ungeocoded_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    """Draft addresses without a geocoder candidate, with how many drafts each loses."""
     return enrich.ungeocoded_addresses(tables.order_drafts(spark, folder), tables.gazetteer(spark, folder))
 
 
@@ -196,28 +222,35 @@ def order_producer_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored detail rows as topic messages in the producers' wire format."""
     return enrich.publish_orders(tables.delivery_records(spark, folder))
 
 
 def approx_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Per date and district, orders and an estimate of distinct users."""
     return approx.approx_distinct_users(decoded_orders(spark, folder))
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Per food category, estimated median, 90th and 99th percentile prices."""
     return approx.approx_price_quantiles(decoded_orders(spark, folder))
 
 
 def approx_top_destinations(spark: SparkSession, folder: str) -> DataFrame:
+    """Destination addresses that take the largest share of orders."""
     return approx.approx_top_destinations(decoded_once(spark, folder, order_columns_only=True))
 
 
 def fee_model_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per district, the least-squares line of charge against distance."""
     return fees.fee_model_fit(decoded_orders(spark, folder))
 
 
 def charge_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose charge lies over three root-mean-square residuals from the district line."""
     return fees.charge_outliers(decoded_once(spark, folder, order_columns_only=True))
 
 
 def delivery_hub_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Destinations grouped into k-means delivery hubs."""
     return hubs.delivery_hub_clusters(decoded_orders(spark, folder))

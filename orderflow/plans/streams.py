@@ -72,11 +72,13 @@ def land_decoded_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delivery_information_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the topic into the detail table; returns the final table."""
     targets = _run(spark, folder, "delivery_information", ("quarantine", "records"), records={"index": False})
     return targets.read_detail(spark)
 
 
 def delivery_index_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams create-only documents into the index; returns the final index."""
     targets = _run(spark, folder, "delivery_index", ("quarantine", "records"), records={"detail_table": False})
     return targets.read_index(spark)
 
@@ -86,14 +88,17 @@ def _totals_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def pay_per_destination_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Keeps the date and district totals current; returns the final table."""
     return _totals_stream(spark, folder, "pay_per_destination")
 
 
 def charge_per_day_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Keeps the month and weekday totals current; returns the final table."""
     return _totals_stream(spark, folder, "charge_per_day")
 
 
 def pay_per_category_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Keeps the date and category totals current; returns the final table."""
     return _totals_stream(spark, folder, "pay_per_category")
 
 
@@ -103,6 +108,7 @@ def delivery_stream_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_delivery_stream_job(spark: SparkSession, folder: str) -> jobs.OrderTargets:
+    """Runs the whole job until caught up; returns where its outputs are."""
     return _run(spark, folder, "delivery_stream_job", jobs.ALL_OUTPUTS)
 
 
