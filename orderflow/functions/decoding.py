@@ -41,6 +41,7 @@ def parse_fields(value: Column) -> Column:
 
 
 def has_unknown_field(fields: Column, known: list[str]) -> Column:
+    """True when the parsed object holds a field name outside ``known``."""
     return F.size(F.array_except(F.map_keys(fields), F.array(*[F.lit(k) for k in known]))) > 0
 
 
@@ -53,6 +54,7 @@ def number_or_zero(text: Column) -> Column:
 
 
 def is_finite(x: Column) -> Column:
+    """True for a number that is neither null, NaN nor infinite."""
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
 

@@ -116,6 +116,7 @@ def reindex_from_records(records: DataFrame) -> DataFrame:
 
 
 def parsed_document(doc: Column) -> Column:
+    """A stored document parsed with the document schema."""
     return F.from_json(doc, DOCUMENT_SCHEMA)
 
 

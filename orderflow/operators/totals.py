@@ -159,6 +159,7 @@ def running_totals(
 
 
 def running_totals_destination(orders: DataFrame, block_offsets: int = DEFAULT_BLOCK_OFFSETS) -> DataFrame:
+    """Per order, running price and charge totals of its date and district."""
     return running_totals(
         destination_rows(orders),
         DESTINATION_KEY,
@@ -168,6 +169,7 @@ def running_totals_destination(orders: DataFrame, block_offsets: int = DEFAULT_B
 
 
 def running_totals_weekday(orders: DataFrame, block_offsets: int = DEFAULT_BLOCK_OFFSETS) -> DataFrame:
+    """Per order, the running charge total of its month and weekday."""
     return running_totals(
         weekday_rows(orders),
         WEEKDAY_KEY,
@@ -177,6 +179,7 @@ def running_totals_weekday(orders: DataFrame, block_offsets: int = DEFAULT_BLOCK
 
 
 def running_totals_category(orders: DataFrame, block_offsets: int = DEFAULT_BLOCK_OFFSETS) -> DataFrame:
+    """Per order, the running price total of its date and category."""
     return running_totals(
         category_rows(orders),
         CATEGORY_KEY,

@@ -55,6 +55,7 @@ def _sql_type(field: T.StructField) -> str:
 
 
 def create_table_sql(table: str, schema: T.StructType, keys: list[str]) -> str:
+    """DDL for a keyed table with the column types of ``schema``."""
     columns = [
         f"{_quote(f.name)} {_sql_type(f)}{' NOT NULL' if f.name in keys else ''}" for f in schema.fields
     ]

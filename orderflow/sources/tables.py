@@ -31,6 +31,7 @@ TABLE_SCHEMAS = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where the table ``name`` lives in ``folder``."""
     return os.path.join(folder, f"{name}.parquet")
 
 
@@ -44,24 +45,30 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def order_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The order topic as landed rows (envelope columns)."""
     return read_table(spark, folder, "order_messages")
 
 
 def order_drafts(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders before geocoding and publishing."""
     return read_table(spark, folder, "order_drafts")
 
 
 def gazetteer(spark: SparkSession, folder: str) -> DataFrame:
+    """Geocoder candidates per exact address."""
     return read_table(spark, folder, "gazetteer")
 
 
 def delivery_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The keyed detail table as stored before a run."""
     return read_table(spark, folder, "delivery_records")
 
 
 def indexed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Search documents as stored before a run."""
     return read_table(spark, folder, "indexed_documents")
 
 
 def checkpoint_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where an earlier run of the order stream stopped, per partition."""
     return read_table(spark, folder, "checkpoint_offsets")

@@ -292,10 +292,12 @@ def classified_rows(source: DataFrame, dedupe_copies: bool) -> DataFrame:
 
 
 def valid_rows(rows: DataFrame) -> DataFrame:
+    """Decoded orders among classified messages, with topic and broker time."""
     return rows.filter(F.col("reason").isNull()).select(*LANDED_SCHEMA.fieldNames())
 
 
 def rejected_rows(rows: DataFrame) -> DataFrame:
+    """Rejected messages among classified messages, with their reasons."""
     return rows.filter(F.col("reason").isNotNull()).select(*REJECT_SCHEMA.fieldNames())
 
 
