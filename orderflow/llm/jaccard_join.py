@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.llm.components import components
-from orderflow.llm.text_arrays import lower_ascii, mixed, pieces, word_hashes
+from orderflow.llm.text_arrays import Words, lower_ascii, mixed, pieces
 from orderflow.llm.workspace import Workspace
 
 BAND_ROWS = 4
@@ -41,7 +41,8 @@ def shingle_sets(column: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray
     """Sorted distinct shingle hashes of each text, in runs of texts: the first
     row, the hashes, and where each text's set starts."""
     for first, data, offsets in pieces(column):
-        hashes, word_at = word_hashes(lower_ascii(data), offsets)
+        found = Words(lower_ascii(data), offsets)
+        hashes, word_at = found.hashes(), found.at
         count = np.diff(word_at)
         n = max(0, len(hashes) - words + 1)
         grams = hashes[:n].copy()

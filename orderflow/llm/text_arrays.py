@@ -15,8 +15,10 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _powers = (np.ones(1, np.uint64), np.ones(1, np.uint64))
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, *range(9, 14)]] = True
+#: Bytes that end a word: ASCII white space, or anything in ASCII but letters and digits.
+WHITE_SPACE = np.zeros(256, bool)
+WHITE_SPACE[[32, *range(9, 14)]] = True
+PUNCTUATION = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -49,28 +51,33 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
     return _LOWER[data]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, and the index of each text's first word.
+class Words:
+    """The words of a run of texts, as spans of its bytes.
 
-    Words are runs of bytes other than ASCII white space and never cross texts.
-    A word's hash is a difference of prefix sums, shifted back to position 0.
+    Words are runs of bytes other than ``breaks`` and never cross texts. ``at`` has
+    the index of each text's first word, and the word count at its end. The hash of
+    a span is a difference of prefix sums, shifted back to position 0.
     """
-    global _powers
-    n = len(data)
-    if not n:
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    if len(_powers[0]) < n:
-        with np.errstate(over="ignore"):
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, breaks: np.ndarray = WHITE_SPACE):
+        global _powers
+        n = len(data)
+        if len(_powers[0]) <= n:
             _powers = tuple(np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n, b)])) for b in (_BASE, _BASE_INVERSE))
-    space = _SPACE[data]
-    edge = np.ones(n + 1, bool)
-    edge[1:n] = space[:-1]
-    edge[offsets] = True
-    starts = np.flatnonzero(edge[:n] & ~space)
-    edge[1:n] = space[1:]
-    edge[offsets] = True
-    ends = np.flatnonzero(edge[1:] & ~space) + 1
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum((data + np.uint64(1)) * _powers[0][:n], out=sums[1:])
-    hashes = mixed((sums[ends] - sums[starts]) * _powers[1][starts] + (ends - starts).astype(np.uint64))
-    return hashes, np.searchsorted(starts, offsets)
+        gap = breaks[data]
+        edge = np.ones(n + 1, bool)
+        edge[1:n] = gap[:-1][: n - 1] if n else edge[1:n]
+        edge[offsets] = True
+        self.starts = np.flatnonzero(edge[:n] & ~gap)
+        edge[1:n] = gap[1:] if n else edge[1:n]
+        edge[offsets] = True
+        self.ends = np.flatnonzero(edge[1:] & ~gap) + 1
+        self.at = np.searchsorted(self.starts, offsets)
+        self._sums = np.zeros(n + 1, np.uint64)
+        np.cumsum((data + np.uint64(1)) * _powers[0][:n], out=self._sums[1:])
+
+    def hashes(self, longest: int | None = None) -> np.ndarray:
+        """A 64-bit hash of every word, or of its first ``longest`` bytes."""
+        ends = self.ends if longest is None else np.minimum(self.ends, self.starts + longest)
+        spans = (self._sums[ends] - self._sums[self.starts]) * _powers[1][self.starts]
+        return mixed(spans + (ends - self.starts).astype(np.uint64))
