@@ -292,6 +292,14 @@ def _verified(docs, sketch, candidates, space, words, percent) -> DataFrame:
     return merged
 
 
+def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with only the smallest id of each near-duplicate group. Rows that
+    repeat an id stay or go together."""
+    groups = near_duplicates(docs, words, percent).filter("doc_id != component_id").select("doc_id").distinct()
+    dropped = Workspace(docs.sparkSession, "duplicates").store(groups, "dropped")
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+
+
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document: three-word shingles, 0.9."""
     return near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), words=3, percent=90)

@@ -116,7 +116,7 @@ def mask_secrets(docs: DataFrame, owner: str, repository: str, mask: str = "[SEC
     """
     space = Workspace(docs.sparkSession, "secret-masks")
     found = find_secrets(docs, owner, repository, space).filter(F.size("live") > 0)
-    found = space.store(found.select(F.col("doc_id").alias("of"), F.col("live")).dropDuplicates(["of"]), "found")
+    found = space.store(found.select(F.col("doc_id").alias("_secret_of"), F.col("live").alias("_secrets")).dropDuplicates(["_secret_of"]), "found")
     text = F.col("text")
 
     def cut(state: Column, span: Column) -> Column:
@@ -125,10 +125,10 @@ def mask_secrets(docs: DataFrame, owner: str, repository: str, mask: str = "[SEC
         return F.struct(marked.alias("text"), F.greatest(state["at"], span["end"]).alias("at"))
 
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    masked = bind(F.aggregate("live", start, cut), lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
-    joined = docs.join(found, docs["doc_id"] == found["of"], "left")
+    masked = bind(F.aggregate("_secrets", start, cut), lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text))))
+    joined = docs.join(found, docs["doc_id"] == found["_secret_of"], "left")
     return joined.select(*[
-        F.when(F.col("live").isNotNull(), masked).otherwise(text).alias("text") if c == "text" else docs[c] for c in docs.columns
+        F.when(F.col("_secrets").isNotNull(), masked).otherwise(text).alias("text") if c == "text" else docs[c] for c in docs.columns
     ])
 
 
