@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderflow.llm import decontamination, jaccard_join, packing, quality_model, secret_scan
 from orderflow.llm.workspace import Workspace
@@ -33,7 +34,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Mask live credentials; every document stays."""
-    return secret_scan.mask_secrets(docs, owner="source", repository="doc_id")
+    masked = secret_scan.mask_secrets(docs, owner="source", repository="doc_id")
+    return masked.withColumn("n_chars", F.length(F.coalesce("text", F.lit(""))).cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
