@@ -13,6 +13,7 @@ which is the sink's line separator here.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 from collections.abc import Iterator
 
@@ -114,11 +115,13 @@ def write_archives(pages: DataFrame, path: str, space: Workspace, revisit_bytes:
             yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], names=["record"])
 
     made = pages.mapInArrow(records, "record binary").selectExpr("cast(record as string)")
-    made.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    made.write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path, compression="gzip")
 
 
 def parse_records(archive: bytes) -> Iterator[tuple]:
-    """The records of one archive, as rows of ``read_records``."""
+    """The records of one archive, gzipped or not, as rows of ``read_records``."""
+    if archive[:2] == b"\x1f\x8b":
+        archive = gzip.decompress(archive)
     at = 0
     while at < len(archive):
         end = archive.index(b"\r\n\r\n", at)
