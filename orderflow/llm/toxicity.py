@@ -108,7 +108,7 @@ def _fit(examples: list[tuple[int, np.ndarray, np.ndarray]]) -> tuple[np.ndarray
             if len(own) != len(swapped) or (own != swapped).any():
                 gained, lost = np.setdiff1d(swapped, own), np.setdiff1d(own, swapped)
                 change = model.weights(lost).sum() - model.weights(gained).sum()
-                step_size = COUNTERFACTUAL * 2 * change / max(1, len(lost) + len(gained))
+                step_size = COUNTERFACTUAL * np.clip(2 * change, -1, 1)
                 model.update(lost, np.full((len(lost), 1), step_size))
                 model.update(gained, np.full((len(gained), 1), -step_size))
     return model.weights()[:, 0].astype(np.float32), bias
