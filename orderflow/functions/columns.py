@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderflow.schema import AMOUNT_TYPE, COORDINATE_TYPE, LOCAL_OFFSET_TEXT
+from orderflow.schema import AMOUNT_TYPE, COORDINATE_TYPE, LOCAL_OFFSET_TEXT, TOTAL_TYPE
 
 # First two space-separated tokens of an address. Only U+0020 separates tokens;
 # leading and repeated spaces are skipped.
@@ -59,14 +59,30 @@ def district(address: Column | str) -> Column:
 
 
 def exact_amount(x: Column | str) -> Column:
-    """A price or charge as decimal(28,6), so sums are exact."""
-    return _col(x).cast(AMOUNT_TYPE)
+    """A price or charge as decimal(38,6), so sums are exact. Amounts of 1e32 and
+    more don't fit and are null, which sums leave out."""
+    return _col(x).try_cast(TOTAL_TYPE)
+
+
+def row_amount(x: Column | str) -> Column:
+    """An exact amount as decimal(28,6), the type of single orders' amounts; null from
+    1e22 on."""
+    return _col(x).try_cast(AMOUNT_TYPE)
+
+
+def _wall_text(ts: Column, between: str, digits: int) -> Column:
+    """Date, ``between``, time and a fraction of so many digits. The text of a
+    timestamp_ntz has no time zone, so the session's doesn't matter."""
+    text = ts.cast("string")
+    fraction = F.rpad(F.regexp_extract(text, r"\.([0-9]+)$", 1), digits, "0")
+    seconds = F.regexp_extract(text, r"^[^.]*", 0)
+    return F.concat(F.replace(seconds, F.lit(" "), F.lit(between)), F.lit("."), fraction)
 
 
 def timestamp_text(ts: Column | str) -> Column:
     """Local time as ``yyyy-MM-dd HH:mm:ss.f``: trailing fraction zeros are cut,
     but one fraction digit always stays (``12:00:00.0``, ``12:05:00.12``)."""
-    return F.regexp_replace(F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss.SSS"), "0{1,2}$", "")
+    return F.regexp_replace(_wall_text(_col(ts), " ", 3), "0{1,2}$", "")
 
 
 def geo_point(lat: Column | str, lon: Column | str) -> Column:
@@ -83,7 +99,7 @@ def fixed_coordinate(x: Column | str) -> Column:
 def wire_timestamp(ts: Column | str, offset: str = LOCAL_OFFSET_TEXT) -> Column:
     """Local wall time in the producers' wire format, microseconds and a fixed
     offset, e.g. ``2025-03-04T12:00:00.123000+0900``."""
-    return F.concat(F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"), F.lit(offset))
+    return F.concat(_wall_text(_col(ts), "T", 6), F.lit(offset))
 
 
 def delivery_fee(base: Column | str, distance: Column | str) -> Column:

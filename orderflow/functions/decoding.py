@@ -36,8 +36,14 @@ _NTZ_EPOCH = "1970-01-01 00:00:00"
 
 def parse_fields(value: Column) -> Column:
     """The JSON object as a map of field name to raw text; null when the value is
-    null, not JSON or not an object."""
-    return F.from_json(value, FIELD_MAP_TYPE)
+    null, not JSON or not an object.
+
+    The value is read as the only element of an array, since the reader ignores
+    text after an object but not inside of an array.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    found = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(FIELD_MAP_TYPE), strict)
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
 
 
 def has_unknown_field(fields: Column, known: list[str]) -> Column:

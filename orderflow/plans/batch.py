@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.functions.columns import row_amount
 from orderflow.operators import (
     approx,
     decode,
@@ -20,7 +21,9 @@ from orderflow.operators import (
     reports,
     totals,
 )
-from orderflow.session import work_root
+from orderflow.schema import MESSAGE_SCHEMA
+from orderflow.session import new_run_folder, work_root
+from orderflow.sinks.topic import write_topic
 from orderflow.sources import tables
 
 
@@ -68,17 +71,20 @@ def decode_error_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def destination_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each order as local date, district and decimal price and charge."""
-    return totals.destination_rows(decoded_orders(spark, folder))
+    rows = totals.destination_rows(decoded_orders(spark, folder))
+    return rows.withColumns({"food_price": row_amount("food_price"), "delivery_charge": row_amount("delivery_charge")})
 
 
 def weekday_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each order as month, weekday name and decimal charge."""
-    return totals.weekday_rows(decoded_orders(spark, folder))
+    rows = totals.weekday_rows(decoded_orders(spark, folder))
+    return rows.withColumns({"delivery_charge": row_amount("delivery_charge")})
 
 
 def category_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each order as local date, food category and decimal price."""
-    return totals.category_rows(decoded_orders(spark, folder))
+    rows = totals.category_rows(decoded_orders(spark, folder))
+    return rows.withColumns({"food_price": row_amount("food_price")})
 
 
 def pay_per_destination(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,15 +221,22 @@ def ungeocoded_addresses(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.ungeocoded_addresses(tables.order_drafts(spark, folder), tables.gazetteer(spark, folder))
 
 
+def _published(spark: SparkSession, messages: DataFrame, name: str) -> DataFrame:
+    path = f"{new_run_folder(spark, name)}/topic"
+    write_topic(messages, path=path)
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(path).select(*messages.columns)
+
+
 def order_producer_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Topic messages for the order drafts (the job's publish step is
-    :func:`orderflow.sinks.topic.write_topic`)."""
-    return enrich.order_producer_messages(tables.order_drafts(spark, folder), tables.gazetteer(spark, folder))
+    """Publishes the order drafts to a fresh topic; returns the messages there."""
+    drafts, gazetteer = tables.order_drafts(spark, folder), tables.gazetteer(spark, folder)
+    return _published(spark, enrich.order_producer_messages(drafts, gazetteer), "order_producer_job")
 
 
 def publish_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored detail rows as topic messages in the producers' wire format."""
-    return enrich.publish_orders(tables.delivery_records(spark, folder))
+    """Publishes the stored detail rows to a fresh topic in the producers' wire
+    format; returns the messages there."""
+    return _published(spark, enrich.publish_orders(tables.delivery_records(spark, folder)), "publish_orders")
 
 
 def approx_distinct_users(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ numbers a whole topic partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.schema import MESSAGE_SCHEMA
@@ -18,15 +18,27 @@ from orderflow.schema import MESSAGE_SCHEMA
 DEFAULT_TOPIC = "food-orders"
 
 
+def _next_offset(spark: SparkSession, path: str) -> int:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return 0
+    last = spark.read.schema(MESSAGE_SCHEMA).parquet(path).agg(F.max("offset")).first()[0]
+    return 0 if last is None else last + 1
+
+
 def write_topic(
     messages: DataFrame,
     topic: str = DEFAULT_TOPIC,
     kafka: dict[str, str] | None = None,
     path: str | None = None,
     partitions: int = 1,
-    first_offset: int = 0,
+    first_offset: int | None = None,
 ) -> None:
-    """Publishes ``(key, value)`` rows to ``topic``."""
+    """Publishes ``(key, value)`` rows to ``topic``.
+
+    Messages appended to files continue after the highest offset there, unless
+    ``first_offset`` says where to start. One writer may append at a time.
+    """
     if kafka is not None:
         (
             messages.select("key", "value")
@@ -38,6 +50,8 @@ def write_topic(
         return
     if path is None:
         raise ValueError("give kafka options or a path")
+    if first_offset is None:
+        first_offset = _next_offset(messages.sparkSession, path)
     rows = messages.select(
         "key",
         "value",

@@ -120,7 +120,8 @@ def order_stream_source(
     With ``kafka`` (options such as ``kafka.bootstrap.servers`` and
     ``subscribe``) it reads the broker from the earliest offset; otherwise it
     reads Parquet files of landed messages under the folder ``path`` as they
-    appear (only the file names matching ``file_glob``, when given).
+    appear (only the file names matching ``file_glob``, when given). A match that
+    is itself a folder of part files, as Spark writes tables, is read whole.
     ``options`` are further reader options, such as ``maxOffsetsPerTrigger`` to
     bound a micro-batch read from the broker.
     """
@@ -139,6 +140,10 @@ def order_stream_source(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if file_glob:
+        matches = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/{file_glob}")
+        found = matches.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(matches)
+        if any(status.isDirectory() for status in found or []):
+            return reader.parquet(f"{path}/{file_glob}")
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(path)
 
