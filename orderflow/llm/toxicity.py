@@ -32,7 +32,7 @@ STEPS = 24_000
 #: Word beginnings that count as features, in bytes.
 BEGINNINGS = (4, 5, 6)
 #: Weight of the penalty on score changes after a swap.
-COUNTERFACTUAL = 1.0
+COUNTERFACTUAL = 3.0
 #: Terms for groups of people, by kind; a term is swapped for the next of its kind.
 IDENTITY_TERMS = {
     "religion": ["christian", "muslim", "jewish", "hindu", "buddhist", "atheist"],

@@ -94,7 +94,7 @@ def test_quality_counts_equal_brute_force(docs, none, rows):
 
 
 def test_quality_limits_follow_the_group(spark):
-    words = lambda i: [f"{w}{k % 10}" for k, w in enumerate(sentence(i, 90).split(), i)]
+    words = lambda i: [f"{w}{k}" for k, w in enumerate(sentence(i, 90).split())]
     spam = " ".join(f"{w}***" for w in words(5))
     texts = [(i, " ".join(words(i)), "en", "prose") for i in range(300)] + [(900, spam, "en", "prose")]
     tables = [(1000 + i, " | ".join(words(i)), "en", "tables") for i in range(300)]
@@ -212,7 +212,7 @@ def test_toxicity_ignores_neutral_mentions(monkeypatch):
         weights = toxicity._fit(examples)[0]
         return abs(weights[features("muslim")].sum() - weights[features("hindu")].sum())
 
-    assert mention(1.0) < 0.5 * mention(0.0)
+    assert mention(toxicity.COUNTERFACTUAL) < 0.5 * mention(0.0)
 
 
 @pytest.mark.parametrize("learn", ["languages", "toxicity", "grades"])
