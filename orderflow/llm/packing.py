@@ -42,7 +42,7 @@ class WordCache:
     anything else takes the whole encoder.
     """
 
-    LIMIT = 1_000_000
+    LIMIT = 500_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
