@@ -52,7 +52,7 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--out", required=True)
     s.add_argument("--once", action="store_true", help="stop when caught up")
     s.add_argument("--trigger-seconds", type=int, default=30)
-    s.add_argument("--keep-copies", action="store_true", help="skip dropping exact copies (broker source)")
+    s.add_argument("--keep-copies", action="store_true", help="skip dropping exact copies of messages in files; a broker has none")
     c = sub.add_parser("compact", help="snapshot the keyed output tables")
     c.add_argument("--out", required=True)
     args = parser.parse_args(argv)
@@ -82,7 +82,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         source = jobs.order_stream_source(spark, args.tables, file_glob="order_messages*.parquet")
     trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.trigger_seconds} seconds"}
-    queries = jobs.start_order_job(spark, source, targets, trigger, dedupe_copies=not args.keep_copies)
+    queries = jobs.start_order_job(spark, source, targets, trigger, dedupe_copies=not (args.keep_copies or args.kafka_servers))
     if args.once:
         jobs.run_until_caught_up(queries)
     else:

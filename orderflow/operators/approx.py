@@ -1,6 +1,6 @@
 """Approximate summaries of the decoded orders, with bounded error.
 
-Each uses a mergeable sketch that Spark combines map-side: HyperLogLog++ for
+Each uses a mergeable sketch that Spark combines map-side: HyperLogLog for
 distinct users, and a quantile summary for prices, so no group is ever gathered
 whole into one task.
 """
@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.columns import district, local_date
 
-# Relative standard deviation of the distinct-count sketch. At 1% about 95% of
-# estimates fall within 2% and virtually all within 5%. A coarser sketch (2%,
-# about 3 KB per group instead of 12 KB) let a group of a few users miss 15%.
-DISTINCT_USERS_RSD = 0.01
+# Base-2 logarithm of the distinct-count sketch's registers: a standard error of
+# about 1.2%. A sketch of few users lists them, so it is small and exact.
+DISTINCT_USERS_LOG_REGISTERS = 13
 # Quantile summary accuracy: rank error at most 1/accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 # Share of orders above which a destination is reported: between the 0.5% that
@@ -23,7 +22,7 @@ QUANTILE_ACCURACY = 10_000
 TOP_SHARE = 0.0075
 
 
-def approx_distinct_users(orders: DataFrame, rsd: float = DISTINCT_USERS_RSD) -> DataFrame:
+def approx_distinct_users(orders: DataFrame, log_registers: int = DISTINCT_USERS_LOG_REGISTERS) -> DataFrame:
     """Per local date and district: exact order count and an estimate of the
     distinct non-null users."""
     rows = orders.select(
@@ -33,7 +32,7 @@ def approx_distinct_users(orders: DataFrame, rsd: float = DISTINCT_USERS_RSD) ->
     )
     return rows.groupBy("delivery_date", "delivery_destination").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("user_id", rsd).alias("users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_registers)).alias("users"),
     )
 
 

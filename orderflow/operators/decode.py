@@ -196,18 +196,23 @@ def decode_orders(
 def reject_bad_orders(messages: DataFrame) -> DataFrame:
     """The quarantine side table: one row per distinct rejected message, as
     stored, with the first reason that applies."""
-    return (
-        _distinct_classified(messages, ["topic", "partition", "offset", "key", "value"])
-        .filter(F.col("reason").isNotNull())
-        .select(*REJECT_COLUMNS)
+    rejected = F.col("reason").isNotNull()
+    narrow = classify_messages(messages).select(
+        "topic",
+        "partition",
+        "offset",
+        *[F.when(rejected, F.col(c)).alias(c) for c in ("key", "value")],  # valid messages move no text
+        "reason",
     )
+    return narrow.dropDuplicates(["topic", "partition", "offset"]).filter(rejected).select(*REJECT_COLUMNS)
 
 
 def decode_orders_strict(messages: DataFrame, offset_minutes: int = LOCAL_OFFSET_MINUTES) -> DataFrame:
     """Decode in fail-fast mode: the job fails on the first bad message.
 
-    The check is a filter, so it cannot be pruned away even when a caller reads
-    none of the decoded columns. A failed job commits no output.
+    The check is computed where a message is read, before any shuffle, and a filter
+    reads it, so it cannot be pruned away even when a caller reads none of the
+    decoded columns. A failed job commits no output.
     """
     guard = F.when(
         F.col("reason").isNotNull(),
@@ -223,8 +228,10 @@ def decode_orders_strict(messages: DataFrame, offset_minutes: int = LOCAL_OFFSET
         ),
     ).otherwise(F.lit(True))
     return (
-        _distinct_classified(messages, DECODED_COLUMNS + ["topic"], offset_minutes)
-        .filter(guard.cast("boolean"))
+        classify_messages(messages, offset_minutes=offset_minutes)
+        .select("topic", "offset", *DECODED_COLUMNS, guard.cast("boolean").alias("_valid"))
+        .dropDuplicates(["topic", "partition", "offset"])
+        .filter("_valid")
         .select(*DECODED_COLUMNS)
     )
 

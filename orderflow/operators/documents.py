@@ -123,18 +123,18 @@ def parsed_document(doc: Column) -> Column:
 def index_create_conflicts(orders: DataFrame, stored: DataFrame) -> DataFrame:
     """Stored documents whose id also arrives on the topic: how many messages,
     and whether the stored document equals the one its earliest message would
-    create (compared as parsed JSON, field names included)."""
+    create (compared as parsed JSON: field names count, their order doesn't)."""
     first = earliest_messages(orders).select(
         "delivery_id", "messages", F.from_json(document(), DOCUMENT_SCHEMA).alias("_new")
     )
     old = stored.select(
         F.col("doc_id").alias("delivery_id"),
         parsed_document(F.col("doc")).alias("_old"),
-        F.json_object_keys("doc").alias("_keys"),
+        F.sort_array(F.json_object_keys("doc")).alias("_keys"),
     )
     joined = first.join(old, on="delivery_id", how="inner")
     same = F.col("_old").eqNullSafe(F.col("_new")) & (
-        F.col("_keys") == F.array(*[F.lit(k) for k in DOCUMENT_FIELDS])
+        F.col("_keys") == F.array(*[F.lit(k) for k in sorted(DOCUMENT_FIELDS)])
     )
     return joined.select(
         F.col("delivery_id").alias("doc_id"), "messages", F.coalesce(same, F.lit(False)).alias("same_as_stored")

@@ -3,9 +3,10 @@
 Coordinates come from a gazetteer table of geocoder candidates per exact address
 text; the first (lowest-rank) candidate wins. The gazetteer grows with the
 number of addresses, not with orders, but it is not assumed small: the join is a
-plain equi-join, and adaptive execution turns it into a broadcast only when the
-measured size of the reduced gazetteer is under the broadcast threshold, and
-splits the hot address (one address can hold a tenth of all orders) otherwise.
+plain equi-join with the reduced gazetteer, which is written first. Spark
+broadcasts it only when its size is under the broadcast threshold. Otherwise
+adaptive execution splits the hot address (one address can hold a tenth of all
+orders), which it can't do with an aggregate between the shuffle and the join.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.columns import delivery_fee, local_wall_time, wire_timestamp
 from orderflow.schema import DRAFT_SCHEMA
+from orderflow.session import stored
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
@@ -30,7 +32,7 @@ def first_candidates(gazetteer: DataFrame) -> DataFrame:
 def geocode_orders(drafts: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Drafts with the lat and lon of their exact address's first candidate;
     drafts whose address has no candidate are left out."""
-    coords = first_candidates(gazetteer)
+    coords = stored(first_candidates(gazetteer), "first_candidates")
     return drafts.join(
         coords, drafts["delivery_destination"] == coords["address"], "inner"
     ).select(*DRAFT_SCHEMA.fieldNames(), "lat", "lon")

@@ -1,7 +1,8 @@
 """Batch jobs over a folder of order tables.
 
 Each function takes a session and the folder that holds the tables, reads what it
-needs, and returns the job's result as a lazy DataFrame; nothing is collected.
+needs, and returns the job's result as a DataFrame; nothing is collected. Jobs that
+keep a table write it to a fresh folder under the session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -22,9 +23,10 @@ from orderflow.operators import (
     totals,
 )
 from orderflow.schema import MESSAGE_SCHEMA
-from orderflow.session import new_run_folder, work_root
+from orderflow.session import new_run_folder, stored
 from orderflow.sinks.topic import write_topic
 from orderflow.sources import tables
+from orderflow.streaming import jobs
 
 
 def decoded(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,16 +34,13 @@ def decoded(spark: SparkSession, folder: str) -> DataFrame:
     return decode.decoded_messages(tables.order_messages(spark, folder))
 
 
-def decoded_once(spark: SparkSession, folder: str, order_columns_only: bool = False) -> DataFrame:
-    """The decoded topic written once to the checkpoint folder, for jobs that
+def decoded_once(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The decoded topic (only ``columns``, when given) written once, for jobs that
     read it in more than one branch: decoding the JSON twice costs more than
-    writing and reading the narrow typed rows, and the checkpoint also cuts the
+    writing and reading the narrow typed rows, and the written table also cuts the
     lineage, so a lost executor does not send the job back to the raw topic."""
-    work_root(spark)
     rows = decode.decoded_messages(tables.order_messages(spark, folder))
-    if order_columns_only:
-        rows = rows.select(*decode.DECODED_COLUMNS)
-    return rows.checkpoint(eager=True)
+    return stored(rows.select(*columns) if columns else rows, "decoded_orders")
 
 
 def decoded_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,8 +49,12 @@ def decoded_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed orders, one per distinct valid message."""
-    return decode.decode_orders(tables.order_messages(spark, folder))
+    """Typed orders, one per distinct valid message. Rejected messages go to a
+    quarantine table, from the same decode."""
+    targets = jobs.OrderTargets(new_run_folder(spark, "decode_orders"))
+    classified = stored(jobs.classified_rows(tables.order_messages(spark, folder), True), "classified_messages")
+    targets.quarantine().write_batch(jobs.rejected_rows(classified), 0)
+    return jobs.valid_rows(classified).select(*decode.DECODED_COLUMNS)
 
 
 def reject_bad_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,17 +107,20 @@ def pay_per_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_totals_destination(spark: SparkSession, folder: str) -> DataFrame:
     """Per order, the running price and charge totals of its date and district."""
-    return totals.running_totals_destination(decoded_once(spark, folder, order_columns_only=True))
+    columns = ["partition", "seq", "delivery_date", "delivery_destination", "food_price", "delivery_charge"]
+    return totals.running_totals_destination(decoded_once(spark, folder, *columns))
 
 
 def running_totals_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Per order, the running charge total of its month and weekday."""
-    return totals.running_totals_weekday(decoded_once(spark, folder, order_columns_only=True))
+    columns = ["partition", "seq", "delivery_date", "delivery_charge"]
+    return totals.running_totals_weekday(decoded_once(spark, folder, *columns))
 
 
 def running_totals_category(spark: SparkSession, folder: str) -> DataFrame:
     """Per order, the running price total of its date and category."""
-    return totals.running_totals_category(decoded_once(spark, folder, order_columns_only=True))
+    columns = ["partition", "seq", "delivery_date", "food_category", "food_price"]
+    return totals.running_totals_category(decoded_once(spark, folder, *columns))
 
 
 def totals_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,8 +159,20 @@ def mark_processed(messages: DataFrame, stops: DataFrame) -> DataFrame:
 
 
 def upsert_delivery_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The detail table after one batch merge of the whole decoded topic."""
-    return detail.upsert_delivery_records(tables.delivery_records(spark, folder), decoded(spark, folder))
+    """Merges the whole decoded topic into a detail table that starts from the
+    stored rows; returns the table."""
+    targets = jobs.OrderTargets(new_run_folder(spark, "upsert_delivery_records"))
+    return merge_into_detail(spark, decoded(spark, folder), tables.delivery_records(spark, folder), targets)
+
+
+def merge_into_detail(spark: SparkSession, orders: DataFrame, records: DataFrame, targets: jobs.OrderTargets) -> DataFrame:
+    """Merges decoded orders into the detail table of ``targets``, created from
+    ``records`` if absent. Merging the same orders again changes nothing."""
+    targets.detail_base().create(spark, records)
+    candidates = targets.detail_candidates(spark)
+    candidates.create(spark)
+    candidates.write_batch(detail.message_candidates(orders), candidates.next_batch(spark))
+    return targets.read_detail(spark)
 
 
 def delivery_merge_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,13 +206,24 @@ def search_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def index_new_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents a create-only index adds for ids it does not hold yet."""
-    return documents.index_new_documents(decoded(spark, folder), tables.indexed_documents(spark, folder))
+    """Adds the documents of new order ids to a create-only index that starts from
+    the stored documents; returns what was added."""
+    index = jobs.OrderTargets(new_run_folder(spark, "index_new_documents")).index_base()
+    index.create(spark, tables.indexed_documents(spark, folder))
+    held = index.batches(spark).select("doc_id")
+    new = documents.index_new_documents(decoded(spark, folder), held)
+    added = index.next_batch(spark)
+    index.write_batch(new.withColumn("indexed_at", F.lit(None).cast("timestamp")), added)
+    return index.batches(spark).filter(F.col("batch_id") == added).select("doc_id", "doc")
 
 
 def reindex_from_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Search documents rebuilt from the stored detail table."""
-    return documents.reindex_from_records(tables.delivery_records(spark, folder))
+    """Fills a fresh index with documents rebuilt from the stored detail table;
+    returns its documents."""
+    index = jobs.OrderTargets(new_run_folder(spark, "reindex_from_records")).index_base()
+    docs = documents.reindex_from_records(tables.delivery_records(spark, folder))
+    index.create(spark, docs.withColumn("indexed_at", F.lit(None).cast("timestamp")))
+    return index.batches(spark).select("doc_id", "doc")
 
 
 def index_create_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,7 +280,7 @@ def approx_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_destinations(spark: SparkSession, folder: str) -> DataFrame:
     """Destination addresses that take the largest share of orders."""
-    return approx.approx_top_destinations(decoded_once(spark, folder, order_columns_only=True))
+    return approx.approx_top_destinations(decoded_once(spark, folder, "delivery_destination"))
 
 
 def fee_model_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,7 +290,8 @@ def fee_model_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 def charge_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose charge lies over three root-mean-square residuals from the district line."""
-    return fees.charge_outliers(decoded_once(spark, folder, order_columns_only=True))
+    columns = ["partition", "seq", "delivery_id", "delivery_destination", "delivery_distance", "delivery_charge"]
+    return fees.charge_outliers(decoded_once(spark, folder, *columns))
 
 
 def delivery_hub_clusters(spark: SparkSession, folder: str) -> DataFrame:

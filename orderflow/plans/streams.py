@@ -14,9 +14,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators import detail, documents, totals
+from orderflow.operators import detail, totals
 from orderflow.plans.batch import mark_processed
-from orderflow.session import new_run_folder
+from orderflow.session import new_run_folder, stored
 from orderflow.sinks.tables import BatchTable
 from orderflow.sources import tables
 from orderflow.streaming import jobs
@@ -112,10 +112,10 @@ def run_delivery_stream_job(spark: SparkSession, folder: str) -> jobs.OrderTarge
     return _run(spark, folder, "delivery_stream_job", jobs.ALL_OUTPUTS)
 
 
-def land_topic(messages: DataFrame, topic_dir: str, slices: int = 1) -> None:
-    """Appends messages to a folder that a file stream reads as the topic, cut
-    into ``slices`` files by offset range."""
-    out = messages.repartitionByRange(slices, "partition", "offset") if slices > 1 else messages.coalesce(1)
+def land_topic(messages: DataFrame, topic_dir: str, slices: int | None = None) -> None:
+    """Appends messages to a folder that a file stream reads as the topic, in as
+    many files as they are read in, or cut into ``slices`` files by offset range."""
+    out = messages.repartitionByRange(slices, "partition", "offset") if slices else messages
     out.write.mode("append").parquet(topic_dir)
 
 
@@ -191,7 +191,7 @@ def backfill(
     stored_index: DataFrame,
     targets: jobs.OrderTargets,
 ) -> DataFrame:
-    """Batch rebuild of all outputs into ``targets``, replacing earlier content.
+    """Batch rebuild of all outputs of ``targets``, replacing what their readers see.
 
     The topic is decoded once: every message is written with its decoded
     columns and rejection reason, and every output, the quarantine included, is
@@ -199,23 +199,17 @@ def backfill(
     is the merge of the stored rows with the topic, the totals are absolute, the
     index keeps every stored document and adds the first document of each new
     id, and rejected messages go to the quarantine. Rerunning gives the same
-    tables.
+    tables. Stop the job's streams before; they can go on afterwards from their
+    checkpoints. A job that has lost its checkpoints, or has new decoding rules,
+    needs a fresh output folder, because its batches are numbered from 0 again.
     """
-    classified_path = targets.path("classified_messages_snapshot")
-    jobs.classified_rows(messages, dedupe_copies=True).write.mode("overwrite").parquet(classified_path)
-    classified = spark.read.schema(jobs.CLASSIFIED_SCHEMA).parquet(classified_path)
+    jobs.create_tables(spark, targets, stored_records, stored_index)
+    classified = stored(jobs.classified_rows(messages, dedupe_copies=True), "classified_messages")
     landed = jobs.valid_rows(classified)
-    orders = landed.select(*jobs.DECODED_COLUMNS)
 
-    def overwrite(df: DataFrame, name: str) -> None:
-        df.write.mode("overwrite").parquet(targets.path(name))
-
-    overwrite(detail.upsert_delivery_records(stored_records, landed), "delivery_information_snapshot")
+    targets.detail_candidates(spark).replace(spark, detail.message_candidates(landed))
+    targets.index_candidates(spark).replace(spark, detail.message_candidates(landed, latest=False))
     for name, (aggregate, _, _) in jobs.TOTALS.items():
-        overwrite(aggregate(orders), f"{name}_snapshot")
-    overwrite(documents.final_index(landed, stored_index), "delivery_index_snapshot")
-    overwrite(
-        jobs.rejected_rows(classified).select("partition", "offset", "key", "value", "reason"),
-        "quarantine_snapshot",
-    )
-    return spark.read.schema(jobs.DETAIL_SCHEMA).parquet(targets.path("delivery_information_snapshot"))
+        targets.totals(name).replace(spark, aggregate(landed))
+    targets.quarantine().replace(spark, jobs.rejected_rows(classified))
+    return targets.read_detail(spark)

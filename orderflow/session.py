@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every order job relies on. The session time zone is UTC so that
 # instants print and convert the same on every host; local order times are
@@ -66,3 +66,15 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` once to a fresh folder under the work root and reads it back.
+
+    What reads it in several branches computes it once, and a join with it sees a
+    table of known size, which Spark can broadcast or, when it is large, split where
+    keys are skewed.
+    """
+    path = os.path.join(new_run_folder(df.sparkSession, name), name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

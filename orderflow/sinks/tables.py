@@ -84,6 +84,20 @@ class BatchTable:
             .parquet(self.path)
         )
 
+    def next_batch(self, spark: SparkSession) -> int:
+        """The number after the newest batch."""
+        return max(_numbered_dirs(spark, self.path, "batch_id="), default=BASE_BATCH) + 1
+
+    def replace(self, spark: SparkSession, rows: DataFrame) -> None:
+        """Makes ``rows`` the table's content, in place of every batch so far.
+
+        Batches that a running job writes later still add to it. ``rows`` must not
+        read this table.
+        """
+        upto = self.next_batch(spark) - 1
+        target = os.path.join(self._snapshots(), f"upto={upto}")
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(target)
+
     def _snapshots(self) -> str:
         return os.path.join(self.path, "_snapshots")
 

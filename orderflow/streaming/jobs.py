@@ -43,10 +43,13 @@ from orderflow.schema import (
     MESSAGE_SCHEMA,
     TOTAL_TYPE,
 )
+from orderflow.session import RECOMMENDED_CONF
 from orderflow.sinks import search_index as search_index_sink
 from orderflow.sinks.jdbc import JdbcDatabase, JdbcKeyedTable
 from orderflow.sinks.tables import BatchTable, LatestByKey
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 REJECT_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -184,8 +187,8 @@ class OrderTargets:
     def landing_path(self) -> str:
         return self.path("landed_orders")
 
-    def quarantine_path(self) -> str:
-        return self.path("quarantine")
+    def quarantine(self) -> BatchTable:
+        return BatchTable(self.path("quarantine"), REJECT_SCHEMA)
 
     # Current content of each output.
 
@@ -215,7 +218,7 @@ class OrderTargets:
         return self.totals(name).read(spark)
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.schema(REJECT_SCHEMA).parquet(self.quarantine_path())
+        rows = self.quarantine().batches(spark).dropDuplicates(["topic", "partition", "offset"])
         return rows.select("partition", "offset", "key", "value", "reason")
 
     def read_landing(self, spark: SparkSession) -> DataFrame:
@@ -245,7 +248,8 @@ def create_tables(
 ) -> None:
     """Creates every keyed output table that is absent, once, before the streams
     start; the detail table and the index start from their stored content. The
-    landing and quarantine tables are created by their streams' file sinks."""
+    landing table is created by its stream's file sink."""
+    targets.quarantine().create(spark)
     targets.detail_base().create(spark, stored_records)
     targets.detail_candidates(spark).create(spark)
     targets.index_base().create(spark, stored_index)
@@ -337,9 +341,9 @@ def landed_stream(spark: SparkSession, targets: OrderTargets) -> DataFrame:
 
 def start_quarantine_query(spark: SparkSession, targets: OrderTargets, trigger: dict) -> StreamingQuery:
     """Writes rejected messages, with their reasons, to the quarantine table."""
+    table = targets.quarantine()
     rows = rejected_rows(landed_stream(spark, targets))
-    stream = rows.writeStream.format("parquet").option("path", targets.quarantine_path())
-    return _start(stream, targets, "quarantine", trigger)
+    return _start(rows.writeStream.foreachBatch(table.write_batch), targets, "quarantine", trigger)
 
 
 def start_records_query(
@@ -430,6 +434,8 @@ def start_order_job(
     ``jdbc``, the detail and total tables are also kept in that database (create
     them first with :func:`create_jdbc_tables`).
     """
+    if spark.conf.get(STATE_STORE, None) is None:  # keep large state out of executor memory
+        spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
     landing = start_landing_query(spark, source, targets, trigger, dedupe_copies)
     started = [landing]
     if trigger.get("availableNow"):

@@ -9,9 +9,11 @@ from orderflow.sources import tables
 from tests.compare import same_rows
 
 
-def test_hub_clusters_cover_every_destination(spark, sf0001):
+def test_hub_clusters_cover_every_located_destination(spark, sf0001):
     hubs = batch.delivery_hub_clusters(spark, sf0001).collect()
-    orders = decode.decode_orders(tables.order_messages(spark, sf0001))
+    orders = decode.decode_orders(tables.order_messages(spark, sf0001)).filter(
+        "not (destination_lat = 36.4 and destination_lon = 127.4) and not (destination_lat = 0 and destination_lon = 0)"
+    )
     per_address = {r.delivery_destination: r.n for r in orders.groupBy("delivery_destination").agg(F.count("*").alias("n")).collect()}
     assert {r.delivery_destination: r.orders for r in hubs} == per_address
     assert len({r.hub for r in hubs}) <= 8

@@ -6,8 +6,11 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from orderflow.operators import enrich
 from orderflow.plans import batch
+from orderflow.schema import DRAFT_SCHEMA
 
 BATCH_JOBS = [
     "decode_orders", "reject_bad_orders", "pay_per_destination", "charge_per_day", "pay_per_category",
@@ -44,3 +47,28 @@ def test_projection_reads_only_needed_columns(spark, sf0001):
 def test_stop_offsets_are_broadcast(spark, sf0001):
     text = plan_text(batch.consumer_lag(spark, sf0001))
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
+
+
+def test_hot_address_is_split_between_tasks(spark):
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    before = {name: spark.conf.get(name) for name in conf}
+    address = F.when(F.col("id") % 2 == 0, F.lit("a hot address")).otherwise(F.concat(F.lit("address "), F.col("id") % 100))
+    values = {"delivery_id": F.sha2(F.col("id").cast("string"), 256), "delivery_destination": address}
+    drafts = spark.range(0, 20_000, 1, 8).select(
+        *[values.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in DRAFT_SCHEMA]
+    )
+    gazetteer = drafts.select(F.col("delivery_destination").alias("address"), F.lit(1).alias("rank"), F.lit(36.0).alias("lat"), F.lit(127.0).alias("lon"))
+    try:
+        for name, value in conf.items():
+            spark.conf.set(name, value)
+        joined = enrich.geocode_orders(drafts, gazetteer)
+        assert len(joined.collect()) == 20_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from orderflow.operators import approx, decode, enrich
 from orderflow.plans import batch
 from orderflow.schema import MESSAGE_SCHEMA
+from orderflow.session import new_run_folder
 from orderflow.sources import tables
+from orderflow.streaming import jobs
 from tests.compare import same_rows
 
 
@@ -111,3 +113,10 @@ def test_geocoding_joins_a_stream_of_drafts(spark, sf0001, tmp_path):
     q.awaitTermination()
     got = spark.read.parquet(out).collect()
     assert same_rows(got, batch.geocode_orders(spark, sf0001).collect()) == []
+
+
+def test_merging_the_topic_twice_changes_nothing(spark, odd):
+    targets = jobs.OrderTargets(new_run_folder(spark, "test-merge"))
+    orders, records = batch.decoded(spark, odd), tables.delivery_records(spark, odd)
+    first = batch.merge_into_detail(spark, orders, records, targets).collect()
+    assert same_rows(batch.merge_into_detail(spark, orders, records, targets).collect(), first) == []

@@ -157,8 +157,20 @@ def test_backfill_writes_quarantine_and_totals(spark, odd):
         tables.indexed_documents(spark, odd),
         targets,
     )
-    quarantine = spark.read.parquet(targets.path("quarantine_snapshot")).collect()
-    assert same_rows(quarantine, batch.reject_bad_orders(spark, odd).collect()) == []
+    assert same_rows(targets.read_quarantine(spark).collect(), batch.reject_bad_orders(spark, odd).collect()) == []
     for name in jobs.TOTALS:
-        written = spark.read.parquet(targets.path(f"{name}_snapshot")).collect()
+        written = targets.read_totals(spark, name).collect()
         assert same_rows(written, getattr(batch, name)(spark, odd).collect()) == [], name
+
+
+def test_backfill_replaces_what_the_job_wrote(spark, odd):
+    targets = _run_sliced(spark, odd, 2)
+    wrong = targets.read_totals(spark, "charge_per_day").withColumn("total_delivery_charge", F.lit(1).cast("decimal(38,6)"))
+    targets.totals("charge_per_day").write_batch(wrong, 10**6)
+    source = [tables.order_messages(spark, odd), tables.delivery_records(spark, odd), tables.indexed_documents(spark, odd)]
+    for _ in range(2):
+        rebuilt = streams.backfill(spark, *source, targets)
+        assert same_rows(rebuilt.collect(), batch.upsert_delivery_records(spark, odd).collect()) == []
+        assert same_rows(targets.read_quarantine(spark).collect(), batch.reject_bad_orders(spark, odd).collect()) == []
+        for name in jobs.TOTALS:
+            assert same_rows(targets.read_totals(spark, name).collect(), getattr(batch, name)(spark, odd).collect()) == [], name
