@@ -1,13 +1,17 @@
 """Find documents that hold benchmark items, also with other numbers and names.
 
-A leaked question often returns with its values changed. So numbers, units and
-names become typed placeholders in both texts, and windows of such templates are
-joined by hash. Each hit is then aligned with the whole item: enough words must
-agree, and every slot value of the item must stand for one value of the document
-throughout, as in "Ann has 3 apples. Ann eats ..." and "Bo has 5 apples. Bo eats ...".
-
-Items are indexed at every word and documents only at every ``STRIDE``-th. A
-shared run of ``WINDOW + STRIDE - 1`` words always holds a whole indexed window.
+Every text is read in two ways. The plain reading keeps all words and finds
+exact copies. A leaked question often returns with its values changed, so the other
+reading turns numbers, units and names into typed placeholders.
+
+Windows of a reading are joined by hash, and each hit is aligned with the whole
+item. There, every slot value of the item must stand for one value of the
+document, as in "Ann has 3 apples. Ann eats ..." and "Bo has 5 apples. Bo eats ...".
+
+Items are indexed at every word. The plain reading of a document is looked up only
+at every ``STRIDE``-th, as a shared run of ``WINDOW + STRIDE - 1`` words always holds
+a whole such window. The reading with slots is looked up at every word, as its
+windows of few literal words aren't indexed.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ WINDOW = 8
 STRIDE = 4
 #: Words that must agree in an alignment; all of them, where an item has fewer.
 SHARED_WORDS = 13
-#: A window needs this many words that aren't placeholders.
+#: A window needs this many words that aren't placeholders, or nothing but words.
 LITERAL_WORDS = 5
 
 NUMBER, UNIT, NAME = "\u0001", "\u0002", "\u0003"
@@ -34,77 +38,138 @@ _MARKS = (
 _NAME = r"(\p{Lu}(?<=[\p{L}\p{N},;] \p{Lu})[\p{L}'-]*)"
 
 
+def plain_words(text: Column) -> Column:
+    """The words of a text in lower case, without placeholders."""
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}%€$£°]+"), lambda w: w != "")
+
+
 def template_words(text: Column) -> Column:
     """The words of a text; values of slots start with their placeholder."""
-    text = F.coalesce(text.cast("string"), F.lit(""))
-    named = F.regexp_replace(text, _NAME, f"{NAME}$1")
-    marked = bind(named, lambda t: F.when(t.rlike("[0-9]"), _numbers(t)).otherwise(t))
-    return F.filter(F.split(marked, rf"[^\p{{L}}\p{{N}}{NUMBER}{UNIT}{NAME}%€$£°]+"), lambda w: w != "")
+    return _slotted(F.regexp_replace(text, _NAME, f"{NAME}$1"))
 
 
-def _numbers(text: Column) -> Column:
-    for pattern, mark in _MARKS:
+#: Ways to read a text. The first has no slots.
+READINGS = (plain_words, template_words)
+
+
+def _replaced(text: Column, marks: tuple) -> Column:
+    for pattern, mark in marks:
         text = F.regexp_replace(text, pattern, mark)
     return text
 
 
+def _slotted(named: Column) -> Column:
+    marked = bind(named, lambda t: F.when(t.rlike("[0-9]"), _replaced(t, _MARKS)).otherwise(t))
+    return F.filter(F.split(marked, rf"[^\p{{L}}\p{{N}}{NUMBER}{UNIT}{NAME}%€$£°]+"), lambda w: w != "")
+
+
+def _readings(text: Column) -> Column:
+    """The number of each reading as ``reading``, with its words as ``words``."""
+    text = F.coalesce(text.cast("string"), F.lit(""))
+    return F.posexplode(F.array(*[read(text) for read in READINGS])).alias("reading", "words")
+
+
+def _is_slot(word: Column) -> Column:
+    return word < "\u0004"
+
+
 def _template(word: Column) -> Column:
-    return F.when(word < "\u0004", F.substring(word, 1, 1)).otherwise(F.lower(word))
+    return F.when(_is_slot(word), F.substring(word, 1, 1)).otherwise(F.lower(word))
+
+
+def _hashes(words: Column) -> Column:
+    return F.transform(words, lambda w: F.xxhash64(_template(w)))
+
 
+def _windows(hashes: Column, reading: Column, span: Column, stride: int) -> Column:
+    """Hash and place of every ``stride``-th window of ``span`` words."""
+    places = F.sequence(F.lit(0), F.size(hashes) - span, F.lit(stride))
+    found = F.transform(places, lambda i: F.struct(F.xxhash64(reading, F.slice(hashes, i + 1, span)).alias("hash"), i.alias("at")))
+    return F.when(F.size(hashes) >= span, found).otherwise(F.array().cast("array<struct<hash:bigint,at:int>>"))
 
-def _windows(words: Column, stride: int) -> Column:
-    """Hash and place of every ``stride``-th window."""
 
-    def hashed(h: Column) -> Column:
-        places = F.sequence(F.lit(0), F.size(h) - WINDOW, F.lit(stride))
-        return F.transform(places, lambda i: F.struct(F.xxhash64(*[F.get(h, i + k) for k in range(WINDOW)]).alias("hash"), i.alias("at")))
+def _places(words: Column, reading: Column, strides: dict[int, int]) -> Column:
+    """The windows of a document to look up, for each length at its stride."""
+    return bind(_hashes(words), lambda h: F.concat(*[_windows(h, reading, F.lit(span), stride) for span, stride in strides.items()]))
 
-    none = F.array().cast("array<struct<hash:bigint,at:int>>")
-    return bind(F.transform(words, lambda w: F.xxhash64(_template(w))), lambda h: F.when(F.size(h) >= WINDOW, hashed(h)).otherwise(none))
+
+def _lookups() -> list[dict[int, int]]:
+    """For each reading, the window lengths to look up in documents, with their strides."""
+    strides = [{WINDOW: 1 if reading else STRIDE} for reading in range(len(READINGS))]
+    return strides
 
 
 def _aligned(words: Column, item: Column, shift: Column) -> Column:
-    """Item words that agree with the document's at ``shift``, as pairs."""
+    """Each item word with the document's at ``shift``, and whether they agree."""
     pairs = F.transform(item, lambda w, i: F.struct(w.alias("item"), F.when(shift + i >= 0, F.get(words, shift + i)).alias("doc")))
-    return F.filter(pairs, lambda p: F.coalesce(_template(p["item"]) == _template(p["doc"]), F.lit(False)))
+    agree = lambda p: F.coalesce(_template(p["item"]) == _template(p["doc"]), F.lit(False))
+    return F.transform(pairs, lambda p: F.struct(p["item"], p["doc"], agree(p).alias("agrees")))
+
+
+def _runs(pairs: Column, hits: Column) -> Column:
+    """Start and length of each unbroken run of agreeing words that holds a hit."""
+    broken = F.filter(F.transform(pairs, lambda p, i: F.when(~p["agrees"], i)), lambda i: i.isNotNull())
+    run = lambda ends: F.transform(ends, lambda end, k: F.struct(
+        (F.coalesce(F.get(ends, k - 1), F.lit(-1)) + 1).alias("start"), end.alias("end")))
+    runs = bind(F.concat(broken, F.array(F.size(pairs))), run)
+    return F.filter(runs, lambda r: F.exists(hits, lambda h: (h >= r["start"]) & (h < r["end"])))
 
 
-def _consistent(pairs: Column) -> Column:
-    """Whether each slot value of the item meets one value of the document only."""
-    slots = F.array_distinct(F.filter(pairs, lambda p: p["item"] < "\u0004"))
-    return F.size(slots) == F.size(F.array_distinct(F.transform(slots, lambda p: p["item"])))
+def _clash(p: Column, q: Column) -> Column:
+    """Whether one slot value of the item meets two values of the document."""
+    return (p["item"] == q["item"]) & (p["doc"] != q["doc"])
+
+
+def _shared(pairs: Column) -> Column:
+    """Words that agree, or 0 where their slots clash."""
+    slots = F.array_distinct(F.filter(pairs, lambda p: p["agrees"] & _is_slot(p["item"])))
+
+    def counted(slots: Column) -> Column:
+        clashes = lambda p: F.exists(slots, lambda q: _clash(p, q))
+        agreeing = F.filter(pairs, lambda p: p["agrees"] & ~(_is_slot(p["item"]) & clashes(p)))
+        return F.when(F.exists(slots, clashes), 0).otherwise(F.size(agreeing))
+
+    return bind(slots, counted)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds.
 
-    Items shorter than ``WINDOW`` words can't be told from ordinary phrases and
-    match nothing; neither do null and empty texts. Repeated rows count once.
+    Items shorter than ``WINDOW`` words match nothing; neither do null and empty
+    texts. Repeated rows count once.
 
     Returns ``doc_id``, ``item_id``, ``shared_words`` and ``item_words``, one row
-    per pair.
+    per pair, from the reading that shares most words.
     """
     space = Workspace(docs.sparkSession, "leaks")
     docs = docs.select(F.col("doc_id"), F.col("text"))
-    items = items.select("item_id", template_words(F.col("text")).alias("item")).filter(F.size("item") >= WINDOW)
-    items = space.store(items.distinct(), "items")
-    index = items.select("item_id", "item", F.explode(_windows(F.col("item"), 1)).alias("w"))
-    literal = F.size(F.filter(F.slice("item", F.col("w.at") + 1, WINDOW), lambda w: w >= "\u0004"))
-    index = index.filter(literal >= LITERAL_WORDS).select("w.hash", "item_id", F.col("w.at").alias("item_at"))
+    items = items.select("item_id", "text").distinct().select("item_id", _readings(F.col("text"))).filter(F.size("words") > 0)
+    items = space.store(items, "items")
+    span = F.least(F.size("words"), F.lit(WINDOW))
+    index = items.select("item_id", "reading", "words", span.alias("span"), _hashes(F.col("words")).alias("hashes"))
+    index = index.select("*", F.explode(_windows(F.col("hashes"), F.col("reading"), F.col("span"), 1)).alias("w"))
+    literal = F.size(F.filter(F.slice("words", F.col("w.at") + 1, F.col("span")), lambda w: ~_is_slot(w)))
+    index = index.filter(literal >= F.least(F.lit(LITERAL_WORDS), "span")).select("w.hash", "item_id", "reading", F.col("w.at").alias("item_at"))
     index = space.store(index, "index")
 
-    places = docs.select("doc_id", F.explode(_windows(template_words(F.col("text")), STRIDE)).alias("w"))
-    hits = places.select("doc_id", "w.hash", "w.at").join(index, "hash")
-    hits = hits.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    places = F.concat(*[_places(read(text), F.lit(n), strides) for n, (read, strides) in enumerate(zip(READINGS, _lookups()))])
+    hits = docs.select("doc_id", F.explode(places).alias("w")).select("doc_id", "w.hash", "w.at").join(index, "hash")
+    hits = hits.groupBy("doc_id", "item_id", "reading", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set("item_at").alias("hits"))
     hits = space.store(hits, "hits")
 
     held = docs.join(hits.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    held = space.store(held.select("doc_id", template_words(F.col("text")).alias("words")), "held")
-    pairs = hits.join(items, "item_id").join(held, "doc_id").select(
-        "doc_id", "item_id", F.size("item").alias("item_words"), _aligned(F.col("words"), F.col("item"), F.col("shift")).alias("pairs"))
-    pairs = pairs.filter((F.size("pairs") >= F.least(F.lit(SHARED_WORDS), F.col("item_words"))) & _consistent(F.col("pairs")))
-    return pairs.groupBy("doc_id", "item_id").agg(
-        F.max(F.size("pairs")).alias("shared_words"), F.max("item_words").alias("item_words"))
+    held = space.store(held.select("doc_id", _readings(F.col("text"))), "held")
+    pairs = hits.join(items.withColumnRenamed("words", "item"), ["item_id", "reading"]).join(held, ["doc_id", "reading"])
+
+    def most(pairs: Column) -> Column:
+        shared = lambda r: F.when(F.col("reading") == 0, r["end"] - r["start"]).otherwise(_shared(pairs))
+        return F.array_max(F.transform(_runs(pairs, F.col("hits")), shared))
+
+    shared = bind(_aligned(F.col("words"), F.col("item"), F.col("shift")), most)
+    pairs = pairs.select("doc_id", "item_id", F.struct(shared.alias("shared_words"), F.size("item").alias("item_words")).alias("best"))
+    pairs = pairs.filter(F.col("best.shared_words") >= F.least(F.lit(SHARED_WORDS), "best.item_words"))
+    return pairs.groupBy("doc_id", "item_id").agg(F.max("best").alias("best")).select("doc_id", "item_id", "best.*")
 
 
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:

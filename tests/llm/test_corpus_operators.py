@@ -134,6 +134,18 @@ def test_reworded_benchmark_items_are_found(spark, docs, none):
     assert decontamination.without_leaks(docs, items.limit(0)).count() == docs.count()
 
 
+def leaks(spark, items: list, texts: list) -> set:
+    tables = [spark.createDataFrame(list(enumerate(t)), f"{name} long, text string") for t, name in ((texts, "doc_id"), (items, "item_id"))]
+    return {(r.doc_id, r.item_id) for r in decontamination.find_leaks(*tables).collect()}
+
+
+def test_exact_copies_without_literal_words_are_found(spark):
+    title = " ".join(w.title() for w in WORDS[:16])
+    numbers = "add " + " ".join(str(n * n) for n in range(20))
+    items = [title, title.upper().replace("KALAN", "TILAN"), numbers]
+    assert {(0, 0), (1, 1), (2, 2)} <= leaks(spark, items, [f"so {item} end" for item in items])
+
+
 def test_archives_round_trip(spark):
     big = "<p>ä" * 30_000
     pages = [(1, "http://a.example/x y", "<p>same</p>"), (2, None, "<p>same</p>"), (3, "u", big), (4, "u", None), (5, "u", ""), (6, "u", big), (7, "u", "WARC/1.1\r\n\r\n\r\n")]
