@@ -10,8 +10,8 @@ document, as in "Ann has 3 apples. Ann eats ..." and "Bo has 5 apples. Bo eats .
 
 Items are indexed at every word. The plain reading of a document is looked up only
 at every ``STRIDE``-th, as a shared run of ``WINDOW + STRIDE - 1`` words always holds
-a whole such window. The reading with slots is looked up at every word, as its
-windows of few literal words aren't indexed.
+a whole such window. Shorter items are looked up at every word. So are the readings
+with slots, where windows of few literal words aren't indexed.
 """
 
 from __future__ import annotations
@@ -93,9 +93,12 @@ def _places(words: Column, reading: Column, strides: dict[int, int]) -> Column:
     return bind(_hashes(words), lambda h: F.concat(*[_windows(h, reading, F.lit(span), stride) for span, stride in strides.items()]))
 
 
-def _lookups() -> list[dict[int, int]]:
+def _lookups(items: DataFrame) -> list[dict[int, int]]:
     """For each reading, the window lengths to look up in documents, with their strides."""
     strides = [{WINDOW: 1 if reading else STRIDE} for reading in range(len(READINGS))]
+    short = items.filter(F.size("words") < WINDOW + STRIDE - 1)
+    for reading, span in short.select("reading", F.least(F.size("words"), F.lit(WINDOW))).distinct().collect():
+        strides[reading][span] = 1
     return strides
 
 
@@ -135,8 +138,9 @@ def _shared(pairs: Column) -> Column:
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds.
 
-    Items shorter than ``WINDOW`` words match nothing; neither do null and empty
-    texts. Repeated rows count once.
+    An item shorter than ``SHARED_WORDS`` must be there as a whole, so one of very
+    few words also matches ordinary phrases. Null and empty texts match nothing.
+    Repeated rows count once.
 
     Returns ``doc_id``, ``item_id``, ``shared_words`` and ``item_words``, one row
     per pair, from the reading that shares most words.
@@ -153,7 +157,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     index = space.store(index, "index")
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    places = F.concat(*[_places(read(text), F.lit(n), strides) for n, (read, strides) in enumerate(zip(READINGS, _lookups()))])
+    places = F.concat(*[_places(read(text), F.lit(n), strides) for n, (read, strides) in enumerate(zip(READINGS, _lookups(items)))])
     hits = docs.select("doc_id", F.explode(places).alias("w")).select("doc_id", "w.hash", "w.at").join(index, "hash")
     hits = hits.groupBy("doc_id", "item_id", "reading", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set("item_at").alias("hits"))
     hits = space.store(hits, "hits")

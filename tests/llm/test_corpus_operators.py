@@ -128,8 +128,8 @@ def test_reworded_benchmark_items_are_found(spark, docs, none):
     same = "So, yesterday Eve had 7 apples and Eve ate 9 kg of them before Tom came home. Fine."
     texts = [(1, same), (1, same), (2, same.replace("Eve ate", "Kim ate")), (3, None), (4, ""), (5, "too short"), (6, sentence(4, 500))]
     table = spark.createDataFrame(texts, "doc_id long, text string")
-    assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(table, items).collect()] == [(1, 1)]
-    assert {r.doc_id for r in decontamination.without_leaks(table, items).collect()} == {2, 3, 4, 5, 6}
+    assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(table, items).orderBy("doc_id").collect()] == [(1, 1), (5, 2)]
+    assert {r.doc_id for r in decontamination.without_leaks(table, items).collect()} == {2, 3, 4, 6}
     assert decontamination.find_leaks(none, items).count() == 0
     assert decontamination.without_leaks(docs, items.limit(0)).count() == docs.count()
 
@@ -139,6 +139,14 @@ def leaks(spark, items: list, texts: list) -> set:
     return {(r.doc_id, r.item_id) for r in decontamination.find_leaks(*tables).collect()}
 
 
+def test_short_items_are_found_at_every_place(spark):
+    items = [" ".join(WORDS[:n]) for n in range(3, 13)]
+    texts = [f"{'x ' * before}{item} y" for item in items for before in range(4)]
+    found = leaks(spark, items, texts)
+    assert {(d, d // 4) for d in range(len(texts))} <= found
+    assert all(i <= d // 4 for d, i in found)
+
+
 def test_exact_copies_without_literal_words_are_found(spark):
     title = " ".join(w.title() for w in WORDS[:16])
     numbers = "add " + " ".join(str(n * n) for n in range(20))
