@@ -5,7 +5,7 @@ exact copies. A leaked question often returns with its values changed, so the ot
 reading turns numbers, units and names into typed placeholders.
 
 Windows of a reading are joined by hash, and each hit is aligned with the whole
-item. There, every slot value of the item must stand for one value of the
+item. Around the hit, every slot value of the item must stand for one value of the
 document, as in "Ann has 3 apples. Ann eats ..." and "Bo has 5 apples. Bo eats ...".
 
 Items are indexed at every word. The plain reading of a document is looked up only
@@ -123,9 +123,12 @@ def _clash(p: Column, q: Column) -> Column:
     return (p["item"] == q["item"]) & (p["doc"] != q["doc"])
 
 
-def _shared(pairs: Column) -> Column:
-    """Words that agree, or 0 where their slots clash."""
-    slots = F.array_distinct(F.filter(pairs, lambda p: p["agrees"] & _is_slot(p["item"])))
+def _shared(pairs: Column, run: Column) -> Column:
+    """Words that agree with a run, or 0 where the slots of the run clash.
+
+    Words outside the run count too, unless they clash with it.
+    """
+    slots = F.array_distinct(F.filter(F.slice(pairs, run["start"] + 1, run["end"] - run["start"]), lambda p: _is_slot(p["item"])))
 
     def counted(slots: Column) -> Column:
         clashes = lambda p: F.exists(slots, lambda q: _clash(p, q))
@@ -167,7 +170,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     pairs = hits.join(items.withColumnRenamed("words", "item"), ["item_id", "reading"]).join(held, ["doc_id", "reading"])
 
     def most(pairs: Column) -> Column:
-        shared = lambda r: F.when(F.col("reading") == 0, r["end"] - r["start"]).otherwise(_shared(pairs))
+        shared = lambda r: F.when(F.col("reading") == 0, r["end"] - r["start"]).otherwise(_shared(pairs, r))
         return F.array_max(F.transform(_runs(pairs, F.col("hits")), shared))
 
     shared = bind(_aligned(F.col("words"), F.col("item"), F.col("shift")), most)

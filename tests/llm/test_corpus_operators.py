@@ -147,6 +147,13 @@ def test_short_items_are_found_at_every_place(spark):
     assert all(i <= d // 4 for d, i in found)
 
 
+def test_own_text_after_a_copied_passage_clears_nothing(spark):
+    start = "when Ann saw 3 red boats on the lake she told her brother about it and then they all went"
+    item = f"{start} home where Ann made tea for the whole family while it rained outside"
+    own = "off so that Paul sang songs with an old friend until night fell over town"
+    assert leaks(spark, [item], [f"{start} {own}", f"{start.replace('Ann', 'Eve')} {own}"]) == {(0, 0), (1, 0)}
+
+
 def test_exact_copies_without_literal_words_are_found(spark):
     title = " ".join(w.title() for w in WORDS[:16])
     numbers = "add " + " ".join(str(n * n) for n in range(20))
