@@ -1,8 +1,10 @@
 """Find documents that hold benchmark items, also with other numbers and names.
 
-Every text is read in two ways. The plain reading keeps all words and finds
+Every text is read in several ways. The plain reading keeps all words and finds
 exact copies. A leaked question often returns with its values changed, so the other
-reading turns numbers, units and names into typed placeholders.
+readings turn numbers, units and names into typed placeholders. One of them takes
+capitalised words as names only within a sentence. The other takes them everywhere
+and joins adjacent ones, so "New York" can stand for "Boston".
 
 Windows of a reading are joined by hash, and each hit is aligned with the whole
 item. Around the hit, every slot value of the item must stand for one value of the
@@ -29,6 +31,10 @@ SHARED_WORDS = 13
 LITERAL_WORDS = 5
 
 NUMBER, UNIT, NAME = "\u0001", "\u0002", "\u0003"
+#: Between the words of one name. The second follows a word that opens a sentence,
+#: which may not belong to the name ("Yesterday Ann").
+JOINT, OPENING = "\u0004", "\u0005"
+_END = "\u0006"
 _UNITS = "kg|g|mg|km|cm|mm|m|ml|l|mph|kmh|h|min|s|hours?|minutes?|seconds?|days?|metres?|meters?|miles?|dollars?|euros?|cents?"
 _MARKS = (
     (rf"([0-9][0-9.,:/]*)[ ]?((?:{_UNITS})\b|[%€$£°])", f" {NUMBER}$1 {UNIT}$2 "),
@@ -36,6 +42,12 @@ _MARKS = (
 )
 #: A capitalised word right after another word, so not at the start of a sentence.
 _NAME = r"(\p{Lu}(?<=[\p{L}\p{N},;] \p{Lu})[\p{L}'-]*)"
+#: Any capitalised words; adjacent ones become one name.
+_NAMES = (
+    (r"(?<![\p{L}\p{N}])(\p{Lu}\p{L}*)", f"{NAME}$1{_END}"),
+    (rf"(?<![\p{{L}}\p{{N}},;{_END}][ '’-]){NAME}(\p{{L}}+){_END} +{NAME}", f"{NAME}$1{OPENING}"),
+    (rf"{_END}[ '’-]+{NAME}", JOINT),
+)
 
 
 def plain_words(text: Column) -> Column:
@@ -48,8 +60,13 @@ def template_words(text: Column) -> Column:
     return _slotted(F.regexp_replace(text, _NAME, f"{NAME}$1"))
 
 
+def name_words(text: Column) -> Column:
+    """Like ``template_words``, with names at sentence starts and of several words."""
+    return _slotted(_replaced(text, _NAMES))
+
+
 #: Ways to read a text. The first has no slots.
-READINGS = (plain_words, template_words)
+READINGS = (plain_words, template_words, name_words)
 
 
 def _replaced(text: Column, marks: tuple) -> Column:
@@ -60,7 +77,7 @@ def _replaced(text: Column, marks: tuple) -> Column:
 
 def _slotted(named: Column) -> Column:
     marked = bind(named, lambda t: F.when(t.rlike("[0-9]"), _replaced(t, _MARKS)).otherwise(t))
-    return F.filter(F.split(marked, rf"[^\p{{L}}\p{{N}}{NUMBER}{UNIT}{NAME}%€$£°]+"), lambda w: w != "")
+    return F.filter(F.split(marked, rf"[^\p{{L}}\p{{N}}{NUMBER}{UNIT}{NAME}{JOINT}{OPENING}%€$£°]+"), lambda w: w != "")
 
 
 def _readings(text: Column) -> Column:
@@ -70,7 +87,7 @@ def _readings(text: Column) -> Column:
 
 
 def _is_slot(word: Column) -> Column:
-    return word < "\u0004"
+    return word < JOINT
 
 
 def _template(word: Column) -> Column:
@@ -118,9 +135,15 @@ def _runs(pairs: Column, hits: Column) -> Column:
     return F.filter(runs, lambda r: F.exists(hits, lambda h: (h >= r["start"]) & (h < r["end"])))
 
 
+def _same(a: Column, b: Column) -> Column:
+    """Whether two slot values can be the same, with or without an opening word."""
+    forms = lambda v: F.array(F.translate(v, OPENING, JOINT), F.concat(F.substring(v, 1, 1), F.substring_index(F.substring(v, 2, 1 << 30), OPENING, -1)))
+    return (a == b) | F.arrays_overlap(forms(a), forms(b))
+
+
 def _clash(p: Column, q: Column) -> Column:
     """Whether one slot value of the item meets two values of the document."""
-    return (p["item"] == q["item"]) & (p["doc"] != q["doc"])
+    return _same(p["item"], q["item"]) & ~_same(p["doc"], q["doc"])
 
 
 def _shared(pairs: Column, run: Column) -> Column:

@@ -154,6 +154,14 @@ def test_own_text_after_a_copied_passage_clears_nothing(spark):
     assert leaks(spark, [item], [f"{start} {own}", f"{start.replace('Ann', 'Eve')} {own}"]) == {(0, 0), (1, 0)}
 
 
+def test_names_at_sentence_starts_and_of_several_words(spark):
+    apples = "Ann has 3 apples. Ann eats 2 of them. Ann buys 7 pears."
+    city = "the train to Boston leaves at noon and the bus from Boston comes back late at night"
+    texts = [apples.replace("Ann", "Bo").replace("7", "9"), city.replace("Boston", "New York"), apples.replace("Ann eats", "Kim eats").replace("Ann buys", "Bo buys")]
+    assert leaks(spark, [apples, city], texts) == {(0, 0), (1, 1)}
+    assert leaks(spark, texts[1:2], [city]) == {(0, 0)}
+
+
 def test_exact_copies_without_literal_words_are_found(spark):
     title = " ".join(w.title() for w in WORDS[:16])
     numbers = "add " + " ".join(str(n * n) for n in range(20))
