@@ -2,8 +2,8 @@
 
 A pattern alone can't tell a live credential from the sample key that every
 tutorial repeats. So each candidate's hash is counted over the corpus by distinct
-repositories and owners. Values of a few owners are live; widely copied ones are
-examples.
+repositories and owners. Values in a few repositories of a few owners are live;
+widely copied ones are examples.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from orderflow.llm.workspace import Workspace, bind
 ASSIGNMENT = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kinds in report order: the pattern, the group that holds the secret, and its
 #: least length. The last one has no prefix to go by: it takes long mixed tokens,
-#: and only counts where few owners have the value and no other kind covers it.
+#: and only counts where the value is live and no other kind covers it.
 KINDS = {
     "assign": (ASSIGNMENT, 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
@@ -35,6 +35,9 @@ HINTS = {
 BASE_KINDS = ("assign", "access", "hex")
 #: A value that this many owners hold is a widely copied example.
 EXAMPLE_OWNERS = 5
+#: So is one in this many repositories, even of a single owner, who would hardly use
+#: one credential in all of them.
+EXAMPLE_REPOSITORIES = 20
 
 _SPANS = "array<struct<start:int,rank:int,kind:string,end:int,hash:bigint>>"
 
@@ -81,7 +84,7 @@ def find_secrets(docs: DataFrame, owner: str, repository: str, space: Workspace
 
     Returns a row per input row: ``doc_id``, ``base`` (spans of the fixed
     patterns), ``spans`` (those and the owned tokens outside of them) and ``live``
-    (the spans that few owners hold), each sorted by start.
+    (the spans whose value is in few repositories of few owners), each sorted by start.
     """
     space = space or Workspace(docs.sparkSession, "secrets")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
@@ -96,11 +99,13 @@ def find_secrets(docs: DataFrame, owner: str, repository: str, space: Workspace
     found = space.store(found.select("doc_id", "owner", "repository", "base", free.alias("free")), "spans")
 
     each = found.select("doc_id", "owner", "repository", F.explode(F.concat("base", "free")).alias("span"))
-    holders = each.groupBy("span.hash", "owner").agg(F.approx_count_distinct("repository", 0.05).alias("repositories"))
+    holders = each.select("span.hash", "owner", "repository").distinct()
+    holders = holders.groupBy("hash", "owner").agg(F.count("repository").alias("repositories"))
     holders = holders.groupBy("hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     holders = space.store(holders, "holders")
     judged = each.withColumn("hash", F.col("span.hash")).join(holders, "hash")
-    live = judged.filter(F.col("owners") < EXAMPLE_OWNERS).groupBy("doc_id").agg(F.collect_set("span").alias("live"))
+    few = (F.col("owners") < EXAMPLE_OWNERS) & (F.col("repositories") < EXAMPLE_REPOSITORIES)
+    live = judged.filter(few).groupBy("doc_id").agg(F.collect_set("span").alias("live"))
     live = space.store(live, "live")
 
     none = F.array().cast(_SPANS)
@@ -112,7 +117,7 @@ def find_secrets(docs: DataFrame, owner: str, repository: str, space: Workspace
 def mask_secrets(docs: DataFrame, owner: str, repository: str, mask: str = "[SECRET]") -> DataFrame:
     """``docs`` with every live secret in its text replaced by ``mask``.
 
-    Examples that many owners copied stay, as does every document.
+    Widely copied examples stay, as does every document.
     """
     space = Workspace(docs.sparkSession, "secret-masks")
     found = find_secrets(docs, owner, repository, space).filter(F.size("live") > 0)

@@ -122,6 +122,16 @@ def test_secrets_and_owners(spark, none):
     assert secret_scan.mask_secrets(none, "source", "doc_id").columns == none.columns
 
 
+def test_examples_in_many_repositories_of_one_owner_are_not_live(spark):
+    sample, reused = "AKIA" + "Z3" * 8, "AKIA" + "K5" * 8  # made up
+    texts = [(i, f"sample {sample} here", "hot") for i in range(40)] + [(100 + i, f"key {reused} here", "hot") for i in range(3)]
+    texts += [(100, f"key {reused} here", "hot")] * 40  # one repository, however often
+    docs = spark.createDataFrame(texts, "doc_id long, text string, source string")
+    assert {r.doc_id for r in secret_scan.find_secrets(docs, "source", "doc_id").collect() if r.live} == {100, 101, 102}
+    masked = secret_scan.mask_secrets(docs, "source", "doc_id").filter("text like '%[SECRET]%'")
+    assert {r.doc_id for r in masked.collect()} == {100, 101, 102}
+
+
 def test_reworded_benchmark_items_are_found(spark, docs, none):
     items = spark.createDataFrame(
         [(1, "Yesterday Ann had 3 apples and Ann ate 2 kg of them before Bob came home."), (2, "too short"), (3, None)], "item_id long, text string")
