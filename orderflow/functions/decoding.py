@@ -28,22 +28,40 @@ TIMESTAMP_PATTERN = (
     r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 )
 _OFFSET_PATTERN = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
-# Epoch milliseconds: an integer of at most 15 digits (years up to about 33000).
-EPOCH_MILLIS_PATTERN = r"^-?[0-9]{1,15}$"
+EPOCH_MILLIS_PATTERN = r"^-?[0-9]+$"
+# Timestamps count microseconds in 64 bits; times up to a day short of that can be shifted.
+_MOST_MILLIS = (1 << 63) // 1000 - 86_400_000
 
 _NTZ_EPOCH = "1970-01-01 00:00:00"
 
 
-def parse_fields(value: Column) -> Column:
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_fields(value: Column, text_fields: list[str]) -> Column:
     """The JSON object as a map of field name to raw text; null when the value is
-    null, not JSON or not an object.
+    null, not JSON, not an object, or holds an object or array in a text field.
 
-    The value is read as the only element of an array, since the reader ignores
-    text after an object but not inside of an array.
+    The reader ignores what follows a complete value. So the message is read as the
+    only element of an array, where only a ``]`` of its own could end the array early.
+    A message with such a bracket, or with a nested object, is also read as the field
+    of an object. That reading fails at the bracket, and it gives the compact JSON text,
+    which tells nested values from texts that look like them.
     """
-    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    found = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(FIELD_MAP_TYPE), strict)
-    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+    found = F.from_json(F.concat(F.lit("["), value, F.lit("]")), T.ArrayType(FIELD_MAP_TYPE), _STRICT)
+    compact = F.from_json(F.concat(F.lit('{"v":'), value, F.lit("}")), FIELD_MAP_TYPE, _STRICT).getItem("v")
+    nested = compact.rlike(f'"({"|".join(text_fields)})":[{{\\[]')
+    brackets = value.contains("]") | (F.locate("{", value, 3) > 0)
+    whole = F.when(brackets, F.coalesce(~nested, F.lit(False))).otherwise(F.lit(True))
+    return F.when((F.size(found) == 1) & whole, F.get(found, F.lit(0)))
+
+
+def last_values(fields: Column) -> Column:
+    """``fields`` with the last value of every name that occurs more than once."""
+    names = F.array_distinct(F.map_keys(fields))
+    backwards = F.reverse(F.map_keys(fields)), F.reverse(F.map_values(fields))
+    last = F.transform(names, lambda k: F.get(backwards[1], F.array_position(backwards[0], k).cast("int") - 1))
+    return F.when(F.size(names) < F.size(F.map_keys(fields)), F.map_from_arrays(names, last)).otherwise(fields)
 
 
 def has_unknown_field(fields: Column, known: list[str]) -> Column:
@@ -111,7 +129,8 @@ def local_order_time_from_parts(offset_minutes: int = LOCAL_OFFSET_MINUTES) -> C
     offset_min = F.when(offset == "Z", F.lit(0)).otherwise(sign * (hours * 60 + minutes))
     from_text = F.timestamp_add("MINUTE", F.lit(offset_minutes) - offset_min, local)
 
-    millis = text.try_cast("long") + F.lit(offset_minutes * 60 * 1000)
+    millis = text.try_cast("long")
+    millis = F.when(millis.between(-_MOST_MILLIS, _MOST_MILLIS), millis + F.lit(offset_minutes * 60 * 1000))
     from_millis = F.timestamp_add("MILLISECOND", millis, F.lit(_NTZ_EPOCH).cast("timestamp_ntz"))
 
     return F.when(F.col("_time_is_text"), from_text).when(F.col("_time_is_millis"), from_millis)

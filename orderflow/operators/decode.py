@@ -3,7 +3,7 @@
 Each message is classified once: either it decodes into the eleven order columns
 or it gets the first rejection reason that applies, in this order:
 
-``malformed``      value null, not JSON, or not a JSON object
+``malformed``      value null, not JSON, not a JSON object, or an object or array in a text field
 ``unknown_field``  a field other than the eleven order fields
 ``bad_number``     a number that is unparseable or not finite, or a charge outside int range
 ``bad_timestamp``  deliveryDate missing, null or unparseable
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.decoding import (
     has_unknown_field,
     is_finite,
+    last_values,
     local_order_time_from_parts,
     number_or_zero,
     order_time_parts,
@@ -38,6 +39,7 @@ from orderflow.schema import (
     LOCAL_OFFSET_MINUTES,
     ORDER_FIELDS,
     REJECT_COLUMNS,
+    TEXT_FIELDS,
     TEXT_LIMITS,
 )
 
@@ -68,7 +70,7 @@ def classify_messages(
     Order times become wall time at ``offset_minutes`` east of UTC (the
     producers' zone, UTC+9, has no daylight saving time).
     """
-    fields = parse_fields(F.col("value"))
+    fields = parse_fields(F.col("value"), TEXT_FIELDS)
 
     def text(name: str) -> Column:
         return F.col("_fields").getItem(name)
@@ -89,7 +91,7 @@ def classify_messages(
         "broker_ts",
         *extra,
         fields.alias("_fields"),
-    ).select(
+    ).withColumn("_fields", last_values(F.col("_fields"))).select(
         "*",
         *[c.alias(name) for name, c in order_time_parts(text("deliveryDate")).items()],
     ).select(

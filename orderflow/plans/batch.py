@@ -18,6 +18,7 @@ from orderflow.operators import (
     documents,
     enrich,
     fees,
+    history,
     hubs,
     reports,
     totals,
@@ -175,6 +176,11 @@ def merge_into_detail(spark: SparkSession, orders: DataFrame, records: DataFrame
     return targets.read_detail(spark)
 
 
+def order_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each order with the time it was valid."""
+    return history.order_history(tables.delivery_records(spark, folder), decoded(spark, folder))
+
+
 def delivery_merge_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Per order id on the topic: insert, update or unchanged in the detail table."""
     return detail.delivery_merge_changes(tables.delivery_records(spark, folder), decoded(spark, folder))

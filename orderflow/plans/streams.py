@@ -10,14 +10,17 @@ so a run never reuses another run's state.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators import detail, totals
+from orderflow.operators import enrich, totals
 from orderflow.plans.batch import mark_processed
-from orderflow.session import new_run_folder, stored
+from orderflow.session import new_run_folder
+from orderflow.sinks.jdbc import JdbcDatabase
 from orderflow.sinks.tables import BatchTable
+from orderflow.sinks.topic import write_topic
 from orderflow.sources import tables
 from orderflow.streaming import jobs
 
@@ -112,6 +115,21 @@ def run_delivery_stream_job(spark: SparkSession, folder: str) -> jobs.OrderTarge
     return _run(spark, folder, "delivery_stream_job", jobs.ALL_OUTPUTS)
 
 
+def run_database_outputs(spark: SparkSession, folder: str, db: JdbcDatabase) -> jobs.OrderTargets:
+    """Runs the whole job with the detail and total tables also kept in ``db``."""
+    jobs.create_jdbc_tables(db, tables.delivery_records(spark, folder))
+    return _run(spark, folder, "database_outputs", jobs.ALL_OUTPUTS, jdbc=db)
+
+
+def database_outputs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the job with an embedded in-memory database as target; returns the detail
+    table as read back from there. Only a local session's own process sees that database:
+    on a cluster, call :func:`run_database_outputs` with yours."""
+    db = JdbcDatabase(spark, f"jdbc:derby:memory:orders_{uuid.uuid4().hex[:12]};create=true")
+    run_database_outputs(spark, folder, db)
+    return jobs.jdbc_tables(db)["delivery_information"].read()
+
+
 def land_topic(messages: DataFrame, topic_dir: str, slices: int | None = None) -> None:
     """Appends messages to a folder that a file stream reads as the topic, in as
     many files as they are read in, or cut into ``slices`` files by offset range."""
@@ -191,25 +209,62 @@ def backfill(
     stored_index: DataFrame,
     targets: jobs.OrderTargets,
 ) -> DataFrame:
-    """Batch rebuild of all outputs of ``targets``, replacing what their readers see.
-
-    The topic is decoded once: every message is written with its decoded
-    columns and rejection reason, and every output, the quarantine included, is
-    computed from that table, which also cuts the lineage. The detail table
-    is the merge of the stored rows with the topic, the totals are absolute, the
-    index keeps every stored document and adds the first document of each new
-    id, and rejected messages go to the quarantine. Rerunning gives the same
-    tables. Stop the job's streams before; they can go on afterwards from their
-    checkpoints. A job that has lost its checkpoints, or has new decoding rules,
-    needs a fresh output folder, because its batches are numbered from 0 again.
-    """
-    jobs.create_tables(spark, targets, stored_records, stored_index)
-    classified = stored(jobs.classified_rows(messages, dedupe_copies=True), "classified_messages")
-    landed = jobs.valid_rows(classified)
-
-    targets.detail_candidates(spark).replace(spark, detail.message_candidates(landed))
-    targets.index_candidates(spark).replace(spark, detail.message_candidates(landed, latest=False))
-    for name, (aggregate, _, _) in jobs.TOTALS.items():
-        targets.totals(name).replace(spark, aggregate(landed))
-    targets.quarantine().replace(spark, jobs.rejected_rows(classified))
+    """Rebuilds all outputs of ``targets`` from the topic, replacing what their readers
+    see (see :func:`orderflow.streaming.jobs.rebuild`); returns the detail table."""
+    jobs.rebuild(spark, messages, targets, stored_records, stored_index)
     return targets.read_detail(spark)
+
+
+def _continued(spark: SparkSession, topic_dir: str, targets: jobs.OrderTargets) -> None:
+    """Runs the job on the topic files in ``topic_dir`` from where it stopped."""
+    source = jobs.order_stream_source(spark, topic_dir)
+    jobs.run_until_caught_up(jobs.start_order_job(spark, source, targets, CATCH_UP))
+
+
+def _first_run(spark: SparkSession, folder: str, name: str) -> tuple[jobs.OrderTargets, str]:
+    """Runs the job on order_messages and stops; returns its targets and topic folder."""
+    targets = _setup(spark, folder, name)
+    topic_dir = targets.path("_topic")
+    land_topic(tables.order_messages(spark, folder), topic_dir)
+    _continued(spark, topic_dir, targets)
+    return targets, topic_dir
+
+
+def run_with_next_messages(spark: SparkSession, folder: str, lose_state: bool = False) -> jobs.OrderTargets:
+    """Runs the job, stops it, and goes on when order_messages_next has reached the
+    topic. With ``lose_state`` all outputs are rebuilt in between, and the job starts
+    without its earlier checkpoints."""
+    targets, topic_dir = _first_run(spark, folder, "next_messages")
+    if lose_state:
+        stored_tables = tables.delivery_records(spark, folder), tables.indexed_documents(spark, folder)
+        backfill(spark, tables.order_messages(spark, folder), *stored_tables, targets)
+    land_topic(tables.order_messages_next(spark, folder), topic_dir)
+    _continued(spark, topic_dir, targets)
+    return targets
+
+
+def quarantine_table_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarantine table after a restart with newly arrived messages: every message
+    that decoding rejects, once, with the reason."""
+    return run_with_next_messages(spark, folder).read_quarantine(spark)
+
+
+def recover_lost_state_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuilds all outputs after the job's checkpoints are lost, and streams on; returns
+    the final pay_per_destination table."""
+    return run_with_next_messages(spark, folder, lose_state=True).read_totals(spark, "pay_per_destination")
+
+
+def run_drafts_to_outputs(spark: SparkSession, folder: str) -> jobs.OrderTargets:
+    """Publishes the order drafts behind the messages of the topic and lets the job, which
+    had stopped there, process them."""
+    targets, topic_dir = _first_run(spark, folder, "drafts_to_outputs")
+    drafts = enrich.order_producer_messages(tables.order_drafts(spark, folder), tables.gazetteer(spark, folder))
+    write_topic(drafts, path=topic_dir)
+    _continued(spark, topic_dir, targets)
+    return targets
+
+
+def drafts_to_outputs_job(spark: SparkSession, folder: str) -> DataFrame:
+    """From order drafts to current outputs; returns the final pay_per_destination table."""
+    return run_drafts_to_outputs(spark, folder).read_totals(spark, "pay_per_destination")

@@ -25,6 +25,9 @@ ORDER_FIELDS = [
     "deliveryCharge",
 ]
 
+# Fields that hold text; a number or boolean in them is read as its JSON text.
+TEXT_FIELDS = ["deliveryId", "userId", "foodCategory", "paymentMethod", "deliveryDestination"]
+
 # Decoded column for each JSON field, same order.
 ORDER_COLUMNS = [
     "delivery_id",

@@ -9,9 +9,9 @@ within a batch, which every caller guarantees by reducing first. The values are
 absolute (latest row, total so far), so applying the same batch twice changes
 nothing.
 
-The statements use standard SQL ``MERGE``; they were checked against embedded
-Derby. For a database with ``INSERT ... ON CONFLICT`` instead, pass a different
-``merge_sql``.
+``merge_sql`` builds a standard SQL ``MERGE``, which was checked against embedded
+Derby, and ``on_conflict_sql`` an ``INSERT ... ON CONFLICT`` for databases such as
+PostgreSQL. Callers may pass a builder of their own.
 """
 
 from __future__ import annotations
@@ -27,8 +27,10 @@ from orderflow.schema import TEXT_LIMITS
 
 DEFAULT_BATCH_ROWS = 1000
 DEFAULT_RETRIES = 5
-# Largest decimal precision that every supported database accepts.
-MAX_DECIMAL_PRECISION = 31
+
+# Derby's decimals have at most 31 digits, and its text comparison ignores trailing
+# spaces. Keys then also hold the length of each text.
+DERBY_DECIMAL_DIGITS = 31
 
 
 def _quote(name: str) -> str:
@@ -36,6 +38,7 @@ def _quote(name: str) -> str:
 
 
 def _sql_type(field: T.StructField) -> str:
+    """The column type; decimals must fit the database already."""
     t = field.dataType
     if isinstance(t, T.StringType):
         return f"VARCHAR({TEXT_LIMITS.get(field.name, 255)})"
@@ -50,7 +53,7 @@ def _sql_type(field: T.StructField) -> str:
     if isinstance(t, (T.TimestampNTZType, T.TimestampType)):
         return "TIMESTAMP"
     if isinstance(t, T.DecimalType):
-        return f"DECIMAL({min(t.precision, MAX_DECIMAL_PRECISION)},{t.scale})"
+        return f"DECIMAL({t.precision},{t.scale})"
     raise TypeError(f"no SQL type for {field.name}: {t.simpleString()}")
 
 
@@ -81,14 +84,37 @@ def merge_sql(table: str, staging: str, schema: T.StructType, keys: list[str]) -
     )
 
 
+def on_conflict_sql(table: str, staging: str, schema: T.StructType, keys: list[str]) -> str:
+    """The same upsert as :func:`merge_sql`, as ``INSERT ... ON CONFLICT``."""
+    names = ", ".join(_quote(c) for c in schema.fieldNames())
+    staged = ", ".join(f"CAST({_quote(f.name)} AS {_sql_type(f)})" for f in schema.fields)
+    update = ", ".join(f"{_quote(c)} = EXCLUDED.{_quote(c)}" for c in schema.fieldNames() if c not in keys)
+    return (
+        f"INSERT INTO {_quote(table)} ({names}) SELECT {staged} FROM {_quote(staging)} "
+        f"ON CONFLICT ({', '.join(_quote(k) for k in keys)}) DO UPDATE SET {update}"
+    )
+
+
+UPSERTS = {"merge": merge_sql, "on-conflict": on_conflict_sql}
+
+
 class JdbcDatabase:
     """A database reached over JDBC from the driver (statements) and from the
-    executors (bulk writes)."""
+    executors (bulk writes). ``upsert`` builds its upsert statement from a table, its
+    staging table, schema and keys."""
 
-    def __init__(self, spark: SparkSession, url: str, properties: dict[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        properties: dict[str, str] | None = None,
+        upsert: Callable[[str, str, T.StructType, list[str]], str] = merge_sql,
+    ):
         self.spark = spark
         self.url = url
         self.properties = dict(properties or {})
+        self.upsert = upsert
+        self.derby = url.startswith("jdbc:derby:")
 
     def execute(self, sql: str, ignore_states: tuple[str, ...] = ()) -> None:
         """Runs one statement on a fresh connection from the driver."""
@@ -109,8 +135,12 @@ class JdbcDatabase:
         finally:
             conn.close()
 
-    def read(self, table: str) -> DataFrame:
-        return self.spark.read.jdbc(self.url, _quote(table), properties=self.properties)
+    def read(self, source: str, schema: T.StructType) -> DataFrame:
+        """A table or parenthesised query as rows of ``schema``; wall times don't depend
+        on the session's time zone."""
+        reader = self.spark.read.option("preferTimestampNTZ", "true")
+        rows = reader.jdbc(self.url, source, properties=self.properties)
+        return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 # SQL states for "table already exists" and "table does not exist" (Derby,
@@ -130,44 +160,53 @@ class JdbcKeyedTable:
         keys: list[str],
         batch_rows: int = DEFAULT_BATCH_ROWS,
         retries: int = DEFAULT_RETRIES,
-        merge: Callable[[str, str, T.StructType, list[str]], str] = merge_sql,
     ):
         self.db = db
         self.table = table
         self.schema = schema
-        self.keys = keys
         self.batch_rows = batch_rows
         self.retries = retries
-        self.merge = merge
+        texts = [k for k in keys if isinstance(schema[k].dataType, T.StringType)] if db.derby else []
+        self.lengths = {f"{k}_length": k for k in texts}
+        self.keys = [*keys, *self.lengths]
+        digits = lambda t: T.DecimalType(min(t.precision, DERBY_DECIMAL_DIGITS), t.scale) if db.derby and isinstance(t, T.DecimalType) else t
+        fields = [T.StructField(f.name, digits(f.dataType)) for f in schema.fields]
+        self.stored = T.StructType(fields + [T.StructField(name, T.IntegerType()) for name in self.lengths])
 
     def create(self) -> None:
         """Creates the table if absent; run once, before any stream starts."""
-        self.db.execute(create_table_sql(self.table, self.schema, self.keys), ignore_states=TABLE_EXISTS)
+        self.db.execute(create_table_sql(self.table, self.stored, self.keys), ignore_states=TABLE_EXISTS)
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Applies one batch of rows, unique per key, to the table."""
-        staging = f"{self.table}_staging_{batch_id}"
-        columns = [
-            F.col(f.name).cast(T.DecimalType(min(f.dataType.precision, MAX_DECIMAL_PRECISION), f.dataType.scale))
-            if isinstance(f.dataType, T.DecimalType)
-            else F.col(f.name)
-            for f in self.schema.fields
-        ]
-        (
-            rows.select(*columns)
-            .write.option("batchsize", str(self.batch_rows))
-            .mode("overwrite")
-            .jdbc(self.db.url, _quote(staging), properties=self.db.properties)
-        )
+    def _retried(self, write: Callable[[], None]) -> None:
         for attempt in range(self.retries + 1):
             try:
-                self.db.execute(self.merge(self.table, staging, self.schema, self.keys))
-                break
+                return write()
             except Exception:
                 if attempt == self.retries:
                     raise
                 time.sleep(min(2**attempt * 0.2, 5.0))
+
+    def upsert(self, rows: DataFrame, batch_id: int, then: Callable[[str], None] | None = None) -> None:
+        """Applies one batch of rows, unique per key, to the table. ``then`` is called
+        with the name of the table that holds just this batch, before it is dropped."""
+        staging = f"{self.table}_staging_{batch_id}"
+        rows = rows.withColumns({name: F.length(key) for name, key in self.lengths.items()})
+        staged = (
+            rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.stored.fields])
+            .write.option("batchsize", str(self.batch_rows))
+            .mode("overwrite")
+        )
+        self._retried(lambda: staged.jdbc(self.db.url, _quote(staging), properties=self.db.properties))
+        self._retried(lambda: self.db.execute(self.db.upsert(self.table, staging, self.stored, self.keys)))
+        if then is not None:
+            then(staging)
         self.db.execute(f"DROP TABLE {_quote(staging)}", ignore_states=TABLE_MISSING)
 
     def read(self) -> DataFrame:
-        return self.db.read(self.table)
+        return self.db.read(_quote(self.table), self.schema)
+
+    def read_like(self, staging: str, column: str) -> DataFrame:
+        """The rows whose ``column`` also occurs in the table ``staging``."""
+        name, kind = _quote(column), _sql_type(self.schema[column])
+        query = f"SELECT * FROM {_quote(self.table)} WHERE {name} IN (SELECT CAST({name} AS {kind}) FROM {_quote(staging)})"
+        return self.db.read(f"({query}) matching_rows", self.schema)

@@ -56,6 +56,19 @@ def _numbered_dirs(spark: SparkSession, path: str, prefix: str) -> list[int]:
     return numbers
 
 
+def completed_numbers(spark: SparkSession, path: str, prefix: str, complete: bool = True) -> list[int]:
+    """The N of every ``<prefix>N`` folder under ``path`` that is marked as complete, or
+    of all of them."""
+    found = _numbered_dirs(spark, path, prefix)
+    return [n for n in found if not complete or _exists(spark, os.path.join(path, f"{prefix}{n}", "_complete"))]
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Marks a folder as complete, in one step."""
+    fs, marker = _fs(spark, os.path.join(path, "_complete"))
+    fs.create(marker).close()
+
+
 class BatchTable:
     """A folder of ``batch_id=N`` Parquet partitions with a fixed row schema."""
 
@@ -84,19 +97,27 @@ class BatchTable:
             .parquet(self.path)
         )
 
+    def stored_schema(self) -> T.StructType:
+        """The row schema with the partition column."""
+        return T.StructType([*self.schema.fields, T.StructField("batch_id", T.LongType())])
+
     def next_batch(self, spark: SparkSession) -> int:
         """The number after the newest batch."""
         return max(_numbered_dirs(spark, self.path, "batch_id="), default=BASE_BATCH) + 1
 
-    def replace(self, spark: SparkSession, rows: DataFrame) -> None:
-        """Makes ``rows`` the table's content, in place of every batch so far.
+    def has_batch(self, spark: SparkSession, batch_id: int) -> bool:
+        """Whether rows of this batch are stored."""
+        return batch_id in _numbered_dirs(spark, self.path, "batch_id=")
 
-        Batches that a running job writes later still add to it. ``rows`` must not
-        read this table.
-        """
-        upto = self.next_batch(spark) - 1
-        target = os.path.join(self._snapshots(), f"upto={upto}")
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(target)
+    def newest_before(self, spark: SparkSession, batch_id: int) -> int:
+        """The newest stored batch before ``batch_id``, or a number that none has."""
+        older = [n for n in _numbered_dirs(spark, self.path, "batch_id=") if n < batch_id]
+        return max(older, default=BASE_BATCH - 1)
+
+    def batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one batch, as it was written."""
+        rows = spark.read.schema(self.stored_schema()).parquet(self.path)
+        return rows.filter(F.col("batch_id") == batch_id).drop("batch_id")
 
     def _snapshots(self) -> str:
         return os.path.join(self.path, "_snapshots")
@@ -114,8 +135,7 @@ class BatchTable:
         """The stored rows with their ``batch_id``: the newest snapshot (its rows
         carry the batch it reaches) and the batches written after it. Partition
         pruning skips the batches the snapshot covers."""
-        schema = T.StructType(list(self.schema.fields) + [T.StructField("batch_id", T.LongType())])
-        rows = spark.read.schema(schema).parquet(self.path).filter(F.col("batch_id").isNotNull())
+        rows = spark.read.schema(self.stored_schema()).parquet(self.path).filter(F.col("batch_id").isNotNull())
         upto = self.latest_snapshot(spark)
         if upto is None:
             return rows

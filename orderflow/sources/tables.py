@@ -22,6 +22,7 @@ from orderflow.schema import (
 
 TABLE_SCHEMAS = {
     "order_messages": MESSAGE_SCHEMA,
+    "order_messages_next": MESSAGE_SCHEMA,
     "order_drafts": DRAFT_SCHEMA,
     "gazetteer": GAZETTEER_SCHEMA,
     "delivery_records": DETAIL_SCHEMA,
@@ -49,6 +50,11 @@ def order_messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "order_messages")
 
 
+def order_messages_next(spark: SparkSession, folder: str) -> DataFrame:
+    """What reached the topic after order_messages was landed."""
+    return read_table(spark, folder, "order_messages_next")
+
+
 def order_drafts(spark: SparkSession, folder: str) -> DataFrame:
     """Orders before geocoding and publishing."""
     return read_table(spark, folder, "order_drafts")

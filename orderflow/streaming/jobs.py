@@ -13,28 +13,30 @@ nothing:
   its own date), written as absolute totals for the changed keys;
 * the quarantine table of rejected messages, with their reasons.
 
-Exact copies of a message (same topic, partition and offset) are dropped with
-keyed streaming state in the landing query, because a sum is not idempotent. A
-broker hands out each offset once, so ``dedupe_copies=False`` removes that state
+Exact copies of a message (same topic, partition and offset) count once, however
+late they arrive, because a sum is not idempotent. The landing query keeps the
+ranges of offsets it has landed: a range per gap in the topic, not an entry per
+message. A broker hands out each offset once, so ``dedupe_copies=False`` skips that
 when the source is the broker itself rather than a landed copy of it.
 
 Every query has its own checkpoint folder. Spark commits the source offsets and
 the state of each micro-batch there, so a restart resumes where the last
-committed micro-batch ended.
+committed micro-batch ended. When checkpoints are lost or decoding rules change,
+:func:`rebuild` makes a new generation of all outputs, with checkpoints of its own.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from orderflow.operators import decode, detail, documents, totals
+from orderflow.operators import decode, detail, documents, offsets, totals
 from orderflow.schema import (
     DECODED_COLUMNS,
     DECODED_SCHEMA,
@@ -46,7 +48,7 @@ from orderflow.schema import (
 from orderflow.session import RECOMMENDED_CONF
 from orderflow.sinks import search_index as search_index_sink
 from orderflow.sinks.jdbc import JdbcDatabase, JdbcKeyedTable
-from orderflow.sinks.tables import BatchTable, LatestByKey
+from orderflow.sinks.tables import BASE_BATCH, BatchTable, LatestByKey, completed_numbers, mark_complete
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
@@ -158,15 +160,25 @@ def _candidate_schema(spark: SparkSession, latest: bool) -> T.StructType:
 
 @dataclass
 class OrderTargets:
-    """Where the order job keeps its outputs and checkpoints."""
+    """Where the order job keeps its outputs and checkpoints.
+
+    Each rebuild of the outputs is a generation in a folder of its own. The ``read_``
+    methods and :func:`start_order_job` use the newest complete one.
+    """
 
     root: str
+    generation: int = 0
 
     def path(self, name: str) -> str:
-        return os.path.join(self.root, name)
+        home = os.path.join(self.root, f"generation={self.generation}") if self.generation else self.root
+        return os.path.join(home, name)
 
     def checkpoint(self, query: str) -> str:
-        return os.path.join(self.root, "_checkpoints", query)
+        return self.path(os.path.join("_checkpoints", query))
+
+    def current(self, spark: SparkSession) -> OrderTargets:
+        """The targets of the newest complete generation."""
+        return replace(self, generation=max(completed_numbers(spark, self.root, "generation="), default=0))
 
     def detail_base(self) -> BatchTable:
         return BatchTable(self.path("delivery_information/base"), DETAIL_SCHEMA)
@@ -184,8 +196,11 @@ class OrderTargets:
         _, keys, schema = TOTALS[name]
         return LatestByKey(self.path(name), schema, keys)
 
-    def landing_path(self) -> str:
-        return self.path("landed_orders")
+    def landing(self) -> BatchTable:
+        return BatchTable(self.path("landed_orders"), CLASSIFIED_SCHEMA)
+
+    def landed_offsets(self) -> BatchTable:
+        return BatchTable(self.path("landed_offsets"), offsets.RANGE_SCHEMA)
 
     def quarantine(self) -> BatchTable:
         return BatchTable(self.path("quarantine"), REJECT_SCHEMA)
@@ -193,6 +208,7 @@ class OrderTargets:
     # Current content of each output.
 
     def read_detail(self, spark: SparkSession) -> DataFrame:
+        self = self.current(spark)
         merged = detail.merge_candidates(self.detail_candidates(spark).batches(spark).drop("batch_id"))
         latest = detail.detail_rows(detail.chosen_messages(merged))
         base = self.detail_base().batches(spark).drop("batch_id")
@@ -200,6 +216,7 @@ class OrderTargets:
         return latest.unionByName(kept)
 
     def read_index(self, spark: SparkSession) -> DataFrame:
+        self = self.current(spark)
         base = self.index_base().batches(spark).drop("batch_id")
         merged = detail.merge_candidates(
             self.index_candidates(spark).batches(spark).drop("batch_id"), latest=False
@@ -215,14 +232,14 @@ class OrderTargets:
         return base.select("doc_id", "doc", "indexed_at").unionByName(new)
 
     def read_totals(self, spark: SparkSession, name: str) -> DataFrame:
-        return self.totals(name).read(spark)
+        return self.current(spark).totals(name).read(spark)
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
-        rows = self.quarantine().batches(spark).dropDuplicates(["topic", "partition", "offset"])
+        rows = self.current(spark).quarantine().batches(spark).dropDuplicates(["topic", "partition", "offset"])
         return rows.select("partition", "offset", "key", "value", "reason")
 
     def read_landing(self, spark: SparkSession) -> DataFrame:
-        rows = spark.read.schema(CLASSIFIED_SCHEMA).parquet(self.landing_path())
+        rows = self.current(spark).landing().batches(spark)
         return rows.filter(F.col("reason").isNull()).select(*DECODED_COLUMNS)
 
 
@@ -234,10 +251,39 @@ def jdbc_tables(db: JdbcDatabase) -> dict[str, JdbcKeyedTable]:
     return tables
 
 
-def create_jdbc_tables(db: JdbcDatabase) -> None:
-    """Creates the four keyed tables if absent, once, before the streams start."""
-    for table in jdbc_tables(db).values():
+def _jdbc_arrivals(db: JdbcDatabase) -> JdbcKeyedTable:
+    """Every valid message as it arrived, with the broker time in microseconds."""
+    fields = [f for f in LANDED_SCHEMA.fields if f.name not in ("topic", "broker_ts")]
+    schema = T.StructType([*fields, T.StructField("broker_micros", T.LongType())])
+    return JdbcKeyedTable(db, "order_arrivals", schema, ["delivery_id", "partition", "seq"])
+
+
+def create_jdbc_tables(db: JdbcDatabase, stored_records: DataFrame | None = None) -> None:
+    """Creates the keyed tables if absent, once, before the streams start, and adds the
+    ``stored_records`` that the detail table doesn't hold yet."""
+    tables = jdbc_tables(db)
+    for table in [*tables.values(), _jdbc_arrivals(db)]:
         table.create()
+    if stored_records is not None:
+        held = tables["delivery_information"].read().select("delivery_id")
+        tables["delivery_information"].upsert(stored_records.join(held, "delivery_id", "left_anti"), 0)
+
+
+def upsert_jdbc_orders(db: JdbcDatabase, orders: DataFrame, batch_id: int) -> None:
+    """Brings the database's detail table up to date with a batch of decoded messages.
+
+    The messages are noted in ``order_arrivals`` first. The latest of all that are noted
+    for an order decides its row, so a message never replaces a later one, whichever batch
+    brings it, and a replayed batch changes nothing.
+    """
+    noted = _jdbc_arrivals(db)
+
+    def write(batch: str) -> None:
+        messages = noted.read_like(batch, "delivery_id").withColumn("broker_ts", F.timestamp_micros("broker_micros"))
+        rows = detail.detail_rows(detail.latest_messages(messages))
+        jdbc_tables(db)["delivery_information"].upsert(rows, batch_id)
+
+    noted.upsert(orders.withColumn("broker_micros", F.unix_micros("broker_ts")), batch_id, write)
 
 
 def create_tables(
@@ -247,8 +293,9 @@ def create_tables(
     stored_index: DataFrame | None = None,
 ) -> None:
     """Creates every keyed output table that is absent, once, before the streams
-    start; the detail table and the index start from their stored content. The
-    landing table is created by its stream's file sink."""
+    start; the detail table and the index start from their stored content."""
+    targets.landing().create(spark)
+    targets.landed_offsets().create(spark)
     targets.quarantine().create(spark)
     targets.detail_base().create(spark, stored_records)
     targets.detail_candidates(spark).create(spark)
@@ -263,6 +310,7 @@ def compact_tables(spark: SparkSession, targets: OrderTargets) -> None:
     """Snapshots the detail candidates, index candidates and total tables up to
     their newest batch, so reads stay fast however long the job has run. Safe to
     run while the streams write newer batches."""
+    targets = targets.current(spark)
     targets.detail_candidates(spark).compact(spark, lambda rows: detail.merge_candidates(rows.drop("batch_id")))
     targets.index_candidates(spark).compact(
         spark, lambda rows: detail.merge_candidates(rows.drop("batch_id"), latest=False)
@@ -319,24 +367,40 @@ def _start(stream, targets: OrderTargets, name: str, trigger: dict) -> Streaming
     )
 
 
+def land_messages(
+    spark: SparkSession, targets: OrderTargets, messages: DataFrame, batch_id: int, dedupe_copies: bool = True
+) -> None:
+    """Decodes the messages of one batch into the landing table, each message once.
+
+    A batch that is there already was written by an earlier attempt and stays as it is,
+    since other queries may have read it. Its offsets are then noted (again).
+    """
+    landing, noted = targets.landing(), targets.landed_offsets()
+    before = noted.batch(spark, noted.newest_before(spark, batch_id)) if dedupe_copies else None
+    if not landing.has_batch(spark, batch_id):
+        new = offsets.outside_ranges(messages, before) if dedupe_copies else messages
+        landing.write_batch(classified_rows(new, dedupe_copies), batch_id)
+    if dedupe_copies:
+        landed = offsets.offset_ranges(landing.batch(spark, batch_id))
+        noted.write_batch(offsets.merged_ranges(before.unionByName(landed)).coalesce(1), batch_id)
+
+
 def start_landing_query(
     spark: SparkSession, source: DataFrame, targets: OrderTargets, trigger: dict, dedupe_copies: bool = True
 ) -> StreamingQuery:
     """Decodes each message of the topic once into the landing table.
 
-    The file sink commits each micro-batch's files in its metadata log, so every
-    message lands exactly once across restarts and replays, and readers see only
-    committed files. Exact copies are dropped here, with keyed state, so nothing
-    downstream needs state for them.
+    Exact copies are dropped here, so nothing downstream needs state for them.
     """
-    rows = classified_rows(source, dedupe_copies)
-    stream = rows.writeStream.format("parquet").option("path", targets.landing_path())
-    return _start(stream, targets, "landing", trigger)
+    write = lambda batch, batch_id: land_messages(spark, targets, batch, batch_id, dedupe_copies)
+    return _start(source.writeStream.foreachBatch(write), targets, "landing", trigger)
 
 
 def landed_stream(spark: SparkSession, targets: OrderTargets) -> DataFrame:
-    """The landing table as a stream of committed rows."""
-    return spark.readStream.schema(CLASSIFIED_SCHEMA).parquet(targets.landing_path())
+    """The landing table as a stream of rows. Files of any age are read, so a query that
+    was stopped for long misses nothing."""
+    reader = spark.readStream.schema(targets.landing().stored_schema()).option("maxFileAge", "36500d")
+    return reader.parquet(targets.landing().path).drop("batch_id")
 
 
 def start_quarantine_query(spark: SparkSession, targets: OrderTargets, trigger: dict) -> StreamingQuery:
@@ -360,22 +424,21 @@ def start_records_query(
 
     Each micro-batch writes its per-id candidates (latest and earliest
     message); candidates merge associatively, so replays change nothing and
-    the query keeps no state besides its offsets. With ``jdbc``, each batch's
-    latest row per id is also upserted into the database's detail table; with
+    the query keeps no state besides its offsets. With ``jdbc``, the database's
+    detail table is kept current too; with
     ``search_url``, each batch's first document per id is sent to the search
     engine as a create-only write.
     """
     detail_out = targets.detail_candidates(spark)
     index_out = targets.index_candidates(spark)
-    detail_db = jdbc_tables(jdbc)["delivery_information"] if jdbc is not None else None
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             if detail_table:
                 detail_out.write_batch(detail.message_candidates(batch, latest=True), batch_id)
-                if detail_db is not None:
-                    detail_db.upsert(detail.detail_rows(detail.latest_messages(batch)), batch_id)
+                if jdbc is not None:
+                    upsert_jdbc_orders(jdbc, batch, batch_id)
             if index:
                 index_out.write_batch(detail.message_candidates(batch, latest=False), batch_id)
                 if search_url is not None:
@@ -434,12 +497,25 @@ def start_order_job(
     ``jdbc``, the detail and total tables are also kept in that database (create
     them first with :func:`create_jdbc_tables`).
     """
-    if spark.conf.get(STATE_STORE, None) is None:  # keep large state out of executor memory
-        spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
+    targets = targets.current(spark)
     landing = start_landing_query(spark, source, targets, trigger, dedupe_copies)
-    started = [landing]
     if trigger.get("availableNow"):
         run_until_caught_up([landing])
+    return [landing, *start_output_queries(spark, targets, trigger, outputs, records, jdbc)]
+
+
+def start_output_queries(
+    spark: SparkSession,
+    targets: OrderTargets,
+    trigger: dict,
+    outputs: tuple[str, ...] = ALL_OUTPUTS,
+    records: dict | None = None,
+    jdbc: JdbcDatabase | None = None,
+) -> list[StreamingQuery]:
+    """Starts the queries that keep the outputs current from the landing table."""
+    if spark.conf.get(STATE_STORE, None) is None:  # keep large state out of executor memory
+        spark.conf.set(STATE_STORE, RECOMMENDED_CONF[STATE_STORE])
+    started = []
     for name in outputs:
         if name == "quarantine":
             started.append(start_quarantine_query(spark, targets, trigger))
@@ -457,3 +533,27 @@ def run_until_caught_up(queries: list[StreamingQuery]) -> None:
         q.awaitTermination()
         if q.exception() is not None:
             raise RuntimeError(f"streaming query {q.name} failed: {q.exception()}")
+
+
+def rebuild(
+    spark: SparkSession,
+    messages: DataFrame,
+    targets: OrderTargets,
+    stored_records: DataFrame | None = None,
+    stored_index: DataFrame | None = None,
+) -> None:
+    """Rebuilds all outputs from ``messages`` as a new generation, which readers see once
+    it is complete.
+
+    For a job that has lost its checkpoints, or after a change of decoding rules. Stop the
+    job's queries before. Started again, it goes on from the new generation, reads its
+    source from the beginning, and adds only messages that were not in ``messages``.
+    ``stored_records`` and ``stored_index`` are what the detail table and the index held
+    before the first message.
+    """
+    used = completed_numbers(spark, targets.root, "generation=", complete=False)
+    fresh = replace(targets, generation=max(used, default=0) + 1)
+    create_tables(spark, fresh, stored_records, stored_index)
+    land_messages(spark, fresh, messages, BASE_BATCH)
+    run_until_caught_up(start_output_queries(spark, fresh, {"availableNow": True}))
+    mark_complete(spark, fresh.path(""))

@@ -171,3 +171,40 @@ def duck_topic(folder):
     con = duckdb.connect()
     con.execute(f"CREATE VIEW order_messages AS SELECT * FROM read_parquet('{folder}/order_messages.parquet/*.parquet')")
     return con
+
+
+@pytest.mark.parametrize(
+    "change, reason",
+    [
+        ({"userId": {"a": 1}}, "malformed"),
+        ({"deliveryDestination": ["Metro North"]}, "malformed"),
+        ({"userId": '{"a":1}'}, None),
+        ({"deliveryDestination": "[new] North First"}, None),
+        ({"userId": 12.50}, None),
+        ({"foodCategory": True}, None),
+        ({"deliveryDestination": False}, "bad_address"),
+        ({"foodPrice": {"userId": 1}}, "bad_number"),
+        ({"deliveryCharge": [1]}, "bad_number"),
+        ({"deliveryDistance": True}, "bad_number"),
+        ({"deliveryDate": {}}, "bad_timestamp"),
+        ({"deliveryDate": True}, "bad_timestamp"),
+        ({"deliveryDate": 253402300799000999}, "bad_timestamp"),
+        ({"deliveryDate": 1672621200000000}, None),
+    ],
+)
+def test_json_types_of_fields(spark, change, reason):
+    message = json.dumps({**json.loads(GOLDEN[0]), **change}, ensure_ascii=False)
+    row = decode.classify_messages(message_frame(spark, [message])).select("reason").first()
+    assert row.reason == reason
+
+
+def test_text_around_a_message(spark):
+    tails = ["] xyz", "} xyz", "]", ', {"a":1}', "]] [", " \n"]
+    rows = decode.classify_messages(message_frame(spark, [GOLDEN[0] + tail for tail in tails])).collect()
+    assert [r.reason for r in sorted(rows, key=lambda r: r.offset)] == ["malformed"] * 5 + [None]
+
+
+def test_repeated_fields_take_their_last_value(spark):
+    message = GOLDEN[0].replace('"userId":"u1"', '"userId":"u1","foodPrice":"x","userId":"u2"')
+    row = decode.classify_messages(message_frame(spark, [message])).first()
+    assert (row.reason, row.user_id, row.food_price) == (None, "u2", 12000.0)
