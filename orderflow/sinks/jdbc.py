@@ -66,12 +66,18 @@ def create_table_sql(table: str, schema: T.StructType, keys: list[str]) -> str:
     return f"CREATE TABLE {_quote(table)} ({', '.join(columns)})"
 
 
+def _staged(field: T.StructField, keys: list[str], table: str = "") -> str:
+    """A column of the staging table. The JDBC writer's own type for text is often a large
+    object, which only fits the target after a cast; keys are staged as what they are."""
+    name = f"{table}{_quote(field.name)}"
+    as_is = field.name in keys or not isinstance(field.dataType, T.StringType)
+    return name if as_is else f"CAST({name} AS {_sql_type(field)})"
+
+
 def merge_sql(table: str, staging: str, schema: T.StructType, keys: list[str]) -> str:
-    """Standard ``MERGE`` of a staging table into the target by key. Staged
-    values are cast to the target's column types, since the staging table uses
-    the JDBC writer's own types (for text, often a character large object)."""
+    """Standard ``MERGE`` of a staging table into the target by key."""
     columns = schema.fieldNames()
-    staged = {f.name: f"CAST(s.{_quote(f.name)} AS {_sql_type(f)})" for f in schema.fields}
+    staged = {f.name: _staged(f, keys, "s.") for f in schema.fields}
     on = " AND ".join(f"t.{_quote(k)} = {staged[k]}" for k in keys)
     values = [c for c in columns if c not in keys]
     update = ", ".join(f"{_quote(c)} = {staged[c]}" for c in values)
@@ -87,7 +93,7 @@ def merge_sql(table: str, staging: str, schema: T.StructType, keys: list[str]) -
 def on_conflict_sql(table: str, staging: str, schema: T.StructType, keys: list[str]) -> str:
     """The same upsert as :func:`merge_sql`, as ``INSERT ... ON CONFLICT``."""
     names = ", ".join(_quote(c) for c in schema.fieldNames())
-    staged = ", ".join(f"CAST({_quote(f.name)} AS {_sql_type(f)})" for f in schema.fields)
+    staged = ", ".join(_staged(f, keys) for f in schema.fields)
     update = ", ".join(f"{_quote(c)} = EXCLUDED.{_quote(c)}" for c in schema.fieldNames() if c not in keys)
     return (
         f"INSERT INTO {_quote(table)} ({names}) SELECT {staged} FROM {_quote(staging)} "
@@ -191,9 +197,11 @@ class JdbcKeyedTable:
         with the name of the table that holds just this batch, before it is dropped."""
         staging = f"{self.table}_staging_{batch_id}"
         rows = rows.withColumns({name: F.length(key) for name, key in self.lengths.items()})
+        texts = [f for f in self.stored.fields if f.name in self.keys and isinstance(f.dataType, T.StringType)]
         staged = (
             rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.stored.fields])
             .write.option("batchsize", str(self.batch_rows))
+            .option("createTableColumnTypes", ", ".join(f"{f.name} {_sql_type(f)}" for f in texts))
             .mode("overwrite")
         )
         self._retried(lambda: staged.jdbc(self.db.url, _quote(staging), properties=self.db.properties))
@@ -207,6 +215,7 @@ class JdbcKeyedTable:
 
     def read_like(self, staging: str, column: str) -> DataFrame:
         """The rows whose ``column`` also occurs in the table ``staging``."""
-        name, kind = _quote(column), _sql_type(self.schema[column])
-        query = f"SELECT * FROM {_quote(self.table)} WHERE {name} IN (SELECT CAST({name} AS {kind}) FROM {_quote(staging)})"
+        name = _quote(column)
+        wanted = f"(SELECT DISTINCT {name} FROM {_quote(staging)}) s"
+        query = f"SELECT t.* FROM {wanted} JOIN {_quote(self.table)} t ON t.{name} = s.{name}"
         return self.db.read(f"({query}) matching_rows", self.schema)

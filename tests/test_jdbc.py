@@ -60,7 +60,7 @@ def test_failed_writes_are_tried_again(spark, monkeypatch):
 def test_upsert_statement_can_be_chosen(spark):
     sql = on_conflict_sql("charge_per_day", "new", jobs.WEEKDAY_TOTALS_SCHEMA, ["month", "day"])
     assert sql.endswith('ON CONFLICT ("month", "day") DO UPDATE SET "total_delivery_charge" = EXCLUDED."total_delivery_charge"')
-    assert '"total_delivery_charge" AS DECIMAL(38,6)' in sql
+    assert 'SELECT "month", "day", "total_delivery_charge" FROM "new"' in sql
 
 
 def test_a_later_batch_never_brings_back_an_older_message(spark, odd):
