@@ -60,13 +60,14 @@ _CLASSIFIED = {
 
 
 def classify_messages(
-    messages: DataFrame, *extra: str, offset_minutes: int = LOCAL_OFFSET_MINUTES
+    messages: DataFrame, *extra: str, offset_minutes: int = LOCAL_OFFSET_MINUTES, ignore_unknown: bool = False
 ) -> DataFrame:
     """Every message row with its decoded columns and its rejection reason.
 
     Keeps the envelope (topic, partition, offset, key, value, broker_ts). The
     decoded columns are meaningful only where ``reason`` is null. Copies are not
-    removed here. ``extra`` names further input columns to carry along.
+    removed here. ``extra`` names further input columns to carry along. With
+    ``ignore_unknown``, fields beyond the eleven are no fault.
     Order times become wall time at ``offset_minutes`` east of UTC (the
     producers' zone, UTC+9, has no daylight saving time).
     """
@@ -138,7 +139,7 @@ def classify_messages(
     destination = F.col("delivery_destination")
     reason = (
         F.when(f.isNull(), F.lit("malformed"))
-        .when(has_unknown_field(f, ORDER_FIELDS), F.lit("unknown_field"))
+        .when(has_unknown_field(f, ORDER_FIELDS) & ~F.lit(ignore_unknown), F.lit("unknown_field"))
         .when(~numbers_ok, F.lit("bad_number"))
         .when(F.col("delivery_date").isNull(), F.lit("bad_timestamp"))
         .when(destination.isNull() | ~has_district(destination), F.lit("bad_address"))

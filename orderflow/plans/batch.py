@@ -21,6 +21,7 @@ from orderflow.operators import (
     history,
     hubs,
     reports,
+    suggest,
     totals,
 )
 from orderflow.schema import MESSAGE_SCHEMA
@@ -262,6 +263,13 @@ def _published(spark: SparkSession, messages: DataFrame, name: str) -> DataFrame
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path).select(*messages.columns)
 
 
+def suggest_address_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The most similar known address for each draft address without a candidate."""
+    gazetteer = tables.gazetteer(spark, folder)
+    missing = enrich.ungeocoded_addresses(tables.order_drafts(spark, folder), gazetteer)
+    return suggest.suggest_address_matches(missing, gazetteer)
+
+
 def order_producer_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publishes the order drafts to a fresh topic; returns the messages there."""
     drafts, gazetteer = tables.order_drafts(spark, folder), tables.gazetteer(spark, folder)

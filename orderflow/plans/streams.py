@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.operators import enrich, totals
+from orderflow.operators import detail, enrich, totals
 from orderflow.plans.batch import mark_processed
 from orderflow.session import new_run_folder
 from orderflow.sinks.jdbc import JdbcDatabase
@@ -268,3 +268,22 @@ def run_drafts_to_outputs(spark: SparkSession, folder: str) -> jobs.OrderTargets
 def drafts_to_outputs_job(spark: SparkSession, folder: str) -> DataFrame:
     """From order drafts to current outputs; returns the final pay_per_destination table."""
     return run_drafts_to_outputs(spark, folder).read_totals(spark, "pay_per_destination")
+
+
+def recover_orders(spark: SparkSession, targets: jobs.OrderTargets) -> DataFrame:
+    """Recovers orders that were rejected for an unknown field and brings every output up
+    to date; returns the recovered messages, and for each whether it now decides its
+    order's detail row."""
+    recovered = jobs.recover_unknown_fields(spark, targets)
+    jobs.run_until_caught_up(jobs.start_output_queries(spark, targets.current(spark), CATCH_UP))
+    landed = jobs.valid_rows(targets.current(spark).landing().batches(spark))
+    rivals = landed.join(recovered.select("delivery_id").distinct(), "delivery_id", "left_semi")
+    latest = detail.latest_messages(rivals).select("delivery_id", "partition", "seq", F.lit(True).alias("latest"))
+    rows = recovered.join(latest, ["delivery_id", "partition", "seq"], "left")
+    columns = ["delivery_id", "delivery_date", "food_category", "food_price", "delivery_destination", "delivery_charge"]
+    return rows.select("partition", "seq", *columns, F.coalesce("latest", F.lit(False)).alias("updates_detail"))
+
+
+def recover_unknown_field_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs the job and then recovers the orders whose only fault is an unknown field."""
+    return recover_orders(spark, run_delivery_stream_job(spark, folder))

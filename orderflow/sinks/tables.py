@@ -105,6 +105,10 @@ class BatchTable:
         """The number after the newest batch."""
         return max(_numbered_dirs(spark, self.path, "batch_id="), default=BASE_BATCH) + 1
 
+    def oldest_batch(self, spark: SparkSession) -> int:
+        """The oldest stored batch, or the one for prior content if that is empty."""
+        return min([BASE_BATCH, *_numbered_dirs(spark, self.path, "batch_id=")])
+
     def has_batch(self, spark: SparkSession, batch_id: int) -> bool:
         """Whether rows of this batch are stored."""
         return batch_id in _numbered_dirs(spark, self.path, "batch_id=")

@@ -205,6 +205,10 @@ class OrderTargets:
     def quarantine(self) -> BatchTable:
         return BatchTable(self.path("quarantine"), REJECT_SCHEMA)
 
+    def recovered(self, spark: SparkSession) -> DataFrame:
+        """Landed messages that :func:`recover_unknown_fields` added."""
+        return self.landing().batches(spark).filter(F.col("batch_id") < BASE_BATCH)
+
     # Current content of each output.
 
     def read_detail(self, spark: SparkSession) -> DataFrame:
@@ -235,7 +239,10 @@ class OrderTargets:
         return self.current(spark).totals(name).read(spark)
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
-        rows = self.current(spark).quarantine().batches(spark).dropDuplicates(["topic", "partition", "offset"])
+        self = self.current(spark)
+        message = ["topic", "partition", "offset"]
+        rows = self.quarantine().batches(spark).dropDuplicates(message)
+        rows = rows.join(self.recovered(spark).select(*message), message, "left_anti")
         return rows.select("partition", "offset", "key", "value", "reason")
 
     def read_landing(self, spark: SparkSession) -> DataFrame:
@@ -385,6 +392,23 @@ def land_messages(
         noted.write_batch(offsets.merged_ranges(before.unionByName(landed)).coalesce(1), batch_id)
 
 
+def recover_unknown_fields(spark: SparkSession, targets: OrderTargets) -> DataFrame:
+    """Decodes the messages that were rejected for an unknown field again, now ignoring
+    such fields, and lands those that are valid; returns all that were recovered so far.
+
+    The output queries add them like newly arrived messages, and they leave the
+    quarantine. Messages that an earlier recovery landed are left out, so each counts once.
+    """
+    targets = targets.current(spark)
+    landing, message = targets.landing(), ["topic", "partition", "offset"]
+    rejected = landing.batches(spark).filter(F.col("reason") == "unknown_field")
+    waiting = rejected.join(targets.recovered(spark).select(*message), message, "left_anti")
+    again = decode.classify_messages(waiting, ignore_unknown=True).filter(F.col("reason").isNull())
+    again = again.withColumns({name: F.lit(None).cast("string") for name in ("key", "value")})
+    landing.write_batch(again, landing.oldest_batch(spark) - 1)
+    return targets.recovered(spark)
+
+
 def start_landing_query(
     spark: SparkSession, source: DataFrame, targets: OrderTargets, trigger: dict, dedupe_copies: bool = True
 ) -> StreamingQuery:

@@ -58,3 +58,24 @@ def test_offset_ranges_merge(spark):
     assert sorted(r.offset for r in offsets.outside_ranges(more, first).collect()) == [4, 5, 6, 9]
     both = offsets.merged_ranges(first.unionByName(offsets.offset_ranges(more)))
     assert (0, 1, 9) in {tuple(r)[1:] for r in both.collect()}
+
+
+def test_recovered_orders_count_once(spark, odd):
+    targets = streams.run_delivery_stream_job(spark, odd)
+    messages = tables.order_messages(spark, odd)
+    rejected = decode.reject_bad_orders(messages).filter("reason = 'unknown_field'").select("partition", "offset")
+    again = messages.join(rejected, ["partition", "offset"], "left_semi")
+    wanted = decode.classify_messages(again, ignore_unknown=True).filter("reason IS NULL").dropDuplicates(["partition", "offset"])
+    orders = decode.decoded_messages(messages)
+    both = orders.unionByName(wanted.select(*orders.columns)).persist()
+    latest = {(r.partition, r.seq) for r in detail.latest_messages(both).collect()}
+    for _ in range(2):
+        found = streams.recover_orders(spark, targets).collect()
+        assert {(r.partition, r.seq) for r in found} == {(r.partition, r.offset) for r in wanted.collect()} != set()
+        assert all(r.updates_detail == ((r.partition, r.seq) in latest) for r in found)
+        for name, (aggregate, _, _) in jobs.TOTALS.items():
+            assert same_rows(targets.read_totals(spark, name).collect(), aggregate(both).collect()) == [], name
+        merged = detail.upsert_delivery_records(tables.delivery_records(spark, odd), both)
+        assert same_rows(targets.read_detail(spark).collect(), merged.collect()) == []
+        left = {(r.partition, r.offset) for r in decode.reject_bad_orders(messages).collect()} - {(r.partition, r.seq) for r in found}
+        assert {(r.partition, r.offset) for r in targets.read_quarantine(spark).collect()} == left

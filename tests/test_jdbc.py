@@ -6,6 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from orderflow.__main__ import main
 from orderflow.operators import decode
 from orderflow.plans import batch, streams
 from orderflow.sinks.jdbc import JdbcDatabase, JdbcKeyedTable, on_conflict_sql
@@ -74,6 +75,13 @@ def test_a_later_batch_never_brings_back_an_older_message(spark, odd):
     assert same_rows(found.collect(), batch.upsert_delivery_records(spark, odd).collect()) == []
 
 
+def test_command_line_feeds_the_database(spark, sf0001, tmp_path):
+    db = _db(spark)
+    main(["stream", "--tables", sf0001, "--out", str(tmp_path), "--once", "--jdbc-url", db.url])
+    found = jobs.jdbc_tables(db)["delivery_information"].read()
+    assert same_rows(found.collect(), batch.upsert_delivery_records(spark, sf0001).collect()) == []
+
+
 def test_stream_job_keeps_database_tables(spark, odd):
     db = _db(spark)
     zone = spark.conf.get("spark.sql.session.timeZone")
