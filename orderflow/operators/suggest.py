@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,7 +15,7 @@ MOST_EDITS = 2
 @F.arrow_udf(T.StringType())
 def composed(text: pa.Array) -> pa.Array:
     """Text in Unicode's composed form (NFC), for which Spark has no function."""
-    return pc.utf8_normalize(text, "NFC")
+    return pa.array([None if t is None else unicodedata.normalize("NFC", t) for t in text.to_pylist()], pa.string())
 
 
 def _compared(rows: DataFrame, address: str) -> DataFrame:

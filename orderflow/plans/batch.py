@@ -14,6 +14,7 @@ from orderflow.functions.columns import row_amount
 from orderflow.operators import (
     approx,
     decode,
+    demand,
     detail,
     documents,
     enrich,
@@ -263,6 +264,16 @@ def _published(spark: SparkSession, messages: DataFrame, name: str) -> DataFrame
     return spark.read.schema(MESSAGE_SCHEMA).parquet(path).select(*messages.columns)
 
 
+def daily_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders per local date and district."""
+    return demand.daily_orders(decoded_orders(spark, folder))
+
+
+def district_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast and actual orders per district for the latest four weeks."""
+    return demand.district_demand_forecast(stored(daily_orders(spark, folder), "daily_orders"))
+
+
 def suggest_address_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The most similar known address for each draft address without a candidate."""
     gazetteer = tables.gazetteer(spark, folder)
