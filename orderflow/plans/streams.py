@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,8 @@ from orderflow.sinks.jdbc import JdbcDatabase
 from orderflow.sinks.tables import BatchTable
 from orderflow.sinks.topic import write_topic
 from orderflow.sources import tables
-from orderflow.streaming import jobs
+from orderflow.streaming import chosen, jobs
+from orderflow.streaming.chosen import ChosenTotals
 
 CATCH_UP = {"availableNow": True}
 
@@ -287,3 +289,27 @@ def recover_orders(spark: SparkSession, targets: jobs.OrderTargets) -> DataFrame
 def recover_unknown_field_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Runs the job and then recovers the orders whose only fault is an unknown field."""
     return recover_orders(spark, run_delivery_stream_job(spark, folder))
+
+
+def _chosen_totals(spark: SparkSession, folder: str, name: str, table: Callable[[str], ChosenTotals], before: DataFrame) -> DataFrame:
+    """Lands the topic and keeps totals over one message per order, from the content
+    ``before`` the first message on."""
+    targets = _run(spark, folder, name, ("quarantine",))
+    totals_of, orders = table(targets.path(name)), spark.createDataFrame([], jobs.LANDED_SCHEMA)
+    totals_of.create(orders, before)
+    write = lambda batch, batch_id: totals_of.write(batch, batch_id, before)
+    jobs.run_until_caught_up([jobs.start_on_orders(spark, targets, name, write, CATCH_UP)])
+    return totals_of.read(orders, before)
+
+
+def order_map_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Keeps orders and amounts per day and map cell current, over the documents that the
+    search index holds."""
+    before = chosen.document_orders(tables.indexed_documents(spark, folder))
+    return _chosen_totals(spark, folder, "order_map", chosen.order_map, before)
+
+
+def net_revenue_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Keeps revenue per date, district and category current; each order counts once, with
+    its latest values."""
+    return _chosen_totals(spark, folder, "net_revenue", chosen.net_revenue, tables.delivery_records(spark, folder))

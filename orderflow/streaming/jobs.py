@@ -476,6 +476,12 @@ def start_records_query(
     return _start(rows.writeStream.foreachBatch(write), targets, "records", trigger)
 
 
+def start_on_orders(spark: SparkSession, targets: OrderTargets, name: str, write, trigger: dict) -> StreamingQuery:
+    """Calls ``write`` with each micro-batch of landed orders and its number."""
+    rows = valid_rows(landed_stream(spark, targets))
+    return _start(rows.writeStream.foreachBatch(write), targets, name, trigger)
+
+
 def start_totals_query(
     spark: SparkSession, targets: OrderTargets, name: str, trigger: dict, jdbc: JdbcDatabase | None = None
 ) -> StreamingQuery:
