@@ -60,7 +60,7 @@ def district(address: Column | str) -> Column:
 
 def exact_amount(x: Column | str) -> Column:
     """A price or charge as decimal(38,6), so sums are exact. Amounts of 1e32 and
-    more don't fit and are null, which sums leave out."""
+    more don't fit and are null."""
     return _col(x).try_cast(TOTAL_TYPE)
 
 

@@ -12,7 +12,7 @@ map-side and never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.columns import (
@@ -70,8 +70,12 @@ def category_rows(orders: DataFrame) -> DataFrame:
     )
 
 
-def _total(column, alias: str):
-    return F.sum(column).cast(TOTAL_TYPE).alias(alias)
+def _total(column: Column | str, alias: str) -> Column:
+    """An exact sum; null if it, or an amount in it, has more digits than the total's type
+    holds (1e32 and more)."""
+    value = F.col(column) if isinstance(column, str) else column
+    total = F.when(F.count_if(value.isNull()) == 0, F.try_sum(value))
+    return total.cast(TOTAL_TYPE).alias(alias)
 
 
 def pay_per_destination(orders: DataFrame) -> DataFrame:

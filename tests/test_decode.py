@@ -208,3 +208,10 @@ def test_repeated_fields_take_their_last_value(spark):
     message = GOLDEN[0].replace('"userId":"u1"', '"userId":"u1","foodPrice":"x","userId":"u2"')
     row = decode.classify_messages(message_frame(spark, [message])).first()
     assert (row.reason, row.user_id, row.food_price) == (None, "u2", 12000.0)
+
+
+def test_totals_that_do_not_fit_are_null(spark):
+    prices = {"한식": ["6e31", "6e31"], "치킨": ["1e33", "5"], "분식": ["6e31", "5"]}
+    texts = [GOLDEN[0].replace("한식", food).replace("12000", price) for food, held in prices.items() for price in held]
+    found = totals.pay_per_category(decode.decoded_messages(message_frame(spark, texts))).collect()
+    assert {r.food_category: r.total_food_price for r in found} == {"한식": None, "치킨": None, "분식": Decimal("60000000000000000000000000000005")}

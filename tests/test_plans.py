@@ -35,7 +35,7 @@ def test_no_python_in_plan(spark, sf0001, name):
 def test_totals_shuffle_twice_and_combine_map_side(spark, sf0001):
     text = plan_text(batch.pay_per_destination(spark, sf0001))
     assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 2
-    assert "partial_sum" in text
+    assert re.search("partial_(try_)?sum", text)
 
 
 def test_projection_reads_only_needed_columns(spark, sf0001):
