@@ -52,7 +52,7 @@ _NAMES = (
 
 def plain_words(text: Column) -> Column:
     """The words of a text in lower case, without placeholders."""
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}%€$£°]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}%€$£°]+"), "")
 
 
 def template_words(text: Column) -> Column:
@@ -77,7 +77,7 @@ def _replaced(text: Column, marks: tuple) -> Column:
 
 def _slotted(named: Column) -> Column:
     marked = bind(named, lambda t: F.when(t.rlike("[0-9]"), _replaced(t, _MARKS)).otherwise(t))
-    return F.filter(F.split(marked, rf"[^\p{{L}}\p{{N}}{NUMBER}{UNIT}{NAME}{JOINT}{OPENING}%€$£°]+"), lambda w: w != "")
+    return F.array_remove(F.split(marked, rf"[^\p{{L}}\p{{N}}{NUMBER}{UNIT}{NAME}{JOINT}{OPENING}%€$£°]+"), "")
 
 
 def _readings(text: Column) -> Column:
@@ -98,16 +98,29 @@ def _hashes(words: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(_template(w)))
 
 
-def _windows(hashes: Column, reading: Column, span: Column, stride: int) -> Column:
-    """Hash and place of every ``stride``-th window of ``span`` words."""
-    places = F.sequence(F.lit(0), F.size(hashes) - span, F.lit(stride))
-    found = F.transform(places, lambda i: F.struct(F.xxhash64(reading, F.slice(hashes, i + 1, span)).alias("hash"), i.alias("at")))
-    return F.when(F.size(hashes) >= span, found).otherwise(F.array().cast("array<struct<hash:bigint,at:int>>"))
+def _windows(hashes: Column, reading: Column, span: int, stride: int) -> Column:
+    """The hashes of every ``stride``-th window of ``span`` words.
+
+    Hashes of neighbouring windows are paired until they cover ``span`` words, so the
+    work per word grows with the logarithm of ``span``.
+    """
+    covered = 1
+    while 2 * covered < span:
+        hashes = bind(hashes, lambda h: F.transform(h, lambda w, i: F.xxhash64(w, F.get(h, i + covered))))
+        covered *= 2
+
+    def last(h: Column) -> Column:
+        window = lambda i: F.xxhash64(reading, F.get(h, i), F.get(h, i + (span - covered)))
+        places = F.when(F.size(h) >= span, F.sequence(F.lit(0), F.size(h) - span, F.lit(stride)))
+        return F.transform(F.coalesce(places, F.array().cast("array<int>")), window)
+
+    return bind(hashes, last)
 
 
 def _places(words: Column, reading: Column, strides: dict[int, int]) -> Column:
     """The windows of a document to look up, for each length at its stride."""
-    return bind(_hashes(words), lambda h: F.concat(*[_windows(h, reading, F.lit(span), stride) for span, stride in strides.items()]))
+    windows = lambda h, span, stride: F.struct(F.lit(stride).alias("stride"), _windows(h, reading, span, stride).alias("hashes"))
+    return bind(_hashes(words), lambda h: F.array(*[windows(h, *window) for window in strides.items()]))
 
 
 def _lookups(items: DataFrame) -> list[dict[int, int]]:
@@ -177,14 +190,16 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     items = space.store(items, "items")
     span = F.least(F.size("words"), F.lit(WINDOW))
     index = items.select("item_id", "reading", "words", span.alias("span"), _hashes(F.col("words")).alias("hashes"))
-    index = index.select("*", F.explode(_windows(F.col("hashes"), F.col("reading"), F.col("span"), 1)).alias("w"))
-    literal = F.size(F.filter(F.slice("words", F.col("w.at") + 1, F.col("span")), lambda w: ~_is_slot(w)))
-    index = index.filter(literal >= F.least(F.lit(LITERAL_WORDS), "span")).select("w.hash", "item_id", "reading", F.col("w.at").alias("item_at"))
+    windows = [F.when(F.col("span") == n, _windows(F.col("hashes"), F.col("reading"), n, 1)) for n in range(1, WINDOW + 1)]
+    index = index.select("*", F.posexplode(F.coalesce(*windows)).alias("item_at", "hash"))
+    literal = F.size(F.filter(F.slice("words", F.col("item_at") + 1, F.col("span")), lambda w: ~_is_slot(w)))
+    index = index.filter(literal >= F.least(F.lit(LITERAL_WORDS), "span")).select("hash", "item_id", "reading", "item_at")
     index = space.store(index, "index")
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     places = F.concat(*[_places(read(text), F.lit(n), strides) for n, (read, strides) in enumerate(zip(READINGS, _lookups(items)))])
-    hits = docs.select("doc_id", F.explode(places).alias("w")).select("doc_id", "w.hash", "w.at").join(index, "hash")
+    looked_up = docs.select("doc_id", F.explode(places).alias("w")).select("doc_id", "w.stride", F.posexplode("w.hashes").alias("n", "hash"))
+    hits = looked_up.select("doc_id", "hash", (F.col("n") * F.col("stride")).alias("at")).join(index, "hash")
     hits = hits.groupBy("doc_id", "item_id", "reading", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set("item_at").alias("hits"))
     hits = space.store(hits, "hits")
 
