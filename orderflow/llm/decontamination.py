@@ -35,17 +35,19 @@ NUMBER, UNIT, NAME = "\u0001", "\u0002", "\u0003"
 #: which may not belong to the name ("Yesterday Ann").
 JOINT, OPENING = "\u0004", "\u0005"
 _END = "\u0006"
+#: The patterns below start with the character they seek and look behind it only then,
+#: which spares a look back at every character of a text.
 _UNITS = "kg|g|mg|km|cm|mm|m|ml|l|mph|kmh|h|min|s|hours?|minutes?|seconds?|days?|metres?|meters?|miles?|dollars?|euros?|cents?"
 _MARKS = (
     (rf"([0-9][0-9.,:/]*)[ ]?((?:{_UNITS})\b|[%€$£°])", f" {NUMBER}$1 {UNIT}$2 "),
-    (rf"(?<![{NUMBER}0-9.,:/])([0-9][0-9.,:/]*)", f" {NUMBER}$1 "),
+    (rf"([0-9](?<![{NUMBER}0-9.,:/][0-9])[0-9.,:/]*)", f" {NUMBER}$1 "),
 )
 #: A capitalised word right after another word, so not at the start of a sentence.
 _NAME = r"(\p{Lu}(?<=[\p{L}\p{N},;] \p{Lu})[\p{L}'-]*)"
 #: Any capitalised words; adjacent ones become one name.
 _NAMES = (
-    (r"(?<![\p{L}\p{N}])(\p{Lu}\p{L}*)", f"{NAME}$1{_END}"),
-    (rf"(?<![\p{{L}}\p{{N}},;{_END}][ '’-]){NAME}(\p{{L}}+){_END} +{NAME}", f"{NAME}$1{OPENING}"),
+    (r"(\p{Lu}(?<![\p{L}\p{N}]\p{Lu})\p{L}*)", f"{NAME}$1{_END}"),
+    (rf"{NAME}(?<![\p{{L}}\p{{N}},;{_END}][ '’-]{NAME})(\p{{L}}+){_END} +{NAME}", f"{NAME}$1{OPENING}"),
     (rf"{_END}[ '’-]+{NAME}", JOINT),
 )
 
