@@ -96,33 +96,27 @@ def _template(word: Column) -> Column:
     return F.when(_is_slot(word), F.substring(word, 1, 1)).otherwise(F.lower(word))
 
 
-def _hashes(words: Column) -> Column:
-    return F.transform(words, lambda w: F.xxhash64(_template(w)))
+def _hashes(words: Column, slots: bool = True) -> Column:
+    """A hash of each word, or of its placeholder. Words without ``slots`` are hashed
+    as they are, with the same result, as they have no placeholders or capitals."""
+    return F.transform(words, lambda w: F.xxhash64(_template(w) if slots else w))
 
 
 def _windows(hashes: Column, reading: Column, span: int, stride: int) -> Column:
-    """The hashes of every ``stride``-th window of ``span`` words.
+    """The hashes of every ``stride``-th window of ``span`` words."""
 
-    Hashes of neighbouring windows are paired until they cover ``span`` words, so the
-    work per word grows with the logarithm of ``span``.
-    """
-    covered = 1
-    while 2 * covered < span:
-        hashes = bind(hashes, lambda h: F.transform(h, lambda w, i: F.xxhash64(w, F.get(h, i + covered))))
-        covered *= 2
-
-    def last(h: Column) -> Column:
-        window = lambda i: F.xxhash64(reading, F.get(h, i), F.get(h, i + (span - covered)))
+    def windows(h: Column) -> Column:
         places = F.when(F.size(h) >= span, F.sequence(F.lit(0), F.size(h) - span, F.lit(stride)))
+        window = lambda i: F.xxhash64(reading, *[F.get(h, i + k) for k in range(span)])
         return F.transform(F.coalesce(places, F.array().cast("array<int>")), window)
 
-    return bind(hashes, last)
+    return bind(hashes, windows)
 
 
-def _places(words: Column, reading: Column, strides: dict[int, int]) -> Column:
+def _places(hashes: Column, reading: Column, strides: dict[int, int]) -> Column:
     """The windows of a document to look up, for each length at its stride."""
     windows = lambda h, span, stride: F.struct(F.lit(stride).alias("stride"), _windows(h, reading, span, stride).alias("hashes"))
-    return bind(_hashes(words), lambda h: F.array(*[windows(h, *window) for window in strides.items()]))
+    return bind(hashes, lambda h: F.array(*[windows(h, *window) for window in strides.items()]))
 
 
 def _lookups(items: DataFrame) -> list[dict[int, int]]:
@@ -199,7 +193,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     index = space.store(index, "index")
 
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    places = F.concat(*[_places(read(text), F.lit(n), strides) for n, (read, strides) in enumerate(zip(READINGS, _lookups(items)))])
+    hashes = [_hashes(read(text), slots=n > 0) for n, read in enumerate(READINGS)]
+    places = F.concat(*[_places(h, F.lit(n), strides) for n, (h, strides) in enumerate(zip(hashes, _lookups(items)))])
     looked_up = docs.select("doc_id", F.explode(places).alias("w")).select("doc_id", "w.stride", F.posexplode("w.hashes").alias("n", "hash"))
     hits = looked_up.select("doc_id", "hash", (F.col("n") * F.col("stride")).alias("at")).join(index, "hash")
     hits = hits.groupBy("doc_id", "item_id", "reading", (F.col("at") - F.col("item_at")).alias("shift")).agg(F.collect_set("item_at").alias("hits"))

@@ -8,7 +8,6 @@ scores are then calibrated with one temperature on a part that was left out.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,7 +26,6 @@ PASSES = 3
 SCALE = 50.0
 UNKNOWN = "und"
 PIECE_CHARS = 1 << 20
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def gram_buckets(texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -86,7 +84,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text and its probability."""
-        known = [text if text and _LETTER.search(text) else "" for text in texts]
+        known = [text if text and any(map(str.isalpha, text)) else "" for text in texts]
         logits = np.zeros((len(texts), len(self.langs)))
         for first, buckets, starts in gram_buckets(known):
             for row in buckets:
