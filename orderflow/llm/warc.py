@@ -37,8 +37,9 @@ _NAMES = [column.split()[0] for column in _RECORD.split(", ")]
 _TYPES = [pa.string()] * 5 + [pa.int32(), pa.int64(), pa.string(), pa.binary()]
 
 
-def record_id(page_id: int | str) -> str:
-    return f"<urn:page:{page_id}>"
+def record_id(page_id: int | None, digest: str) -> str:
+    """The id of a page's record. The digest tells apart pages that share an id."""
+    return f"<urn:page:{'' if page_id is None else page_id}:{digest}>"
 
 
 def digest_of(payload: bytes) -> str:
@@ -70,15 +71,16 @@ def _record(fields: list[tuple[str, object]], block: bytes) -> bytes:
     return b"WARC/1.1\r\n%bContent-Length: %d\r\n\r\n%b" % (head.encode(), len(block), block)
 
 
-def page_records(page_id: int, url: str | None, payload: bytes, refers_to: int | None, segment_bytes: int) -> list[bytes]:
+def page_records(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, segment_bytes: int) -> list[bytes]:
     """The records of one page: a revisit, or a response with its continuations."""
-    own = record_id(page_id)
-    fields = [("WARC-Record-ID", own), ("WARC-Date", "1970-01-01T00:00:00Z"), ("WARC-Payload-Digest", f"sha1:{digest_of(payload)}")]
+    digest = digest_of(payload)
+    own = record_id(page_id, digest)
+    fields = [("WARC-Record-ID", own), ("WARC-Date", "1970-01-01T00:00:00Z"), ("WARC-Payload-Digest", f"sha1:{digest}")]
     if url:
         fields.append(("WARC-Target-URI", "".join(url.split())))
     http = [("Content-Type", "application/http;msgtype=response")]
     if refers_to is not None:
-        more = [("WARC-Type", "revisit"), ("WARC-Profile", _REVISIT), ("WARC-Refers-To", record_id(refers_to))]
+        more = [("WARC-Type", "revisit"), ("WARC-Profile", _REVISIT), ("WARC-Refers-To", record_id(refers_to, digest))]
         return [_record(more + fields + http, b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % len(payload))]
     block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + chunked(payload)
     if len(block) <= segment_bytes:
@@ -86,7 +88,7 @@ def page_records(page_id: int, url: str | None, payload: bytes, refers_to: int |
     parts = [block[i : i + segment_bytes] for i in range(0, len(block), segment_bytes)]
     records = [_record([("WARC-Type", "response"), *fields, ("WARC-Segment-Number", 1), *http], parts[0])]
     for number, part in enumerate(parts[1:], 2):
-        more = [("WARC-Type", "continuation"), ("WARC-Record-ID", record_id(f"{page_id}:{number}")), ("WARC-Date", "1970-01-01T00:00:00Z"),
+        more = [("WARC-Type", "continuation"), ("WARC-Record-ID", f"{own[:-1]}:{number}>"), ("WARC-Date", "1970-01-01T00:00:00Z"),
                 ("WARC-Segment-Origin-ID", own), ("WARC-Segment-Number", number)]
         if number == len(parts):
             more.append(("WARC-Segment-Total-Length", len(block)))
@@ -99,12 +101,15 @@ def write_archives(pages: DataFrame, path: str, space: Workspace, revisit_bytes:
 
     Of equal payloads of at least ``revisit_bytes``, the one with the smallest id
     is a response and the others revisit it. Null html is an empty payload.
+
+    Every row gets its record. Equal rows with the smallest id are all responses, with
+    one record id. Pages without an id revisit a page that has one, else they are responses.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), payload.alias("payload"))
     digests = pages.filter(F.octet_length("payload") >= revisit_bytes).select("page_id", F.unhex(F.sha1("payload")).alias("digest"))
-    first = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last"))
-    first = space.store(first.filter("first < last").select("digest", "first"), "first-pages")
+    first = digests.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("pages"))
+    first = space.store(first.filter("first is not null and pages > 1").select("digest", "first"), "first-pages")
     same = (F.unhex(F.sha1("payload")) == F.col("digest")) & (F.octet_length("payload") >= revisit_bytes)
     pages = pages.join(first, same, "left").selectExpr("page_id", "url", "payload", "nullif(first, page_id) as refers_to")
 
@@ -197,6 +202,7 @@ def read_messages(spark: SparkSession, path: str, space: Workspace, with_payload
 
     Only segmented records are shuffled. A message whose segments don't add up to
     its total length, or whose payload doesn't have its digest, fails the read.
+    Records that the archives hold more than once come back as often.
     """
     records = space.store(read_records(spark, path), "records")
     fields = ["record_type", "record_id", "target_uri", "refers_to", "payload_digest"]
@@ -204,18 +210,21 @@ def read_messages(spark: SparkSession, path: str, space: Workspace, with_payload
     origin = F.coalesce("origin_id", "record_id").alias("origin")
     parts = records.filter("segment is not null").select("*", origin).groupBy("origin").agg(
         *[F.max(F.when(F.col("segment") == 1, F.col(name))).alias(name) for name in fields],
-        F.array_sort(F.collect_list(F.struct("segment", "block")))["block"].alias("parts"),
+        F.array_sort(F.collect_set(F.struct("segment", "block")))["block"].alias("parts"),
         F.max("total_length").alias("total"),
+        F.count_if(F.col("segment") == 1).alias("copies"),
     )
-    return whole.union(parts.drop("origin")).mapInArrow(_messages(with_payload), _MESSAGE)
+    parts = parts.withColumn("copy", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1)))))
+    return whole.union(parts.drop("origin", "copies", "copy")).mapInArrow(_messages(with_payload), _MESSAGE)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Write every page to archives, read them back, and report what each holds."""
+    """Write every page to archives, read them back, and report what each holds: one row
+    per row of ``pages``, also for repeated and null ids."""
     space = Workspace(spark, "archives")
     path = f"{space.root}/archives"
     write_archives(spark.read.parquet(f"{folder}/pages.parquet"), path, space)
-    page = lambda name: F.regexp_extract(name, r"([0-9-]+)>$", 1).cast("long")
+    page = lambda name: F.nullif(F.regexp_extract(name, r"^<urn:page:([0-9-]*):", 1), F.lit("")).cast("long")
     return read_messages(spark, path, space, with_payload=False).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"),

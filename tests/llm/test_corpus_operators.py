@@ -187,11 +187,23 @@ def test_archives_round_trip(spark):
     warc.write_archives(table, f"{space.root}/warc", space, revisit_bytes=5)
     found = {r.record_id: r for r in warc.read_messages(spark, f"{space.root}/warc", space).collect()}
     for page_id, _, html in pages:
-        payload, row = (html or "").encode(), found[warc.record_id(page_id)]
+        payload, row = (html or "").encode(), found[warc.record_id(page_id, warc.digest_of((html or "").encode()))]
         assert row.payload_bytes == len(payload) and row.payload_digest == base64.b32encode(hashlib.sha1(payload).digest()).decode()
         assert row.payload is None if row.record_type == "revisit" else bytes(row.payload) == payload
     assert {k: r.refers_to for k, r in found.items() if r.record_type == "revisit"} == {
-        warc.record_id(2): warc.record_id(1), warc.record_id(6): warc.record_id(3)}
+        warc.record_id(page, digest): warc.record_id(first, digest)
+        for page, first, digest in ((2, 1, warc.digest_of(b"<p>same</p>")), (6, 3, warc.digest_of(big.encode())))}
+
+
+def test_archives_of_repeated_and_missing_ids(spark, tmp_path):
+    big, other = "<p>ä" * 30_000, "<p>b" * 30_000
+    pages = [(1, big), (1, big), (1, other), (2, big), (None, big), (None, "<p>alone</p>"), (None, None), (None, None)]
+    spark.createDataFrame([(*page, "u") for page in pages], "page_id long, html string, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = warc.archived_pages(spark, str(tmp_path)).collect()
+    first = [None, None, None, 1, 1, None, None, None]
+    assert collections.Counter(map(tuple, found)) == collections.Counter(
+        (page, len(payload), warc.digest_of(payload), "revisit" if refers_to else "response", refers_to)
+        for (page, payload), refers_to in zip(((page, (html or "").encode()) for page, html in pages), first))
 
 
 def test_damaged_archives_are_refused():
@@ -280,3 +292,8 @@ def test_classifiers_on_held_out_documents(spark, docs, none, rows, learn):
     judged = apply(corpus, model).join(corpus.select("doc_id", "lang"), "doc_id").join(labels, "doc_id").filter(~seen)
     assert judged.agg(F.avg(right.cast("int"))).first()[0] > 0.93
     assert apply(docs, model).count() == len(rows) and apply(none, model).count() == 0
+
+
+def test_texts_without_a_letter_have_no_language():
+    model = language_id.LanguageModel(["en"], np.zeros((language_id.BUCKETS, 1)))
+    assert model.predict(["½ ² 12", "_", "", None, "ß 1", "語"])[0] == ["und"] * 4 + ["en"] * 2
