@@ -41,3 +41,20 @@ def test_raw_stream_holds_each_message_once(spark, odd):
     messages = tables.order_messages(spark, odd)
     expected = messages.dropDuplicates(["topic", "partition", "offset"]).select(*raw.columns)
     assert same_rows(raw.collect(), expected.collect()) == []
+
+
+def test_change_feed_slices_are_cut_into_files(spark, sf0001, tmp_path, monkeypatch):
+    """No task writes a whole slice of a topic that is read in many parts."""
+    folder = str(tmp_path)
+    tables.order_messages(spark, sf0001).repartition(12).write.parquet(f"{folder}/order_messages.parquet")
+    landed, land_topic = [], streams.land_topic
+
+    def noted(messages, topic_dir, slices=None):
+        landed.append((messages.rdd.getNumPartitions(), slices))
+        land_topic(messages, topic_dir, slices)
+
+    monkeypatch.setattr(streams, "land_topic", noted)
+    feed = streams.destination_total_updates(spark, folder, slices=2)
+    assert feed.select("batch_id").distinct().count() == 2
+    [(parts, files)] = landed
+    assert parts > 2 and files >= parts
