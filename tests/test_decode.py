@@ -8,6 +8,7 @@ and extra spaces in the address.
 
 import datetime
 import json
+import re
 from decimal import Decimal
 
 import pytest
@@ -215,3 +216,32 @@ def test_totals_that_do_not_fit_are_null(spark):
     texts = [GOLDEN[0].replace("한식", food).replace("12000", price) for food, held in prices.items() for price in held]
     found = totals.pay_per_category(decode.decoded_messages(message_frame(spark, texts))).collect()
     assert {r.food_category: r.total_food_price for r in found} == {"한식": None, "치킨": None, "분식": Decimal("60000000000000000000000000000005")}
+
+
+def test_decoding_compiles_to_short_methods(spark, tmp_path, capsys):
+    """The JVM doesn't optimise methods of 8,000 bytes or more."""
+    message_frame(spark, GOLDEN).write.parquet(str(tmp_path / "topic"))
+    decode.classify_messages(spark.read.parquet(str(tmp_path / "topic"))).explain(mode="codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+def test_order_times_at_the_edges(spark):
+    times = {
+        "2024-01-01T00:00:60.000+0900": datetime.datetime(2024, 1, 1, 0, 1),
+        "2024-01-01T00:00:60.5+0900": None,
+        "2024-02-30T00:00:00+0900": None,
+        "2024-01-01T24:00:00+0900": None,
+        "2024-01-01 23:59:59.9Z": datetime.datetime(2024, 1, 2, 8, 59, 59, 900000),
+        "0001-01-02T00:00:00+09:00": datetime.datetime(1, 1, 2),
+        "9999-12-31T23:59:59.999999+09": datetime.datetime(9999, 12, 31, 23, 59, 59, 999000),
+    }
+    values = [json.dumps(json.loads(GOLDEN[0]) | {"deliveryDate": t}) for t in times]
+    rows = decode.classify_messages(message_frame(spark, values)).orderBy("offset").collect()
+    assert [r.delivery_date for r in rows] == list(times.values())
+
+
+def test_candidates_hold_one_payload_where_both_choices_agree(spark, golden):
+    rows = detail.message_candidates(golden).collect()
+    assert rows and all(r.by_offset.payload is not None and r.by_time.payload is None for r in rows)
+    assert detail.latest_messages(golden).filter("food_price is null").count() == 0
