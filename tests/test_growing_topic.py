@@ -79,3 +79,12 @@ def test_recovered_orders_count_once(spark, odd):
         assert same_rows(targets.read_detail(spark).collect(), merged.collect()) == []
         left = {(r.partition, r.offset) for r in decode.reject_bad_orders(messages).collect()} - {(r.partition, r.seq) for r in found}
         assert {(r.partition, r.offset) for r in targets.read_quarantine(spark).collect()} == left
+
+
+def test_only_copied_messages_are_compared(spark):
+    # Made-up messages; one has a copy, and so has one without an offset.
+    rows = [("t", 0, 1, "a"), ("t", 0, 2, "b"), ("t", 0, 1, "a"), ("t", 1, 1, "c"), ("t", 1, None, "d"), ("t", 1, None, "d")]
+    messages = spark.createDataFrame(rows, "topic string, partition int, offset long, value string")
+    copied = offsets.copied_offsets(messages)
+    assert {tuple(r) for r in copied.collect()} == {("t", 0, 1), ("t", 1, None)}
+    assert sorted(r.value for r in offsets.distinct_messages(messages, copied).collect()) == ["a", "b", "c", "d"]
