@@ -7,6 +7,8 @@ from orderflow.operators import decode
 from orderflow.plans import batch, streams
 from orderflow.sources import tables
 from tests.compare import same_rows
+from tests.conftest import message_frame
+from tests.test_decode import GOLDEN
 
 
 def test_hub_clusters_cover_every_located_destination(spark, sf0001):
@@ -43,10 +45,10 @@ def test_raw_stream_holds_each_message_once(spark, odd):
     assert same_rows(raw.collect(), expected.collect()) == []
 
 
-def test_change_feed_slices_are_cut_into_files(spark, sf0001, tmp_path, monkeypatch):
+def test_change_feed_slices_are_cut_into_files(spark, tmp_path, monkeypatch):
     """No task writes a whole slice of a topic that is read in many parts."""
     folder = str(tmp_path)
-    tables.order_messages(spark, sf0001).repartition(12).write.parquet(f"{folder}/order_messages.parquet")
+    message_frame(spark, GOLDEN * 20).repartition(12).write.parquet(f"{folder}/order_messages.parquet")
     landed, land_topic = [], streams.land_topic
 
     def noted(messages, topic_dir, slices=None):
