@@ -2,6 +2,9 @@
 
 What the job keeps must equal the batch jobs over all messages together."""
 
+import os
+import time
+from pathlib import Path
 
 import pytest
 
@@ -11,6 +14,7 @@ from orderflow.schema import REJECT_COLUMNS
 from orderflow.sources import tables
 from orderflow.streaming import jobs
 from tests.compare import same_rows
+from tests.conftest import message_frame
 
 
 def all_messages(spark, folder):
@@ -41,6 +45,19 @@ def test_job_goes_on_with_new_messages(spark, odd, lose_state):
     assert newest.count() < 50
 
 
+def test_new_messages_are_read_where_they_arrive(spark, tmp_path):
+    # Made-up messages that decoding rejects; the new ones lie in files older than the others.
+    parts = {"order_messages": message_frame(spark, ["a", "b"]), "order_messages_next": message_frame(spark, ["x", "c"], first_offset=1)}
+    for name, schema in tables.TABLE_SCHEMAS.items():
+        parts.get(name, spark.createDataFrame([], schema)).write.parquet(str(tmp_path / f"{name}.parquet"))
+    month_ago = time.time() - 30 * 86_400
+    for file in Path(tmp_path, "order_messages_next.parquet").iterdir():
+        os.utime(file, (month_ago, month_ago))
+    targets = streams.run_with_next_messages(spark, str(tmp_path))
+    assert sorted((r.offset, r.value) for r in targets.read_quarantine(spark).collect()) == [(0, "a"), (1, "b"), (2, "c")]
+    assert not os.path.exists(targets.path("_topic").removeprefix("file:"))  # no second copy of the topic
+
+
 def test_published_drafts_reach_every_output(spark, sf0001):
     targets = streams.run_drafts_to_outputs(spark, sf0001)
     topic = spark.read.parquet(targets.path("_topic"))
